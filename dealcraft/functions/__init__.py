@@ -12,6 +12,7 @@ from dealcraft.functions.numbers import (
     is_valid_amount,
     nan_to_null,
     percent,
+    percent_scaled_first,
     round_half_even,
 )
 from dealcraft.functions.text import fix_sector, product_key, strip_unicode
@@ -26,6 +27,7 @@ __all__ = [
     "nan_to_null",
     "parse_day_first",
     "percent",
+    "percent_scaled_first",
     "product_key",
     "round_half_even",
     "shifted_day_first",

@@ -45,3 +45,15 @@ def percent(numerator: Column | str, denominator: Column | str, digits: int = 1)
     """``numerator / denominator * 100`` rounded half-even; null when the denominator is 0."""
     ratio = F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
     return round_half_even(ratio * F.lit(100.0), digits)
+
+
+def percent_scaled_first(
+    numerator: Column | str, denominator: Column | str, digits: int = 1
+) -> Column:
+    """``100 * numerator / denominator`` rounded half-even; null when the denominator is 0.
+
+    Scaling before dividing rounds once instead of twice, so on exact counts it can differ
+    from :func:`percent` in the last bit; reports state which order they use.
+    """
+    scaled = F.lit(100.0) * _col(numerator).cast("double")
+    return round_half_even(F.try_divide(scaled, _col(denominator).cast("double")), digits)
