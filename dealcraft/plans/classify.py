@@ -33,11 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.functions import round_half_even
+from dealcraft.operators.lineage import cut_lineage
 from dealcraft.operators.metrics import classification_report, roc_auc
 from dealcraft.operators.splits import stratified_folds, stratified_split
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.master import ROW_KEY, require_master_columns
 from dealcraft.plans.runs import run_folder
+from dealcraft.plans.training import fit_all
 from dealcraft.sources.outputs import write_parquet_table
 
 NUMERIC_FEATURES = ("deal_duration_days", "sales_price", "revenue", "employees", "agent_win_rate")
@@ -167,8 +169,6 @@ def _boosted(settings: ClassifierSettings) -> GBTClassifier:
         maxDepth=settings.boost_depth,
         weightCol="positive_weight",
         seed=settings.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
     )
 
 
@@ -193,13 +193,18 @@ class Classifiers:
 def train_classifiers(
     split: DataFrame, settings: ClassifierSettings = DEFAULT_CLASSIFIER
 ) -> Classifiers:
-    """Fit both weighted classifiers on 'train' rows and score the 'test' rows."""
+    """Fit both weighted classifiers on 'train' rows and score the 'test' rows.
+
+    The split rows are checkpointed first, so the fits and the scoring read them from the
+    shared checkpoint folder instead of recomputing the master behind them.
+    """
+    split = cut_lineage(split)
     train = _weighted(split.where(F.col("split") == "train"))
     train_vec = _assembler().transform(train).select(
         "features", LABEL, "balanced_weight", "positive_weight"
     ).persist()
-    forest = _forest(settings).fit(train_vec)
-    boosted = _boosted(settings).fit(train_vec)
+    train_vec.count()
+    forest, boosted = fit_all([(_forest(settings), train_vec), (_boosted(settings), train_vec)])
     train_vec.unpersist()
     test = split.where(F.col("split") == "test")
     scored = win_probability(forest, test, "_rf_prob")
@@ -349,10 +354,15 @@ def win_classifier_cross_validation(
     weight = F.create_map(*[F.lit(x) for kv in positive.items() for x in kv])[F.col(LABEL)]
     folded = _assembler().transform(folded.withColumn("positive_weight", weight)).select(
         "features", LABEL, "positive_weight", "fold"
-    ).persist()
+    )
+    folded = cut_lineage(folded).persist()
+    folded.count()
+    folds = range(1, settings.folds + 1)
+    models = fit_all(
+        [(_boosted(settings), folded.where(F.col("fold") != k)) for k in folds], settings.folds
+    )
     results = []
-    for k in range(1, settings.folds + 1):
-        model = _boosted(settings).fit(folded.where(F.col("fold") != k))
+    for k, model in zip(folds, models):
         held = model.transform(folded.where(F.col("fold") == k))
         prob = vector_to_array("probability")[1]
         stats = held.agg(

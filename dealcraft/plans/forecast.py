@@ -44,6 +44,7 @@ from dealcraft.operators.timeseries import (
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.master import require_master_columns
 from dealcraft.plans.runs import run_folder
+from dealcraft.plans.training import fit_all
 from dealcraft.sources.outputs import write_parquet_table
 
 FEATURE_COLUMNS = (
@@ -231,28 +232,34 @@ class Backtest:
 
 
 def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> Backtest:
-    """Train the three regressors on the 'train' months and predict the 'test' months."""
+    """Train the three regressors on the 'train' months and predict the 'test' months.
+
+    The monthly table is one row per month, so it is kept in memory for the several
+    passes the three fits make over it.
+    """
+    split = split.persist()
     train = split.where(F.col("split") == "train")
     if train.limit(2).count() < 2:
         raise ValueError("the revenue backtest needs at least two training months")
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     train_vec = assembler.transform(train).select("features", F.col(FORECAST_TARGET).alias("label"))
-    train_vec = train_vec.cache()
+    train_vec = train_vec.persist()
     linear = fit_linear(train)
-    forest = RandomForestRegressor(
+    forest_estimator = RandomForestRegressor(
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_max_depth,
         featureSubsetStrategy="all",
         seed=settings.seed,
-    ).fit(train_vec)
-    boosted = GBTRegressor(
+    )
+    boosted_estimator = GBTRegressor(
         maxIter=settings.boost_rounds,
         stepSize=settings.boost_rate,
         maxDepth=settings.boost_depth,
         subsamplingRate=settings.boost_row_share,
         featureSubsetStrategy=str(settings.boost_feature_share),
         seed=settings.seed,
-    ).fit(train_vec)
+    )
+    forest, boosted = fit_all([(forest_estimator, train_vec), (boosted_estimator, train_vec)])
     train_vec.unpersist()
 
     test = assembler.transform(split.where(F.col("split") == "test"))
