@@ -17,6 +17,7 @@ from dealcraft.operators.quality import (
 )
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master import recoded_deal_lines, recoded_products, recoded_teams
+from dealcraft.plans.master_sql import DEAL_LINES_SQL, DIMENSIONS_SQL, LOOKUPS_SQL, key_sql
 from dealcraft.plans.runs import run_folder
 from dealcraft.sources.outputs import write_parquet_table
 from dealcraft.sources.tables import CRM_SCHEMAS, CrmTables, load_crm_tables
@@ -167,3 +168,109 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(_conflicts(products, "product", "products"))
         .unionByName(_conflicts(accounts, "account", "accounts"))
     )
+
+
+# Reference SQL (DuckDB) for the exact audits above.
+
+DEAL_QUALITY_REPORT_SQL = f"""
+WITH {LOOKUPS_SQL},
+{DEAL_LINES_SQL},
+{DIMENSIONS_SQL},
+flags AS (
+  SELECT d.*,
+    d.opportunity_id IS NULL AS null_opportunity_id,
+    coalesce(d.deal_stage NOT IN ('Won', 'Lost', 'Engaging', 'Prospecting'), true) AS unknown_stage,
+    d.engage_text IS NOT NULL AND d.engage_date IS NULL AS bad_engage_date,
+    d.close_text IS NOT NULL AND d.close_date IS NULL AS bad_close_date,
+    d.deal_stage IN ('Won', 'Lost') AND (d.close_value IS NULL OR isnan(d.close_value))
+      AS closed_without_value,
+    coalesce(d.close_value < 0, false) AS negative_value,
+    coalesce(d.close_date < d.engage_date, false) AS close_before_engage,
+    d.raw_agent IS NOT NULL AND d.raw_agent NOT IN
+      (SELECT sales_agent FROM sales_teams WHERE sales_agent IS NOT NULL) AS unknown_agent,
+    d.raw_product IS NOT NULL AND d.product NOT IN
+      (SELECT product FROM catalog WHERE product IS NOT NULL) AS unknown_product,
+    d.account IS NOT NULL AND d.account NOT IN (SELECT account FROM accounts) AS unknown_account
+  FROM deal_lines d),
+repeats AS (
+  SELECT coalesce(sum(copies - 1), 0) AS n FROM (
+    SELECT count(*) AS copies FROM sales_pipeline
+    GROUP BY opportunity_id, sales_agent, product, account, deal_stage, engage_date,
+             close_date, close_value))
+SELECT check_name, CAST(failing_lines AS BIGINT) AS failing_lines FROM (
+  SELECT count(*) FILTER (WHERE null_opportunity_id) AS null_opportunity_id,
+         (SELECT n FROM repeats) AS repeated_line,
+         count(*) FILTER (WHERE unknown_stage) AS unknown_stage,
+         count(*) FILTER (WHERE bad_engage_date) AS bad_engage_date,
+         count(*) FILTER (WHERE bad_close_date) AS bad_close_date,
+         count(*) FILTER (WHERE closed_without_value) AS closed_without_value,
+         count(*) FILTER (WHERE negative_value) AS negative_value,
+         count(*) FILTER (WHERE close_before_engage) AS close_before_engage,
+         count(*) FILTER (WHERE unknown_agent) AS unknown_agent,
+         count(*) FILTER (WHERE unknown_product) AS unknown_product,
+         count(*) FILTER (WHERE unknown_account) AS unknown_account
+  FROM flags)
+UNPIVOT (failing_lines FOR check_name IN (null_opportunity_id, repeated_line, unknown_stage,
+  bad_engage_date, bad_close_date, closed_without_value, negative_value, close_before_engage,
+  unknown_agent, unknown_product, unknown_account))
+"""
+
+DUPLICATE_DEAL_REPORT_SQL = """
+SELECT opportunity_id, CAST(sum(copies) AS BIGINT) AS lines, count(*) AS versions,
+       coalesce(list_sort(list(DISTINCT deal_stage) FILTER (WHERE deal_stage IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS stages
+FROM (SELECT opportunity_id, deal_stage, count(*) AS copies FROM sales_pipeline
+      WHERE opportunity_id IS NOT NULL
+      GROUP BY opportunity_id, sales_agent, product, account, deal_stage, engage_date,
+               close_date, close_value)
+GROUP BY opportunity_id HAVING sum(copies) >= 2
+"""
+
+ORPHAN_KEYS_REPORT_SQL = f"""
+WITH {LOOKUPS_SQL},
+{DEAL_LINES_SQL},
+{DIMENSIONS_SQL},
+closed AS (SELECT sales_agent, product, coalesce(account, 'Unknown') AS account FROM deal_lines
+           WHERE deal_stage IN ('Won', 'Lost') AND close_value >= 0 AND NOT isnan(close_value)),
+team_miss AS (SELECT sales_agent AS k FROM closed c WHERE NOT EXISTS
+              (SELECT 1 FROM teams t WHERE t.sales_agent IS NOT DISTINCT FROM c.sales_agent)),
+product_miss AS (SELECT product AS k FROM closed c WHERE NOT EXISTS
+                 (SELECT 1 FROM catalog p WHERE p.product = c.product)),
+account_miss AS (SELECT account AS k FROM closed c WHERE NOT EXISTS
+                 (SELECT 1 FROM accounts a WHERE a.account = c.account))
+SELECT 'team' AS dimension, count(*) AS unmatched_lines,
+       count(DISTINCT k) + max(CASE WHEN k IS NULL THEN 1 ELSE 0 END) AS unmatched_keys
+FROM team_miss
+UNION ALL SELECT 'product', count(*),
+       count(DISTINCT k) + max(CASE WHEN k IS NULL THEN 1 ELSE 0 END) FROM product_miss
+UNION ALL SELECT 'account', count(*),
+       count(DISTINCT k) + max(CASE WHEN k IS NULL THEN 1 ELSE 0 END) FROM account_miss
+"""
+
+DIMENSION_KEY_CONFLICTS_SQL = f"""
+WITH {LOOKUPS_SQL},
+teams AS (
+  SELECT coalesce(am.target_name, t.sales_agent) AS sales_agent,
+         coalesce(mm.target_name, t.manager) AS manager, t.regional_office
+  FROM sales_teams t
+  LEFT JOIN agent_map am ON t.sales_agent = am.source_name
+  LEFT JOIN manager_map mm ON t.manager = mm.source_name),
+prods AS (
+  SELECT coalesce(pm.target_name, p.pkey) AS product, p.series, p.sales_price
+  FROM (SELECT *, {key_sql('product')} AS pkey FROM products) p
+  LEFT JOIN product_map pm ON p.pkey = pm.source_name),
+tv AS (SELECT sales_agent AS k, count(*) AS copies FROM teams
+       GROUP BY sales_agent, manager, regional_office),
+pv AS (SELECT product AS k, count(*) AS copies FROM prods GROUP BY product, series, sales_price),
+av AS (SELECT account AS k, count(*) AS copies FROM accounts
+       GROUP BY account, sector, year_established, revenue, employees, office_location,
+                subsidiary_of)
+SELECT 'sales_teams' AS table_name, k AS key_value, CAST(sum(copies) AS BIGINT) AS lines,
+       count(*) AS versions FROM tv GROUP BY k HAVING sum(copies) >= 2
+UNION ALL
+SELECT 'products', k, CAST(sum(copies) AS BIGINT), count(*) FROM pv GROUP BY k
+HAVING sum(copies) >= 2
+UNION ALL
+SELECT 'accounts', k, CAST(sum(copies) AS BIGINT), count(*) FROM av GROUP BY k
+HAVING sum(copies) >= 2
+"""

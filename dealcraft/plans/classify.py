@@ -38,6 +38,7 @@ from dealcraft.operators.metrics import classification_report, roc_auc
 from dealcraft.operators.splits import stratified_folds, stratified_split
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.master import ROW_KEY, require_master_columns
+from dealcraft.plans.master_sql import over_master
 from dealcraft.plans.runs import run_folder
 from dealcraft.plans.training import fit_all
 from dealcraft.sources.outputs import write_parquet_table
@@ -464,3 +465,162 @@ def boosted_classifier_importances(spark: SparkSession, data_dir: str):
     model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
     names = NUMERIC_FEATURES + CATEGORY_COLUMNS
     return list(zip(names, (float(v) for v in model.featureImportances.toArray())))
+
+
+# Reference SQL (DuckDB) for the exact classifier tables above.
+
+_CODES_CTE = """
+, codes AS (
+  SELECT column_name, value,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT 'product' AS column_name, coalesce(product, 'Unknown') AS value
+        FROM master
+        UNION SELECT DISTINCT 'regional_office', coalesce(regional_office, 'Unknown') FROM master
+        UNION SELECT DISTINCT 'series', coalesce(series, 'Unknown') FROM master)
+),
+rows AS (
+  SELECT m.opportunity_id,
+         CAST(m.deal_duration_days AS DOUBLE) AS deal_duration_days,
+         CAST(m.sales_price AS DOUBLE) AS sales_price, CAST(m.revenue AS DOUBLE) AS revenue,
+         CAST(m.employees AS DOUBLE) AS employees,
+         CAST(m.agent_win_rate AS DOUBLE) AS agent_win_rate,
+         cp.code AS product_code, co.code AS regional_office_code, cs.code AS series_code,
+         CAST(m.is_won AS INTEGER) AS is_won
+  FROM master m
+  LEFT JOIN codes cp ON cp.column_name = 'product' AND cp.value = coalesce(m.product, 'Unknown')
+  LEFT JOIN codes co ON co.column_name = 'regional_office'
+                    AND co.value = coalesce(m.regional_office, 'Unknown')
+  LEFT JOIN codes cs ON cs.column_name = 'series' AND cs.value = coalesce(m.series, 'Unknown')
+  WHERE m.deal_duration_days IS NOT NULL AND m.sales_price IS NOT NULL
+    AND m.revenue IS NOT NULL AND m.employees IS NOT NULL AND m.agent_win_rate IS NOT NULL
+    AND m.is_won IS NOT NULL
+)
+"""
+
+CATEGORY_CODES_SQL = over_master(_CODES_CTE + "SELECT column_name, value, code FROM codes")
+
+CLASSIFIER_FEATURES_SQL = over_master(_CODES_CTE + "SELECT * FROM rows")
+
+# Test rows per class: ceil(0.2 n) in all, floor shares first, then largest remainders
+# (equal remainders: won class first).
+_QUOTAS_CTE = """
+, classes AS (SELECT is_won, count(*) AS n_c FROM rows GROUP BY is_won),
+totals AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM classes),
+shares AS (
+  SELECT c.is_won, c.n_c, (x.t * c.n_c) // x.n AS base, (x.t * c.n_c) % x.n AS remainder,
+         x.t - sum((x.t * c.n_c) // x.n) OVER () AS missing
+  FROM classes c, totals x),
+quotas AS (
+  SELECT is_won, n_c,
+         base + CASE WHEN row_number() OVER (ORDER BY remainder DESC, is_won DESC) <= missing
+                     THEN 1 ELSE 0 END AS test_rows
+  FROM shares)
+"""
+
+CLASS_WEIGHTS_SQL = over_master(
+    _CODES_CTE
+    + _QUOTAS_CTE
+    + """
+, train AS (SELECT is_won, CAST(n_c - test_rows AS BIGINT) AS train_rows FROM quotas)
+SELECT t.is_won, t.train_rows,
+       CAST(sum(train_rows) OVER () AS DOUBLE) / (2.0 * t.train_rows) AS balanced_weight,
+       CASE WHEN t.is_won = 1
+            THEN CAST((SELECT train_rows FROM train WHERE is_won = 0) AS DOUBLE) / t.train_rows
+            ELSE 1.0 END AS positive_weight
+FROM train t
+"""
+)
+
+SPLIT_CLASS_BALANCE_SQL = over_master(
+    _CODES_CTE
+    + _QUOTAS_CTE
+    + """
+, sizes AS (
+  SELECT 'test' AS split, is_won, test_rows AS rows FROM quotas
+  UNION ALL SELECT 'train', is_won, n_c - test_rows FROM quotas)
+SELECT split, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN is_won = 1 THEN rows ELSE 0 END) AS BIGINT) AS won_rows,
+       CAST(sum(CASE WHEN is_won = 1 THEN rows ELSE 0 END) AS DOUBLE) / sum(rows) AS win_rate
+FROM sizes GROUP BY split
+"""
+)
+
+_RATIO = "CASE WHEN ({den}) = 0 THEN 0.0 ELSE CAST({num} AS DOUBLE) / ({den}) END"
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return _RATIO.format(num=num, den=den)
+
+
+WIN_RATE_BASELINE_REPORT_SQL = over_master(
+    _CODES_CTE
+    + f"""
+, c AS (
+  SELECT count(*) FILTER (WHERE is_won = 1 AND agent_win_rate > 0.5) AS tp,
+         count(*) FILTER (WHERE is_won = 0 AND agent_win_rate > 0.5) AS fp,
+         count(*) FILTER (WHERE is_won = 1 AND NOT agent_win_rate > 0.5) AS fn,
+         count(*) FILTER (WHERE is_won = 0 AND NOT agent_win_rate > 0.5) AS tn
+  FROM rows),
+p AS (
+  SELECT *, {_ratio_sql('tp', 'tp + fp')} AS precision_won, {_ratio_sql('tp', 'tp + fn')} AS recall_won,
+         {_ratio_sql('tn', 'tn + fn')} AS precision_lost, {_ratio_sql('tn', 'tn + fp')} AS recall_lost
+  FROM c),
+f AS (
+  SELECT *,
+         {_ratio_sql('2.0 * precision_won * recall_won', 'precision_won + recall_won')} AS f1_won,
+         {_ratio_sql('2.0 * precision_lost * recall_lost', 'precision_lost + recall_lost')} AS f1_lost
+  FROM p)
+SELECT metric, value FROM (
+  SELECT precision_lost, recall_lost, f1_lost, precision_won, recall_won, f1_won,
+         {_ratio_sql('tp + tn', 'tp + fp + fn + tn')} AS accuracy,
+         (f1_lost + f1_won) / 2.0 AS macro_f1,
+         {_ratio_sql('f1_lost * (tn + fp) + f1_won * (tp + fn)', 'tp + fp + fn + tn')} AS weighted_f1,
+         CAST(tn + fp AS DOUBLE) AS support_lost, CAST(tp + fn AS DOUBLE) AS support_won
+  FROM f)
+UNPIVOT (value FOR metric IN (precision_lost, recall_lost, f1_lost, precision_won, recall_won,
+                              f1_won, accuracy, macro_f1, weighted_f1, support_lost, support_won))
+"""
+)
+
+WIN_RATE_BASELINE_AUC_SQL = over_master(
+    _CODES_CTE
+    + """
+, by_score AS (
+  SELECT agent_win_rate AS s, count(*) FILTER (WHERE is_won = 1) AS pos,
+         count(*) FILTER (WHERE is_won = 0) AS neg
+  FROM rows GROUP BY agent_win_rate),
+cum AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING
+                                                      AND 1 PRECEDING), 0) AS neg_below
+        FROM by_score),
+tot AS (SELECT sum(pos) AS p, sum(neg) AS n,
+               sum(pos * (neg_below + 0.5 * neg)) AS wins FROM cum)
+SELECT CASE WHEN p = 0 OR n = 0 THEN NULL
+            ELSE CAST(wins AS DOUBLE) / (CAST(p AS DOUBLE) * CAST(n AS DOUBLE)) END AS auc,
+       CAST(p AS BIGINT) AS positives, CAST(n AS BIGINT) AS negatives
+FROM tot
+"""
+)
+
+WIN_RATE_SCORE_HISTOGRAM_SQL = over_master(
+    _CODES_CTE
+    + """
+, ranges AS (
+  SELECT is_won,
+         CASE WHEN min(agent_win_rate) = max(agent_win_rate) THEN min(agent_win_rate) - 0.5
+              ELSE min(agent_win_rate) END AS lo,
+         CASE WHEN min(agent_win_rate) = max(agent_win_rate) THEN max(agent_win_rate) + 0.5
+              ELSE max(agent_win_rate) END AS hi
+  FROM rows GROUP BY is_won),
+grid AS (
+  SELECT r.is_won, CAST(b.bin AS INTEGER) AS bin,
+         r.lo + (b.bin - 1) * ((r.hi - r.lo) / 20.0) AS lower,
+         r.lo + b.bin * ((r.hi - r.lo) / 20.0) AS upper
+  FROM ranges r, range(1, 21) AS b(bin))
+SELECT g.is_won, g.bin, g.lower, g.upper,
+       count(x.is_won) AS rows
+FROM grid g LEFT JOIN rows x
+  ON x.is_won = g.is_won AND x.agent_win_rate >= g.lower
+ AND (x.agent_win_rate < g.upper OR g.bin = 20)
+GROUP BY g.is_won, g.bin, g.lower, g.upper
+"""
+)

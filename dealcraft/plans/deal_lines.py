@@ -9,6 +9,7 @@ from dealcraft.functions import DATE_SHIFT_DAYS, parse_day_first, product_key
 from dealcraft.operators.cleaning import assign_office_city, clean_accounts, closed_deals, with_deal_dates
 from dealcraft.operators.recode import name_lookup
 from dealcraft.plans.master import recoded_products
+from dealcraft.plans.master_sql import LOOKUPS_SQL, date_sql, key_sql
 from dealcraft.sources.tables import CRM_SCHEMAS, load_crm_tables
 
 PIPELINE_COLUMNS = tuple(f.name for f in CRM_SCHEMAS["sales_pipeline"].fields)
@@ -153,3 +154,72 @@ def with_position(small: DataFrame, order: list[str]) -> DataFrame:
     return small.withColumn(
         "position", F.row_number().over(Window.orderBy(*order)).cast("int")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the
+# tests to check the queries above.
+
+CLOSED_DEALS_SQL = """
+SELECT opportunity_id, sales_agent, product, coalesce(account, 'Unknown') AS account,
+       deal_stage, engage_date, close_date, close_value
+FROM sales_pipeline
+WHERE deal_stage IN ('Won', 'Lost') AND close_value >= 0 AND NOT isnan(close_value)
+"""
+
+DEAL_DATES_SQL = f"""
+SELECT opportunity_id, engage_date, close_date,
+       CAST(CASE WHEN close_date - engage_date >= 0 THEN close_date - engage_date END AS INTEGER)
+         AS deal_duration_days,
+       strftime(close_date, '%Y-%m') AS close_yearmonth,
+       CAST(quarter(close_date) AS INTEGER) AS close_quarter
+FROM (SELECT opportunity_id, {date_sql('engage_date')} AS engage_date,
+             {date_sql('close_date')} AS close_date
+      FROM sales_pipeline)
+"""
+
+PRODUCT_KEY_MATCH_SQL = f"""
+WITH {LOOKUPS_SQL},
+texts AS (SELECT product AS raw_product, count(*) AS deal_lines FROM sales_pipeline
+          WHERE product IS NOT NULL GROUP BY product),
+named AS (SELECT t.raw_product, {key_sql('t.raw_product')} AS product_key, t.deal_lines
+          FROM texts t),
+shown AS (SELECT n.*, coalesce(pm.target_name, n.product_key) AS display_name
+          FROM named n LEFT JOIN product_map pm ON n.product_key = pm.source_name),
+catalog_names AS (
+  SELECT DISTINCT coalesce(pm.target_name, p.pkey) AS name
+  FROM (SELECT {key_sql('product')} AS pkey FROM products WHERE product IS NOT NULL) p
+  LEFT JOIN product_map pm ON p.pkey = pm.source_name)
+SELECT s.raw_product, s.product_key, s.display_name, c.name IS NOT NULL AS matched,
+       s.deal_lines
+FROM shown s LEFT JOIN catalog_names c ON s.display_name = c.name
+"""
+
+RECODE_PEOPLE_SQL = """
+WITH names AS (
+  SELECT 'agent' AS role, sales_agent AS name FROM sales_pipeline
+  UNION SELECT 'agent', sales_agent FROM sales_teams
+  UNION SELECT 'manager', manager FROM sales_teams),
+lookup AS (SELECT kind, source_name, min(target_name) AS target_name FROM name_map
+           GROUP BY kind, source_name)
+SELECT n.role, n.name, coalesce(l.target_name, n.name) AS recoded_name
+FROM names n LEFT JOIN lookup l ON l.kind = n.role AND l.source_name = n.name
+WHERE n.name IS NOT NULL
+"""
+
+DEAL_STAGE_COUNTS_SQL = """
+SELECT deal_stage, count(*) AS lines, count(DISTINCT opportunity_id) AS distinct_deals,
+       count(*) FILTER (WHERE close_value IS NOT NULL AND NOT isnan(close_value)) AS valued_lines,
+       sum(close_value) FILTER (WHERE close_value IS NOT NULL AND NOT isnan(close_value))
+         AS total_value
+FROM sales_pipeline GROUP BY deal_stage
+"""
+
+FIRST_CLOSE_DATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY opportunity_id, close_date) AS INTEGER) AS position,
+       opportunity_id, close_date
+FROM (SELECT opportunity_id, {date_sql('close_date')} AS close_date FROM sales_pipeline
+      WHERE opportunity_id IS NOT NULL)
+WHERE close_date IS NOT NULL
+ORDER BY opportunity_id, close_date
+LIMIT 3
+"""

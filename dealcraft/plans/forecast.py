@@ -43,6 +43,7 @@ from dealcraft.operators.timeseries import (
 )
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.master import require_master_columns
+from dealcraft.plans.master_sql import monthly_features_sql, over_master
 from dealcraft.plans.runs import run_folder
 from dealcraft.plans.training import fit_all
 from dealcraft.sources.outputs import write_parquet_table
@@ -390,3 +391,58 @@ def per_office_forecast_from_master(
 def per_office_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted monthly revenue backtest for every regional office separately."""
     return per_office_forecast_from_master(load_master(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the exact forecast tables above.
+
+_FEATURE_LIST = ", ".join(FEATURE_COLUMNS)
+
+FORECAST_FEATURES_SQL = over_master(f", {monthly_features_sql()} SELECT {_FEATURE_LIST} FROM features")
+
+FORECAST_SPLIT_SQL = over_master(
+    f", {monthly_features_sql()} SELECT close_yearmonth, time_index, split FROM split"
+)
+
+FORECAST_SPLIT_BOUNDS_SQL = over_master(
+    f""", {monthly_features_sql()}
+SELECT split, min(close_yearmonth) AS first_month, max(close_yearmonth) AS last_month,
+       count(*) AS months
+FROM split GROUP BY split
+"""
+)
+
+SCALED_FORECAST_FEATURES_SQL = over_master(
+    f""", {monthly_features_sql()},
+long AS (
+  UNPIVOT (SELECT close_yearmonth, split,
+                  {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FORECAST_FEATURES)}
+           FROM split)
+  ON {", ".join(FORECAST_FEATURES)} INTO NAME feature VALUE value),
+stats AS (SELECT feature, avg(value) AS mean, stddev_pop(value) AS sd FROM long
+          WHERE split = 'train' GROUP BY feature)
+SELECT l.close_yearmonth, l.split, l.feature,
+       (l.value - s.mean) / CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END AS scaled_value
+FROM long l LEFT JOIN stats s ON l.feature = s.feature
+"""
+)
+
+OFFICE_MONTHLY_FEATURES_SQL = over_master(
+    f", {monthly_features_sql('regional_office')} SELECT regional_office, {_FEATURE_LIST} FROM features"
+)
+
+NAIVE_FORECAST_METRICS_SQL = over_master(
+    f""", {monthly_features_sql()},
+preds AS (
+  SELECT 'lag_1' AS model, total_revenue AS actual, lag_1 AS predicted FROM split
+  WHERE split = 'test'
+  UNION ALL
+  SELECT 'rolling_mean_3', total_revenue, rolling_mean_3 FROM split WHERE split = 'test'),
+scored AS (SELECT *, predicted - actual AS err,
+                  actual - avg(actual) OVER (PARTITION BY model) AS dev FROM preds)
+SELECT model, count(*) AS test_months, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN sum(dev * dev) = 0 THEN CASE WHEN sum(err * err) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(err * err) / sum(dev * dev) END AS r2
+FROM scored GROUP BY model
+"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealcraft.functions import percent, round_half_even
 from dealcraft.plans.master import build_master, require_master_columns
+from dealcraft.plans.master_sql import over_master, pct_ratio_sql, round_sql
 from dealcraft.sources.tables import load_crm_tables
 
 MONTHLY_COLUMNS = (
@@ -148,3 +149,44 @@ def mart_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal-detail BI table."""
     return build_deal_detail(load_master(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the BI tables; the deal detail carries a random city and
+# has none.
+
+MART_MONTHLY_REVENUE_SQL = over_master(
+    f"""
+SELECT close_yearmonth, sum(close_value) AS total_revenue,
+       count(opportunity_id) AS number_of_deals,
+       {round_sql('avg(close_value)')} AS avg_deal_value,
+       CAST(NULL AS DOUBLE) AS gbt_forecast
+FROM master WHERE is_won = 1 AND close_yearmonth IS NOT NULL
+GROUP BY close_yearmonth ORDER BY close_yearmonth
+"""
+)
+
+MART_AGENTS_SQL = over_master(
+    f"""
+SELECT sales_agent, regional_office, manager, count(opportunity_id) AS total_deals,
+       CAST(sum(is_won) AS BIGINT) AS won_deals,
+       {round_sql('sum(close_value)')} AS total_revenue,
+       {round_sql('avg(close_value)')} AS avg_deal_val,
+       {pct_ratio_sql('sum(is_won)', 'count(opportunity_id)')} AS win_rate_pct
+FROM master
+WHERE sales_agent IS NOT NULL AND regional_office IS NOT NULL AND manager IS NOT NULL
+GROUP BY sales_agent, regional_office, manager
+ORDER BY total_revenue DESC
+"""
+)
+
+MART_PRODUCTS_SQL = over_master(
+    f"""
+SELECT product, series, count(opportunity_id) AS total_deals,
+       CAST(sum(is_won) AS BIGINT) AS won_deals,
+       {round_sql('sum(close_value)')} AS total_revenue,
+       arg_min(sales_price, opportunity_id) AS list_price,
+       {pct_ratio_sql('sum(is_won)', 'count(opportunity_id)')} AS win_rate_pct
+FROM master WHERE product IS NOT NULL AND series IS NOT NULL
+GROUP BY product, series ORDER BY total_revenue DESC
+"""
+)

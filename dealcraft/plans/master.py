@@ -45,6 +45,7 @@ from dealcraft.operators.cleaning import (
     won_flag,
 )
 from dealcraft.operators.recode import name_lookup, recode_column
+from dealcraft.plans.master_sql import over_master
 from dealcraft.sources.tables import LINE_ID, CrmTables, load_crm_tables
 
 # US dollars to Indian rupees, the rate all amounts in the master are converted with.
@@ -268,3 +269,22 @@ def require_master_columns(master: DataFrame, columns=("is_won",)) -> None:
         raise ValueError(
             f"master table is missing {', '.join(missing)}; run the cleaning job first"
         )
+
+
+# Reference SQL (DuckDB) for the queries above, built on the SQL statement of the master.
+
+COLUMN_MEDIANS_SQL = over_master(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(median({c}) AS DOUBLE) AS median, "
+        f"count({c}) AS non_null FROM joined"
+        for c in IMPUTED_COLUMNS
+    )
+)
+
+AGENT_WIN_RATES_SQL = over_master(
+    """
+SELECT sales_agent, count(*) AS deals, CAST(sum(is_won) AS BIGINT) AS won_deals,
+       round_even(CAST(sum(is_won) AS DOUBLE) / count(*) * 100, 0) / 100 AS agent_win_rate
+FROM joined WHERE sales_agent IS NOT NULL GROUP BY sales_agent
+"""
+)

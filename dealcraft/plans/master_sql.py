@@ -150,3 +150,64 @@ MASTER_SQL = MASTER_CTES + "SELECT * FROM master"
 def over_master(select_sql: str) -> str:
     """A query over the SQL master: ``select_sql`` may name ``master`` and ``joined``."""
     return MASTER_CTES + select_sql
+
+
+def pct_ratio_sql(num: str, den: str) -> str:
+    """``num / den * 100`` rounded half-even to 1 place, null for a zero denominator."""
+    return (
+        f"(round_even(CAST({num} AS DOUBLE) / CAST(NULLIF({den}, 0) AS DOUBLE) * 100 * 10, 0) / 10)"
+    )
+
+
+def pct_scaled_sql(num: str, den: str) -> str:
+    """``100 * num / den`` rounded half-even to 1 place, null for a zero denominator."""
+    return (
+        f"(round_even(CAST(100 AS DOUBLE) * CAST({num} AS DOUBLE) "
+        f"/ CAST(NULLIF({den}, 0) AS DOUBLE) * 10, 0) / 10)"
+    )
+
+
+def round_sql(expr: str, digits: int = 0) -> str:
+    """Half-even rounding of a double to ``digits`` places, scaling first."""
+    if digits == 0:
+        return f"round_even(CAST({expr} AS DOUBLE), 0)"
+    return f"(round_even(CAST({expr} AS DOUBLE) * {10 ** digits}, 0) / {10 ** digits})"
+
+
+# Monthly won-revenue features over ``master``, optionally per series key.
+def monthly_features_sql(keys: str = "") -> str:
+    part = f"PARTITION BY {keys}" if keys else ""
+    key_cols = f"{keys}, " if keys else ""
+    key_filter = "".join(f" AND {k.strip()} IS NOT NULL" for k in keys.split(",")) if keys else ""
+    return f"""
+monthly AS (
+  SELECT {key_cols}close_yearmonth, sum(close_value) AS total_revenue,
+         count(opportunity_id) AS num_deals, avg(close_value) AS avg_deal_value,
+         avg(deal_duration_days) AS avg_duration
+  FROM master WHERE is_won = 1 AND close_yearmonth IS NOT NULL{key_filter}
+  GROUP BY {key_cols}close_yearmonth
+),
+lagged AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS time_index,
+         lag(total_revenue, 1) OVER w AS lag_1, lag(total_revenue, 2) OVER w AS lag_2,
+         lag(total_revenue, 3) OVER w AS lag_3,
+         CASE WHEN count(total_revenue) OVER w3 = 3 THEN avg(total_revenue) OVER w3 END
+           AS rolling_mean_3
+  FROM monthly
+  WINDOW w AS ({part} ORDER BY close_yearmonth),
+         w3 AS ({part} ORDER BY close_yearmonth ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+),
+features AS (
+  SELECT {key_cols}close_yearmonth, total_revenue, num_deals, avg_deal_value, avg_duration,
+         time_index, lag_1, lag_2, lag_3, rolling_mean_3
+  FROM lagged
+  WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL
+    AND rolling_mean_3 IS NOT NULL AND avg_duration IS NOT NULL AND avg_deal_value IS NOT NULL
+),
+split AS (
+  SELECT *, CASE WHEN row_number() OVER ({part} ORDER BY close_yearmonth)
+                      <= floor(count(*) OVER ({part}) * 0.75)
+                 THEN 'train' ELSE 'test' END AS split
+  FROM features
+)
+"""

@@ -10,6 +10,11 @@ from dealcraft.functions import percent, percent_scaled_first, round_half_even
 from dealcraft.operators.hierarchy import top_parents
 from dealcraft.plans.marts import build_monthly_revenue, load_master
 from dealcraft.plans.master import IMPUTED_COLUMNS, MASTER_COLUMNS, build_master, joined_deals
+from dealcraft.plans.master_sql import (
+    monthly_features_sql,
+    over_master,
+    pct_scaled_sql,
+)
 from dealcraft.sources.tables import load_crm_tables
 
 # Approximate aggregates: percentile sketch accuracy (rank error at most n / accuracy)
@@ -333,3 +338,158 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+
+HEADLINE_KPIS_SQL = over_master(
+    """
+SELECT count(*) AS deals, count(*) FILTER (WHERE is_won = 1) AS won_deals,
+       count(*) FILTER (WHERE is_won = 0) AS lost_deals,
+       round_even(avg(is_won) * 100 * 10, 0) / 10 AS win_pct,
+       sum(close_value) FILTER (WHERE is_won = 1) AS won_revenue
+FROM master
+"""
+)
+
+ENGAGE_COHORT_WIN_RATES_SQL = over_master(
+    f"""
+SELECT strftime(engage_date, '%Y-%m') AS engage_yearmonth, count(*) AS deals,
+       CAST(sum(is_won) AS BIGINT) AS won_deals,
+       {pct_scaled_sql('sum(is_won)', 'count(*)')} AS win_rate_pct,
+       CAST(median(deal_duration_days) AS DOUBLE) AS median_duration_days
+FROM master WHERE engage_date IS NOT NULL GROUP BY 1
+"""
+)
+
+QUARTERLY_REVENUE_SQL = over_master(
+    """
+SELECT close_year, close_quarter, sum(close_value) AS won_revenue, count(*) AS won_deals,
+       sum(close_value) / count(*) AS avg_deal_value
+FROM master WHERE is_won = 1 AND close_year IS NOT NULL GROUP BY close_year, close_quarter
+"""
+)
+
+MANAGER_ROLLUP_SQL = over_master(
+    f"""
+SELECT manager, regional_office, count(DISTINCT sales_agent) AS agents, count(*) AS deals,
+       CAST(sum(is_won) AS BIGINT) AS won_deals,
+       {pct_scaled_sql('sum(is_won)', 'count(*)')} AS win_rate_pct,
+       sum(CASE WHEN is_won = 1 THEN close_value ELSE 0.0 END) AS won_revenue
+FROM master WHERE manager IS NOT NULL AND regional_office IS NOT NULL
+GROUP BY manager, regional_office
+"""
+)
+
+SECTOR_WIN_RATES_SQL = over_master(
+    f"""
+SELECT sector, count(*) AS deals, CAST(sum(is_won) AS BIGINT) AS won_deals,
+       {pct_scaled_sql('sum(is_won)', 'count(*)')} AS win_rate_pct,
+       sum(CASE WHEN is_won = 1 THEN close_value ELSE 0.0 END) AS won_revenue
+FROM master WHERE sector IS NOT NULL GROUP BY sector
+"""
+)
+
+TOP_ACCOUNTS_BY_REVENUE_SQL = over_master(
+    """
+SELECT CAST(row_number() OVER (ORDER BY won_revenue DESC, account) AS INTEGER) AS rank,
+       account, won_revenue, won_deals
+FROM (SELECT account, sum(close_value) AS won_revenue, count(*) AS won_deals FROM master
+      WHERE is_won = 1 AND account <> 'Unknown' GROUP BY account)
+ORDER BY won_revenue DESC, account LIMIT 20
+"""
+)
+
+AGENT_REVENUE_RANK_SQL = over_master(
+    """
+SELECT regional_office, sales_agent, won_revenue,
+       CAST(rank() OVER (PARTITION BY regional_office ORDER BY won_revenue DESC) AS INTEGER)
+         AS office_rank
+FROM (SELECT regional_office, sales_agent,
+             sum(CASE WHEN is_won = 1 THEN close_value ELSE 0.0 END) AS won_revenue
+      FROM master WHERE sales_agent IS NOT NULL AND regional_office IS NOT NULL
+      GROUP BY regional_office, sales_agent)
+"""
+)
+
+MONTHLY_REVENUE_GROWTH_SQL = over_master(
+    """
+, months AS (SELECT close_yearmonth, sum(close_value) AS total_revenue FROM master
+             WHERE is_won = 1 AND close_yearmonth IS NOT NULL GROUP BY close_yearmonth),
+shifted AS (SELECT m.*,
+   strftime(CAST(close_yearmonth || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS pm,
+   strftime(CAST(close_yearmonth || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS py
+   FROM months m)
+SELECT s.close_yearmonth, s.total_revenue,
+       p.total_revenue AS prev_month_revenue,
+       round_even(100.0::DOUBLE * (s.total_revenue - p.total_revenue)
+                  / NULLIF(p.total_revenue, 0) * 10, 0) / 10 AS mom_growth_pct,
+       y.total_revenue AS prev_year_revenue,
+       round_even(100.0::DOUBLE * (s.total_revenue - y.total_revenue)
+                  / NULLIF(y.total_revenue, 0) * 10, 0) / 10 AS yoy_growth_pct
+FROM shifted s
+LEFT JOIN months p ON p.close_yearmonth = s.pm
+LEFT JOIN months y ON y.close_yearmonth = s.py
+ORDER BY s.close_yearmonth
+"""
+)
+
+PRODUCT_MONTHLY_REVENUE_SQL = over_master(
+    """
+SELECT product, close_yearmonth, won_revenue, won_deals,
+       round_even(100.0::DOUBLE * won_revenue
+                  / NULLIF(sum(won_revenue) OVER (PARTITION BY close_yearmonth), 0) * 10, 0) / 10
+         AS month_share_pct
+FROM (SELECT product, close_yearmonth, sum(close_value) AS won_revenue, count(*) AS won_deals
+      FROM master
+      WHERE is_won = 1 AND close_yearmonth IS NOT NULL AND product IS NOT NULL
+      GROUP BY product, close_yearmonth)
+"""
+)
+
+DISTINCT_PRODUCTS_AND_YEARS_SQL = over_master(
+    """
+SELECT DISTINCT 'product' AS kind, product AS value FROM master WHERE product IS NOT NULL
+UNION
+SELECT DISTINCT 'year', lpad(CAST(close_year AS VARCHAR), 4, '0') FROM master
+WHERE close_year IS NOT NULL
+"""
+)
+
+PRODUCT_DURATION_STATS_SQL = over_master(
+    """
+SELECT product, count(*) AS deals, count(deal_duration_days) AS timed_deals,
+       CAST(median(deal_duration_days) AS DOUBLE) AS median_days,
+       avg(deal_duration_days) AS mean_days
+FROM joined WHERE product IS NOT NULL GROUP BY product
+"""
+)
+
+FIRST_SEEN_VALUES_SQL = over_master(
+    """
+SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY first, value)
+                         AS INTEGER) AS position, value
+FROM (
+  SELECT 'sales_agent' AS column_name, sales_agent AS value, min(opportunity_id) AS first
+  FROM master WHERE opportunity_id IS NOT NULL AND sales_agent IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'close_yearmonth', close_yearmonth, min(opportunity_id) FROM master
+  WHERE opportunity_id IS NOT NULL AND close_yearmonth IS NOT NULL GROUP BY 2)
+QUALIFY position <= 4
+"""
+)
+
+STAGE_PROFILE_SQL = over_master(
+    f"""
+, {monthly_features_sql()}
+SELECT 'sales_pipeline' AS stage, count(*) AS row_count, CAST(8 AS INTEGER) AS column_count
+FROM sales_pipeline
+UNION ALL SELECT 'sales_teams', count(*), 3 FROM sales_teams
+UNION ALL SELECT 'products', count(*), 3 FROM products
+UNION ALL SELECT 'accounts', count(*), 7 FROM accounts
+UNION ALL SELECT 'closed_deals', count(*), 8 FROM closed
+UNION ALL SELECT 'master', count(*), 25 FROM master
+UNION ALL SELECT 'won_deals', count(*), 25 FROM master WHERE is_won = 1
+UNION ALL SELECT 'monthly_features', count(*), 10 FROM features
+"""
+)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealcraft.functions import is_valid_amount, product_key, shifted_day_first, year_month
 from dealcraft.operators.cleaning import CLOSED_STAGES, closed_deals, with_deal_dates, won_flag
 from dealcraft.operators.recode import name_lookup, recode_column
+from dealcraft.plans.master_sql import DEAL_LINES_SQL, LOOKUPS_SQL, date_sql
 from dealcraft.plans.runs import run_folder
 from dealcraft.sources.outputs import path_exists, write_parquet_table
 from dealcraft.sources.tables import CRM_SCHEMAS, REQUIRED_COLUMNS, require_columns, typed
@@ -223,3 +224,40 @@ def streaming_deal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_deal_stream(spark, _pipeline_source(data_dir))
     run_until_caught_up(deal_dedup_stream(lines, f"{run}/result", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/result")
+
+
+# Reference SQL (DuckDB) for the final state of the streaming tables.
+
+STREAMING_MONTHLY_REVENUE_SQL = f"""
+SELECT strftime(cd, '%Y-%m') AS close_yearmonth,
+       sum(round_even(close_value * 83.0, 0)) AS won_revenue, count(*) AS lines,
+       count(opportunity_id) AS deals
+FROM (SELECT *, {date_sql('close_date')} AS cd FROM sales_pipeline)
+WHERE deal_stage = 'Won' AND close_value >= 0 AND NOT isnan(close_value) AND cd IS NOT NULL
+GROUP BY 1
+"""
+
+STREAMING_AGENT_LEADERBOARD_SQL = """
+SELECT sales_agent, count(*) AS closed_lines,
+       count(*) FILTER (WHERE deal_stage = 'Won') AS won_lines,
+       sum(CASE WHEN deal_stage = 'Won' THEN round_even(close_value * 83.0, 0) ELSE 0.0 END)
+         AS won_revenue
+FROM sales_pipeline
+WHERE deal_stage IN ('Won', 'Lost') AND close_value >= 0 AND NOT isnan(close_value)
+  AND sales_agent IS NOT NULL
+GROUP BY sales_agent
+"""
+
+STREAMING_CLOSED_DEALS_SQL = f"""
+WITH {LOOKUPS_SQL},
+{DEAL_LINES_SQL}
+SELECT opportunity_id, sales_agent, product, coalesce(account, 'Unknown') AS account,
+       deal_stage, engage_date, close_date,
+       CAST(CASE WHEN close_date - engage_date >= 0 THEN close_date - engage_date END AS INTEGER)
+         AS deal_duration_days,
+       strftime(close_date, '%Y-%m') AS close_yearmonth,
+       round_even(close_value * 83.0, 0) AS close_value,
+       CASE WHEN deal_stage = 'Won' THEN 1 ELSE 0 END AS is_won
+FROM deal_lines
+WHERE deal_stage IN ('Won', 'Lost') AND close_value >= 0 AND NOT isnan(close_value)
+"""
