@@ -10,19 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with the Unicode White_Space property, as a Java regex class:
-# U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
-# U+202F, U+205F, U+3000.
-UNICODE_SPACE_CLASS = (
-    r"[\u0009-\u000d\u0020\u0085\u00a0\u1680\u2000-\u200a"
-    r"\u2028\u2029\u202f\u205f\u3000]"
+# Characters with the Unicode White_Space property: U+0009-U+000D, U+0020, U+0085,
+# U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+UNICODE_SPACES = "".join(
+    chr(c)
+    for c in (
+        *range(0x0009, 0x000E), 0x0020, 0x0085, 0x00A0, 0x1680, *range(0x2000, 0x200B),
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
 )
-_OUTER_SPACE = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
 
 def strip_unicode(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner characters are kept."""
-    return F.regexp_replace(_col(col), _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space; inner characters are kept.
+
+    ``trim`` with an explicit character set: a plain scan from both ends, no regex.
+    """
+    return F.trim(_col(col), F.lit(UNICODE_SPACES))
 
 
 def product_key(col: Column | str) -> Column:

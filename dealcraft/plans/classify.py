@@ -245,7 +245,12 @@ def classify_from_master(
 
 
 def _master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classifier_rows(load_master(spark, data_dir))
+    """Classifier rows of the master built from ``data_dir``.
+
+    The master is checkpointed first: the rows need it twice (category codes and the
+    rows themselves) and splits pass over the rows several times.
+    """
+    return classifier_rows(cut_lineage(load_master(spark, data_dir)))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +297,7 @@ def agent_win_rate_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_win_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of both classifiers; models saved under a fresh run folder."""
-    master = load_master(spark, data_dir)
+    master = cut_lineage(load_master(spark, data_dir))
     return classify_from_master(spark, master, run_folder(spark, "deal_win_classification"))
 
 
@@ -323,7 +328,7 @@ def win_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every classifier row with the saved boosted model, reloaded from disk."""
     folder = run_folder(spark, "batch_score_deals")
-    master = load_master(spark, data_dir)
+    master = cut_lineage(load_master(spark, data_dir))
     classify_from_master(spark, master, folder)
     return score_with_saved_model(spark, folder, classifier_rows(master))
 

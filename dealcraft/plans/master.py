@@ -224,12 +224,14 @@ def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS)
     rates = agent_win_rates(deals).select("sales_agent", "agent_win_rate")
     with_rate = deals.join(rates, "sales_agent", "left")
 
-    # Exact medians as scalar subqueries: Spark folds them into a single aggregate pass,
-    # evaluated once and inlined as constants, with no join against the deals.
-    medians = deals.agg(*[F.median(c).alias(c) for c in IMPUTED_COLUMNS])
-    filled = with_rate.withColumns(
-        {c: F.coalesce(F.col(c), medians.select(c).scalar()) for c in IMPUTED_COLUMNS}
-    )
+    # Exact medians in one aggregate pass, as a single scalar subquery holding a struct:
+    # evaluated once, inlined as a constant, with no join against the deals.
+    medians = deals.agg(
+        F.struct(*[F.median(c).alias(c) for c in IMPUTED_COLUMNS]).alias("m")
+    ).scalar()
+    filled = with_rate.withColumn("_medians", medians).withColumns(
+        {c: F.coalesce(F.col(c), F.col("_medians").getField(c)) for c in IMPUTED_COLUMNS}
+    ).drop("_medians")
 
     rate = F.lit(settings.usd_to_inr)
     converted = filled.withColumns(
