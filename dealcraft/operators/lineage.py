@@ -28,3 +28,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+# Largest number of rows a computed table may have to be broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialise a computed table and broadcast it only if its row count is within bound.
+
+    The table is checkpointed (so the count and the later join read the same stored rows
+    instead of recomputing them) and counted; under ``max_rows`` it gets a broadcast hint,
+    otherwise it joins by shuffle, where adaptive execution splits skewed keys.
+    """
+    from pyspark.sql import functions as F
+
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

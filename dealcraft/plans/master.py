@@ -44,6 +44,7 @@ from dealcraft.operators.cleaning import (
     with_deal_dates,
     won_flag,
 )
+from dealcraft.operators.lineage import broadcast_if_small
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import over_master
 from dealcraft.sources.tables import LINE_ID, CrmTables, load_crm_tables
@@ -221,7 +222,9 @@ def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS)
     """The master table (contract columns in order) plus ``_row_key``."""
     deals = joined_deals(tables, settings)
 
-    rates = agent_win_rates(deals).select("sales_agent", "agent_win_rate")
+    # One row per agent: computed first, then broadcast if its size allows, so the deals
+    # are never shuffled by agent (one agent may own a large share of them).
+    rates = broadcast_if_small(agent_win_rates(deals).select("sales_agent", "agent_win_rate"))
     with_rate = deals.join(rates, "sales_agent", "left")
 
     # Exact medians in one aggregate pass, as a single scalar subquery holding a struct:

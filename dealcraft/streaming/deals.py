@@ -116,7 +116,7 @@ def first_line_per_deal(lines: DataFrame) -> DataFrame:
 
 def _publish_whole(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_parquet_table(batch.coalesce(1), output)
+        write_parquet_table(batch, output)
 
     return publish
 
