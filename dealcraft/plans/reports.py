@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dealcraft.functions import percent, percent_scaled_first, round_half_even
+from dealcraft.functions import percent_scaled_first, round_half_even
 from dealcraft.operators.hierarchy import top_parents
+from dealcraft.plans.deal_lines import closed_deals_query
+from dealcraft.plans.forecast import forecast_features_from_master
 from dealcraft.plans.marts import build_monthly_revenue, load_master
 from dealcraft.plans.master import IMPUTED_COLUMNS, MASTER_COLUMNS, build_master, joined_deals
 from dealcraft.plans.master_sql import (
@@ -311,9 +313,6 @@ def parent_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each input table and each stage of cleaning and forecasting."""
-    from dealcraft.plans.deal_lines import closed_deals_query
-    from dealcraft.plans.forecast import forecast_features_from_master
-
     tables = load_crm_tables(spark, data_dir)
     master = build_master(tables).select(*MASTER_COLUMNS)
     stages = [

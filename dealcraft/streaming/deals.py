@@ -24,7 +24,13 @@ from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import DEAL_LINES_SQL, LOOKUPS_SQL, date_sql
 from dealcraft.plans.runs import run_folder
 from dealcraft.sources.outputs import path_exists, write_parquet_table
-from dealcraft.sources.tables import CRM_SCHEMAS, REQUIRED_COLUMNS, require_columns, typed
+from dealcraft.sources.tables import (
+    CRM_SCHEMAS,
+    REQUIRED_COLUMNS,
+    read_table,
+    require_columns,
+    typed,
+)
 
 PIPELINE_SCHEMA = CRM_SCHEMAS["sales_pipeline"]
 USD_TO_INR = 83.0
@@ -209,8 +215,6 @@ def streaming_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def streaming_closed_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned closed deal lines appended by a stream over the deal lines."""
-    from dealcraft.sources.tables import read_table
-
     run = run_folder(spark, "streaming_closed_deals")
     lines = read_deal_stream(spark, _pipeline_source(data_dir))
     name_map = read_table(spark, data_dir, "name_map", with_line_id=False)
