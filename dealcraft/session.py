@@ -7,7 +7,9 @@ Settings that matter at cluster scale:
   partitions (one customer account can hold a large share of all deals);
 * advisory partition size keeps shuffle partitions near 128 MB whatever the data size;
 * a RocksDB state store keeps streaming de-duplication state on local disk rather than
-  in executor memory.
+  in executor memory;
+* checkpoint files that no plan references any more are removed by Spark's cleaner, so
+  the shared checkpoint folder does not grow with every job.
 
 Existing settings of the cluster, such as ``spark.checkpoint.dir``, are left alone.
 """
@@ -24,6 +26,7 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
