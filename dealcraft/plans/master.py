@@ -44,7 +44,7 @@ from dealcraft.operators.cleaning import (
     with_deal_dates,
     won_flag,
 )
-from dealcraft.operators.lineage import broadcast_if_small, cut_lineage
+from dealcraft.operators.lineage import broadcast_if_small
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import over_master
 from dealcraft.sources.tables import LINE_ID, CrmTables, load_crm_tables
@@ -221,11 +221,12 @@ def column_medians(deals: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
 def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The master table (contract columns in order) plus ``_row_key``.
 
-    The joined deals feed three branches (agent win rates, medians and the output), so
-    they are checkpointed once to the shared checkpoint folder and each branch reads the
-    stored rows instead of parsing and joining the exports again.
+    The joined deals feed three branches (agent win rates, medians and the output). They
+    stay a lazy plan rather than a stored copy, so a report that needs two columns scans
+    two columns; each branch is pruned to what it uses. Jobs that need every column save
+    the finished master once (see :mod:`dealcraft.plans.jobs`).
     """
-    deals = cut_lineage(joined_deals(tables, settings))
+    deals = joined_deals(tables, settings)
 
     # One row per agent: computed first, then broadcast if its size allows, so the deals
     # are never shuffled by agent (one agent may own a large share of them).
