@@ -1,6 +1,7 @@
 """Reading the CRM exports and writing job outputs."""
 
 from dealcraft.sources.outputs import (
+    read_csv_table,
     read_optional_parquet,
     table_is_complete,
     write_csv_table,
@@ -20,6 +21,7 @@ __all__ = [
     "CrmTables",
     "LINE_ID",
     "load_crm_tables",
+    "read_csv_table",
     "read_optional_parquet",
     "read_table",
     "require_columns",

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from dealcraft.sources.tables import typed
 
 
 def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -30,6 +33,20 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a comma-separated output written by :func:`write_csv_table`.
+
+    With ``schema`` (a ``StructType`` or DDL string) columns are bound by header name and
+    typed as declared; without it Spark infers the types from the text, as a desktop
+    tool would. Quoted fields may span lines.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return typed(reader.csv(path), declared)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -41,3 +41,17 @@ def test_columns_bind_by_header_name(spark, scratch):
     write_semicolon_csv(shuffled, f"{scratch}/csv")
     row = read_semicolon_csv(spark, f"{scratch}/csv", schema).first()
     assert (row["opportunity_id"], row["deal_stage"], row["close_value"]) == ("id1", "Won", 5.0)
+
+
+def test_bi_csv_reads_back_typed_or_inferred(spark, scratch):
+    from dealcraft.sources.outputs import read_csv_table, write_csv_table
+
+    # Made-up rows; the name holds a comma, a quote and a line break.
+    df = spark.createDataFrame(
+        [('Agent, "A"\nEast', 3, 1.5), ("B", None, None)], "name string, deals long, rate double"
+    )
+    write_csv_table(df, f"{scratch}/mart", single_file=True)
+    typed = read_csv_table(spark, f"{scratch}/mart", df.schema)
+    assert sorted(typed.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
+    inferred = read_csv_table(spark, f"{scratch}/mart")
+    assert dict(inferred.dtypes)["rate"] == "double" and inferred.count() == 2
