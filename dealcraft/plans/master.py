@@ -219,7 +219,7 @@ def column_medians(deals: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
 
 
 def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The master table (contract columns in order) plus ``_row_key``.
+    """The master table (its columns in order) plus ``_row_key``.
 
     The joined deals feed three branches (agent win rates, medians and the output). They
     stay a lazy plan rather than a stored copy, so a report that needs two columns scans
