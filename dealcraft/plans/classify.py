@@ -626,3 +626,13 @@ FROM grid g LEFT JOIN rows x
 GROUP BY g.is_won, g.bin, g.lower, g.upper
 """
 )
+
+
+def win_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histogram of the boosted classifier's hold-out win probability, for won
+    and for lost deals, each over its own range: how well the model separates them."""
+    split = cut_lineage(split_rows(_master_rows(spark, data_dir)))
+    train = _weighted(split.where(F.col("split") == "train"))
+    model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
+    scored = win_probability(model, split.where(F.col("split") == "test"), "win_prob")
+    return score_histogram(scored, LABEL, "win_prob")
