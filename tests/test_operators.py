@@ -172,3 +172,23 @@ def test_folds_hold_floor_or_ceil_of_each_class(spark):
     for r in folded.groupBy("is_won", "fold").count().collect():
         assert r["count"] in (counts[r["is_won"]] // 5, -(-counts[r["is_won"]] // 5))
     assert folded.select("fold").distinct().count() == 5
+
+
+def test_score_histogram_bins_each_class_over_its_own_range(spark):
+    from dealcraft.plans.classify import score_histogram
+
+    pairs = [(0, 0.1), (0, 0.4), (0, 0.6), (1, 0.7), (1, 0.7), (0, 0.35)]
+    df = spark.createDataFrame(pairs, "is_won int, score double")
+    rows = {(r["is_won"], r["bin"]): r for r in score_histogram(df, "is_won", "score").collect()}
+    assert len(rows) == 40
+    lost = [rows[(0, b)]["rows"] for b in range(1, 21)]
+    assert sum(lost) == 4 and lost[0] == 1 and lost[19] == 1
+    # 0.35 lies on the computed edge between bins 10 and 11 of [0.1, 0.6]; it is counted
+    # once, in the bin whose [lower, upper) holds it.
+    holders = [b for b in range(1, 21) if rows[(0, b)]["lower"] <= 0.35 < rows[(0, b)]["upper"]]
+    assert len(holders) == 1 and lost[holders[0] - 1] == 1
+    assert (rows[(1, 1)]["lower"], rows[(1, 20)]["upper"]) == (
+        pytest.approx(0.2), pytest.approx(1.2),
+    )
+    assert sum(rows[(1, b)]["rows"] for b in range(1, 21)) == 2
+    assert rows[(1, 11)]["rows"] == 2
