@@ -13,6 +13,7 @@ both classes there is nothing to learn, and every probability is null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,7 +30,9 @@ LABELLED, POOL = 20_000, 10_000
 ROUNDS = 2
 #: How sure a classifier has to be before the other one learns from it.
 SURE = 0.98
-WORD_FEATURES, PAGE_FEATURES = 1 << 17, 1 << 12
+WORD_FEATURES, PAGE_FEATURES = 1 << 16, 1 << 10
+#: Tasks per training step. The sample is bounded, and each task sends all weights back.
+PARTS = 6
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -72,7 +75,7 @@ def _learner(view: str) -> LogisticRegression:
         rawPredictionCol=f"{view}_raw",
         predictionCol=f"{view}_prediction",
         regParam=0.002,
-        maxIter=40,
+        maxIter=15,
     )
 
 
@@ -84,6 +87,13 @@ def _odds(view: str) -> Column:
     return vector_to_array(F.col(f"{view}_raw"))[1]
 
 
+def _fitted(lessons: dict[str, DataFrame]) -> dict[str, LogisticRegressionModel]:
+    """Both classifiers, trained at the same time: their steps are too small to fill a cluster."""
+    with ThreadPoolExecutor(len(lessons)) as threads:
+        fits = {v: threads.submit(_learner(v).fit, some.coalesce(PARTS)) for v, some in lessons.items()}
+        return {v: fit.result() for v, fit in fits.items()}
+
+
 def _first(docs: DataFrame, most: int, total: int) -> DataFrame:
     """About ``most`` documents, chosen by a hash of their id; all if there are fewer."""
     part = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000))
@@ -123,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
     columns = ["key", "word_features", "page_features", "good", "weight"]
 
     def prepared(some: DataFrame) -> DataFrame:
-        return featured.transform(_with_views(some)).select(*columns).repartition(12, "key").checkpoint()
+        return featured.transform(_with_views(some)).select(*columns).repartition(PARTS, "key").checkpoint()
 
     examples = prepared(docs.join(chosen.withColumn("weight", weight), "key"))
     pool = prepared(unknown.withColumns({"good": F.lit(0), "weight": F.lit(0.0)}))
@@ -131,13 +141,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
     seen = examples.where(~held_out)
     lessons = {"word": seen, "page": seen}
     for _ in range(ROUNDS):
-        models = {view: _learner(view).fit(lessons[view]) for view in lessons}
+        models = _fitted(lessons)
         for view, other in (("word", "page"), ("page", "word")):
             judged = models[view].transform(pool).withColumn("chance", _chance(view))
             sure = judged.where((F.col("chance") > SURE) | (F.col("chance") < 1 - SURE))
             taught = sure.withColumn("good", (F.col("chance") > 0.5).cast("int"))
             lessons[other] = seen.unionByName(taught.withColumn("weight", F.lit(0.2)).select(*columns))
-    models = {view: _learner(view).fit(lessons[view]) for view in lessons}
+    models = _fitted(lessons)
     views = PipelineModel([models["word"], models["page"]])
     odds = VectorAssembler(inputCols=["word_odds", "page_odds"], outputCol="odds")
     tested = _with_odds(views.transform(examples.where(held_out)), odds)
