@@ -7,8 +7,9 @@
 3. Bins form bands. Two sets that are 80 % alike share a band with a probability over
    99.999 %. Each bucket of a band proposes a star: all members against the smallest.
 4. Proposed pairs are confirmed on the full sets, and links are joined to components.
-5. A star can miss a link between two members that are both unlike its centre. Buckets that
-   still hold several components therefore propose the pairs across components, too.
+5. A star can miss a link between two members that are both unlike its centre. In buckets
+   that still hold several components, members are therefore compared across components, in
+   blocks of bounded size and as counts of shared shingles, so that no list of pairs arises.
 
 The result is the same at any order of rows: components of confirmed links. Texts without
 words have empty sets and are linked with nothing. Documents without id are never linked.
@@ -31,6 +32,8 @@ from dealcraft.llm.words import Words
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 LEAST_PERCENT = 80
+#: Members of a bucket that meet in one block, on average, and shingles counted at a time.
+BLOCK, COLUMNS = 500, 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,8 +118,8 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """doc_id and shingles (sorted hashes) of the wanted documents."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _slices(batches):
@@ -124,6 +127,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
             columns = [table["doc_id"].combine_chunks(), pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
 
+    chosen = docs.join(wanted, "doc_id", "left_semi")
+    return chosen.mapInArrow(sets, "doc_id long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -133,8 +143,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                 keep.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
+    known = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size)
     first = known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     second = known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(
@@ -142,6 +151,34 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    distinct, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    often = count[column] > 1  # the others cannot be shared
+    row, column = row[often], (np.cumsum(count > 1) - 1)[column[often]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(np.count_nonzero(count > 1)), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[row[a:b], column[a:b] - first] = 1
+        shared += part @ part.T
+    return shared
+
+
+def _across(table: pa.Table) -> pa.Table:
+    """Links between members of different components in a pair of blocks."""
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+    ids, component = table["a"].to_numpy(), table["component"].to_numpy()
+    size = np.array([len(s) for s in sets])
+    shared = _shared_shingles(sets)
+    alike = 100 * shared >= LEAST_PERCENT * (size[:, None] + size[None, :] - shared)
+    x, y = np.nonzero(alike & (component[:, None] < component[None, :]))
+    return pa.table({"a": ids[x], "b": ids[y]})
+
+
 def find_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest linked id) and kept.
 
@@ -159,11 +196,21 @@ def find_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5) ->
 
     found = components(links, "a", "b").withColumnRenamed("node", "a")
     labelled = shared.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_buckets = labelled.join(mixed.where("x < y").select("bucket"), "bucket").where("a != centre")
-    other = open_buckets.select("bucket", F.col("a").alias("b"), F.col("component").alias("other"))
-    across = open_buckets.join(other, "bucket").where("a < b and component != other")
-    more = _confirmed(across.select("a", "b").distinct().checkpoint(), docs, size)
+    mixed = labelled.groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")
+    )
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("a"), F.col("blocks"))
+    unsettled = labelled.join(mixed.where("x < y and n > 2").select("bucket", blocks.alias("blocks")), "bucket")
+    unsettled = unsettled.where("a != centre")  # it has met all others
+    spread = (
+        unsettled.select("bucket", "a", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("bucket", "a", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .checkpoint()
+    )
+    sets = _sets(docs, spread.select(F.col("a").alias("doc_id")).distinct(), size)
+    compared = spread.join(sets.withColumnRenamed("doc_id", "a"), "a").groupBy("bucket", "i", "j")
+    more = compared.applyInArrow(_across, "a long, b long")
 
     final = components(links.unionByName(more), "a", "b").withColumnRenamed("node", "a")
     copies = usable.select("doc_id", "digest").join(groups.select("digest", "a"), "digest")
