@@ -29,7 +29,7 @@ from dealcraft.llm.rows import carry, restore
 #: Slots after which the schedule repeats, unless there are more than a quarter as many sources.
 PERIOD = 1000
 #: Rows that one task ranks at a time, on average.
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 4_000
 
 
 def share_of_period(weights: dict, period: int) -> dict:
