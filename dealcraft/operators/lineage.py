@@ -3,7 +3,7 @@
 Iterative plans (repeated self-joins) grow a longer lineage every round; recomputing it
 after a lost executor gets slower each time. ``checkpoint()`` writes the data to the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``) and restarts the lineage
-from there. Without a configured folder the data is left as it is.
+from there. Without a configured folder that is impossible, and an error says so.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` (eagerly) when a shared checkpoint folder is configured."""
+    """Checkpoint ``df`` (eagerly) in the shared checkpoint folder."""
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        raise ValueError("spark.checkpoint.dir is not set; this job needs a shared folder")
     return df.checkpoint(eager=True)
 
 

@@ -107,7 +107,7 @@ def backtest_series(
 
     The group holds one series with a ``split`` column; the 'train' rows fit the model
     and each 'test' row gets ``actual`` and ``predicted`` (rounded half-even to whole
-    units). A series with fewer than two training rows yields nothing.
+    units). A series with fewer than two rows yields nothing.
     """
     out_columns = [key, month, "actual", "predicted"]
 
@@ -115,8 +115,10 @@ def backtest_series(
         group = group.sort_values(month)
         train = group[group["split"] == "train"]
         test = group[group["split"] == "test"]
-        if len(train) < 2 or test.empty:
-            return pd.DataFrame({c: [] for c in out_columns})
+        if train.empty or test.empty:
+            return group.head(0).assign(actual=0.0, predicted=0.0)[out_columns].astype(
+                {key: object, month: object}
+            )
         pred = fit_predict_boosted(
             train[list(features)].to_numpy(dtype=float),
             train[target].to_numpy(dtype=float),

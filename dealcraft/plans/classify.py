@@ -36,13 +36,13 @@ from pyspark.sql.window import Window
 from dealcraft.functions import round_half_even
 from dealcraft.operators.lineage import cut_lineage
 from dealcraft.operators.metrics import classification_report, roc_auc
-from dealcraft.operators.splits import stratified_folds, stratified_split
+from dealcraft.operators.splits import stratified_folds, stratified_sample, stratified_split
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.master import ROW_KEY, require_master_columns
 from dealcraft.plans.master_sql import over_master
-from dealcraft.plans.runs import run_folder
+from dealcraft.plans.runs import model_folder
 from dealcraft.plans.training import fit_all
-from dealcraft.sources.outputs import write_parquet_table
+from dealcraft.sources.outputs import table_is_complete, write_parquet_table
 
 NUMERIC_FEATURES = ("deal_duration_days", "sales_price", "revenue", "employees", "agent_win_rate")
 CATEGORY_COLUMNS = ("product", "regional_office", "series")
@@ -56,7 +56,12 @@ CLASSIFIER_COLUMNS = ("opportunity_id",) + NUMERIC_FEATURES + CODE_COLUMNS + (LA
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """Settings of the win classifiers."""
+    """Settings of the win classifiers.
+
+    ``most_training_rows`` bounds the labelled rows that a model is fitted on: boosting reads
+    them once per round. Larger training sets are sampled with equal class shares; scoring
+    and evaluation always cover all rows.
+    """
 
     test_share: float = 0.2
     forest_trees: int = 300
@@ -66,6 +71,7 @@ class ClassifierSettings:
     boost_depth: int = 5
     folds: int = 5
     seed: int = 42
+    most_training_rows: int = 2_000_000
 
 
 DEFAULT_CLASSIFIER = ClassifierSettings()
@@ -190,6 +196,12 @@ class Classifiers:
     scored_test: DataFrame
 
 
+def _training_rows(split: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """The weighted 'train' rows that models are fitted on."""
+    train = split.where(F.col("split") == "train")
+    return _weighted(stratified_sample(train, LABEL, ROW_KEY, settings.most_training_rows, settings.seed))
+
+
 def train_classifiers(
     split: DataFrame, settings: ClassifierSettings = DEFAULT_CLASSIFIER
 ) -> Classifiers:
@@ -199,7 +211,7 @@ def train_classifiers(
     shared checkpoint folder instead of recomputing the master behind them.
     """
     split = cut_lineage(split)
-    train = _weighted(split.where(F.col("split") == "train"))
+    train = _training_rows(split, settings)
     train_vec = _assembler().transform(train).select(
         "features", LABEL, "balanced_weight", "positive_weight"
     ).persist()
@@ -295,9 +307,9 @@ def agent_win_rate_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_win_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out predictions of both classifiers; models saved under a fresh run folder."""
+    """Hold-out predictions of both classifiers; the models are saved for later scoring."""
     master = cut_lineage(load_master(spark, data_dir))
-    return classify_from_master(spark, master, run_folder(spark, "deal_win_classification"))
+    return classify_from_master(spark, master, model_folder(spark, "win_classifier", data_dir))
 
 
 def evaluation_of(scored_test: DataFrame) -> DataFrame:
@@ -324,12 +336,35 @@ def win_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_of(train_classifiers(split).scored_test)
 
 
-def batch_score_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every classifier row with the saved boosted model, reloaded from disk."""
-    folder = run_folder(spark, "batch_score_deals")
+def train_for_scoring(
+    master: DataFrame, folder: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+) -> None:
+    """Fit and save the boosted classifier alone, as the classification job would."""
+    codes = category_codes_from_master(master)
+    split = cut_lineage(split_rows(classifier_rows(master, codes), settings))
+    train = _assembler().transform(_training_rows(split, settings))
+    boosted = _boosted(settings).fit(train.select("features", LABEL, "positive_weight"))
+    write_parquet_table(codes.coalesce(1), f"{folder}/models/category_codes")
+    boosted.write().overwrite().save(f"{folder}/models/classifier_boosted")
+
+
+def batch_score_deals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ClassifierSettings = DEFAULT_CLASSIFIER,
+) -> DataFrame:
+    """Score every classifier row with the saved boosted model.
+
+    The model is the one that the classification job saved for these tables. Only where
+    there is none yet, it is trained first.
+    """
+    folder = (output_dir or model_folder(spark, "win_classifier", data_dir)).rstrip("/")
     master = cut_lineage(load_master(spark, data_dir))
-    classify_from_master(spark, master, folder)
-    return score_with_saved_model(spark, folder, classifier_rows(master))
+    if not table_is_complete(spark, f"{folder}/models/classifier_boosted/metadata"):
+        train_for_scoring(master, folder, settings)
+    codes = spark.read.parquet(f"{folder}/models/category_codes")
+    return score_with_saved_model(spark, folder, classifier_rows(master, codes))
 
 
 def score_with_saved_model(spark: SparkSession, output_dir: str, rows: DataFrame) -> DataFrame:
@@ -358,14 +393,17 @@ def win_classifier_cross_validation(
     folded = stratified_folds(rows, LABEL, ROW_KEY, settings.folds, settings.seed)
     weight = F.create_map(*[F.lit(x) for kv in positive.items() for x in kv])[F.col(LABEL)]
     folded = _assembler().transform(folded.withColumn("positive_weight", weight)).select(
-        "features", LABEL, "positive_weight", "fold"
+        "features", LABEL, "positive_weight", "fold", ROW_KEY
     )
     folded = cut_lineage(folded).persist()
     folded.count()
     folds = range(1, settings.folds + 1)
-    models = fit_all(
-        [(_boosted(settings), folded.where(F.col("fold") != k)) for k in folds], settings.folds
-    )
+
+    def others(fold: int) -> DataFrame:
+        rest = folded.where(F.col("fold") != fold)
+        return stratified_sample(rest, LABEL, ROW_KEY, settings.most_training_rows, settings.seed)
+
+    models = fit_all([(_boosted(settings), others(k)) for k in folds], settings.folds)
     results = []
     for k, model in zip(folds, models):
         held = model.transform(folded.where(F.col("fold") == k))
@@ -463,7 +501,7 @@ def win_rate_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_classifier_importances(spark: SparkSession, data_dir: str):
     """(feature, importance) pairs of the boosted classifier trained on the 80% split."""
     split = split_rows(_master_rows(spark, data_dir))
-    train = _weighted(split.where(F.col("split") == "train"))
+    train = _training_rows(split, DEFAULT_CLASSIFIER)
     model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
     names = NUMERIC_FEATURES + CATEGORY_COLUMNS
     return list(zip(names, (float(v) for v in model.featureImportances.toArray())))
@@ -632,7 +670,7 @@ def win_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-bin histogram of the boosted classifier's hold-out win probability, for won
     and for lost deals, each over its own range: how well the model separates them."""
     split = cut_lineage(split_rows(_master_rows(spark, data_dir)))
-    train = _weighted(split.where(F.col("split") == "train"))
+    train = _training_rows(split, DEFAULT_CLASSIFIER)
     model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
     scored = win_probability(model, split.where(F.col("split") == "test"), "win_prob")
     return score_histogram(scored, LABEL, "win_prob")

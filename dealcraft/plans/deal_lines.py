@@ -22,6 +22,23 @@ def closed_deals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed_deals(tables.raw("sales_pipeline")).select(*PIPELINE_COLUMNS)
 
 
+def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of each deal: no repeated lines, no open copies of closed deals."""
+    lines = load_crm_tables(spark, data_dir).raw("sales_pipeline").select(*PIPELINE_COLUMNS).distinct()
+    closed = F.coalesce(F.col("deal_stage").isin("Won", "Lost"), F.lit(False))
+    settled = lines.where(closed)
+    still_open = lines.where(~closed).join(settled.select("opportunity_id"), "opportunity_id", "left_anti")
+    return settled.unionByName(still_open).select(*PIPELINE_COLUMNS)
+
+
+CURRENT_DEALS_SQL = """
+SELECT DISTINCT * FROM sales_pipeline AS line
+WHERE coalesce(deal_stage IN ('Won', 'Lost'), false) OR NOT EXISTS (
+  SELECT 1 FROM sales_pipeline AS other
+  WHERE other.opportunity_id = line.opportunity_id AND other.deal_stage IN ('Won', 'Lost'))
+"""
+
+
 def deal_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal line's parsed, shifted dates, duration, close month and quarter."""
     tables = load_crm_tables(spark, data_dir)

@@ -186,8 +186,8 @@ def fit_linear(
         *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(feats)],
         *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(feats)],
     ).first()
-    if first["n"] < 2:
-        raise ValueError("linear forecast needs at least two training months")
+    if not first["n"]:
+        raise ValueError("a linear forecast needs a training month, so two usable months")
     means = [float(first[f"m_{i}"]) for i in range(len(feats))]
     scales = [
         1.0 if not first[f"s_{i}"] else float(first[f"s_{i}"]) for i in range(len(feats))
@@ -240,8 +240,8 @@ def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
     """
     split = split.persist()
     train = split.where(F.col("split") == "train")
-    if train.limit(2).count() < 2:
-        raise ValueError("the revenue backtest needs at least two training months")
+    if train.isEmpty():
+        raise ValueError("the revenue backtest needs a training month, so two usable months")
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     train_vec = assembler.transform(train).select("features", F.col(FORECAST_TARGET).alias("label"))
     train_vec = train_vec.persist()

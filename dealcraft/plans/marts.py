@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.functions import percent, round_half_even
+from dealcraft.operators.lineage import cut_lineage
 from dealcraft.plans.master import build_master, require_master_columns
 from dealcraft.plans.master_sql import over_master, pct_ratio_sql, round_sql
+from dealcraft.plans.runs import run_folder
+from dealcraft.sources.outputs import read_optional_parquet, write_csv_table
 from dealcraft.sources.tables import load_crm_tables
 
 MONTHLY_COLUMNS = (
@@ -131,24 +134,40 @@ def build_deal_detail(master: DataFrame) -> DataFrame:
     ).select(*DEAL_DETAIL_COLUMNS)
 
 
-def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly won revenue BI table (no forecast results are read here)."""
-    return build_monthly_revenue(load_master(spark, data_dir))
+def _published(mart: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a BI table as text with a header, replacing an earlier copy, and return it."""
+    mart = cut_lineage(mart)  # so that writing and reading it don't compute it twice
+    write_csv_table(mart, f"{folder.rstrip('/')}/{name}")
+    return mart
 
 
-def mart_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agent leaderboard, highest revenue first."""
-    return build_agent_leaderboard(load_master(spark, data_dir))
+def mart_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish monthly won revenue, with the boosted forecast if ``output_dir`` holds one."""
+    folder = output_dir or run_folder(spark, "mart_monthly_revenue")
+    forecast = read_optional_parquet(spark, f"{folder.rstrip('/')}/forecast_results")
+    mart = build_monthly_revenue(load_master(spark, data_dir), forecast)
+    return _published(mart, "mart_monthly_revenue", folder)
 
 
-def mart_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product leaderboard, highest revenue first."""
-    return build_product_leaderboard(load_master(spark, data_dir))
+def mart_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the agent leaderboard, highest revenue first."""
+    folder = output_dir or run_folder(spark, "mart_agents")
+    return _published(build_agent_leaderboard(load_master(spark, data_dir)), "mart_agents", folder)
 
 
-def mart_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal-detail BI table."""
-    return build_deal_detail(load_master(spark, data_dir))
+def mart_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the product leaderboard, highest revenue first."""
+    folder = output_dir or run_folder(spark, "mart_products")
+    mart = build_product_leaderboard(load_master(spark, data_dir))
+    return _published(mart, "mart_products", folder)
+
+
+def mart_deals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the deal-detail table."""
+    folder = output_dir or run_folder(spark, "mart_deals")
+    return _published(build_deal_detail(load_master(spark, data_dir)), "mart_deals", folder)
 
 
 # Reference SQL (DuckDB) for the BI tables; the deal detail carries a random city and

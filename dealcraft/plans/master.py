@@ -253,16 +253,6 @@ def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS)
     return converted.select(*MASTER_COLUMNS, ROW_KEY)
 
 
-def master_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, recode and join the CRM exports into the closed-deal master table."""
-    return build_master(load_crm_tables(spark, data_dir)).select(*MASTER_COLUMNS)
-
-
-def master_with_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master with its ``_row_key`` column, for jobs that split rows."""
-    return build_master(load_crm_tables(spark, data_dir))
-
-
 def column_medians_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians of the five gap-filled columns over master rows, in USD, before filling."""
     return column_medians(joined_deals(load_crm_tables(spark, data_dir)))

@@ -30,7 +30,9 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     imports; large tables keep their partitioning so the write stays parallel.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = writer.option("ignoreLeadingWhiteSpace", False)  # white space is part of a name
+    writer.option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -80,8 +80,8 @@ def test_backtest_predicts_each_test_month(spark, master):
 def test_per_office_forecast_covers_each_offices_test_months(spark, master):
     split = split_features_from_master(master, DEFAULT_FORECAST, ("regional_office",))
     expected = split.where("split = 'test'").groupBy("regional_office").count()
-    train = split.where("split = 'train'").groupBy("regional_office").count()
-    eligible = expected.join(train.where("count >= 2").select("regional_office"), "regional_office")
+    usable = split.groupBy("regional_office").count().where("count >= 2").select("regional_office")
+    eligible = expected.join(usable, "regional_office")
     got = per_office_forecast_from_master(master, SMALL_FORECAST)
     assert sorted(got.groupBy("regional_office").count().collect()) == sorted(eligible.collect())
     assert got.where(F.isnan("predicted") | F.col("predicted").isNull()).count() == 0
