@@ -155,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
         return None
     combined = LogisticRegression(
         featuresCol="odds", labelCol="good", weightCol="weight", probabilityCol="combined", regParam=0.001
-    ).fit(tested)
+    ).fit(tested.withColumn("weight", F.sqrt("weight")))  # between rare misses and false alarms
     combined.setPredictionCol("").setRawPredictionCol("")
     return Judge(PipelineModel([*featured.stages, *views.stages]), odds, combined)
 
