@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dealcraft.plans import classify
 from dealcraft.plans.classify import (
     DEFAULT_CLASSIFIER,
     LABEL,
@@ -132,3 +133,11 @@ def test_refresh_resumes_after_a_stop(spark, data_root, scratch):
         "mart_monthly_revenue", "mart_agents", "mart_products", "mart_deals",
     }
     assert counts["mart_deals"] == counts["master"]
+
+
+def test_scoring_trains_only_without_a_saved_model(spark, data_root, scratch, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    first = classify.batch_score_deals(spark, data, scratch, SMALL_CLASSIFIER).collect()
+    monkeypatch.setattr(classify, "train_for_scoring", None)
+    again = classify.batch_score_deals(spark, data, scratch, SMALL_CLASSIFIER).collect()
+    assert sorted(first, key=str) == sorted(again, key=str) and len(first) > 0
