@@ -2,15 +2,15 @@
 
 This is suffix sorting by prefix doubling, cut short where a string is settled. The rank of
 a string is a 64-bit name, made from the names of two strings half as long at growing
-offsets. Every 50-byte string is a candidate at first. The corpus sorts names of 18, then
-34, then 50 bytes:
+offsets. Every 50-byte string is a candidate at first. The corpus sorts names three times:
 
-* At 18 and 34 bytes, a candidate is represented by the smallest name inside it. Equal
-  strings have equal smallest names, so a candidate whose smallest name occurs once in the
-  corpus is unique and settled. Neighbours mostly share their smallest name, so that about
-  one position in 17 is sorted at first.
-* At 50 bytes, names are sorted together with the first document that has them. A string is
-  repeated if that document comes before its own.
+* Anchors. A candidate is represented by the smallest 34-byte name inside it. Equal strings
+  have equal anchors, so a candidate whose anchor occurs once in the corpus is unique.
+  Neighbours mostly share their anchor, so that about one position in 9 is sorted.
+* Runs. Neighbours with the same anchor form one longer string. Where an earlier document
+  has all of it, they are all repeated. Otherwise its first document is the only one left to
+  judge, and only if the anchor also stands in different runs.
+* Strings. The rest is sorted one by one, together with the first document of each string.
 
 Sorting goes through ``packs``, so a license text in a third of all documents costs a few
 names per pack. Every byte of every document counts; strings never cross documents. The
@@ -40,22 +40,21 @@ from dealcraft.llm.packs import (
     text_bytes,
 )
 
-SPAN = 50
-#: Lengths of the strings that are sorted, in turn.
-STEPS = (18, 34, SPAN)
+SPAN, ANCHOR = 50, 34
 #: Positions worked on at a time, so that arrays stay in the processor's cache.
 BLOCK = 1 << 16
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _LAST = np.iinfo(np.int64).max
 
-ASK = "pack long, bucket int, names binary, extra binary"
+ASK = "pack long, bucket int, anchors binary, names binary, ids binary"
 ANSWER = "pack long, bucket int, step int, answer binary"
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary"
 
 
-def _paired(names: np.ndarray, offset: int) -> np.ndarray:
-    """Names of strings made of two named strings, the second ``offset`` further on."""
-    out = names[: len(names) - offset] * _ODD[0]
-    out += names[offset:]
+def _joined(names: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Names of strings made of two named strings each."""
+    out = names * _ODD[0]
+    out += others
     out ^= out >> np.uint64(29)
     out *= _ODD[1]
     out ^= out >> np.uint64(32)
@@ -68,25 +67,40 @@ def _names(text: np.ndarray, length: int) -> np.ndarray:
     done = 8
     while done < length:
         offset = min(done, length - done)
-        names = _paired(names, offset)
+        names = _joined(names[: len(names) - offset], names[offset:])
         done += offset
     return names
 
 
-def _smallest(names: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` neighbours, by doubling."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
+def _anchors(text: np.ndarray) -> np.ndarray:
+    """The smallest anchor name inside each string of ``SPAN`` bytes, by doubling."""
+    names, done = _names(text, ANCHOR), 1
+    while done < SPAN - ANCHOR + 1:
+        step = min(done, SPAN - ANCHOR + 1 - done)
         names = np.minimum(names[: len(names) - step], names[step:])
         done += step
     return names
 
 
+def _strings(text: np.ndarray) -> np.ndarray:
+    return _names(text, SPAN)
+
+
+def _first(place: np.ndarray, ids: np.ndarray, names: int) -> np.ndarray:
+    """The smallest id at each place."""
+    first = np.full(names, _LAST)
+    np.minimum.at(first, place, ids)
+    return first
+
+
 class Pack:
-    """The texts of a pack one after another, in order of their ids."""
+    """The texts of a pack one after another, in order of their ids.
 
-    def __init__(self, table: pa.Table):
+    ``left`` marks where strings start that are still to judge, ``repeated`` where those do
+    that an earlier document has.
+    """
+
+    def __init__(self, table: pa.Table, told: pa.Table | None, buckets: int):
         ids = np.array([_LAST if i is None else i for i in table["doc_id"].to_pylist()], np.int64)
         texts = column_bytes(table["text"])
         order = np.argsort(ids, kind="stable")
@@ -94,92 +108,129 @@ class Pack:
         texts = [texts[i] for i in order]
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self.left = np.zeros(len(self.bytes), bool)  # where a string left to judge starts
+        self.left = np.zeros(len(self.bytes), bool)
         for begin, end in zip(np.append(0, self.ends), self.ends, strict=False):
             self.left[begin : max(begin, end - SPAN + 1)] = True
+        self.repeated = np.zeros(len(self.bytes), bool)
+        self.told, self.buckets = told, buckets
 
-    def document(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.ends, positions, side="right")
-
-    def first_ids(self, place: np.ndarray, runs: np.ndarray, names: int) -> np.ndarray:
-        """The id of the first document that has each name."""
-        starts = np.flatnonzero(self.left)[np.cumsum(runs) - runs]
-        first = np.full(names, _LAST)
-        np.minimum.at(first, place, self.ids[self.document(starts)])
-        return first
-
-    def candidates(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct smallest names of the strings left, in order of appearance; for each run
-        of neighbours with the same name, its place among them; and the length of the run."""
-        names, runs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    def _each_left(self, name: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The name of every string left."""
+        names = [np.empty(0, np.uint64)]
         for start in range(0, len(self.bytes) - SPAN + 1, BLOCK):
             left = np.flatnonzero(self.left[start : start + BLOCK])
             if len(left):
-                block = self.bytes[start : start + BLOCK + SPAN - 1]
-                found = _smallest(_names(block, length), SPAN - length + 1)[left]
-                first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-                names.append(found[first])
-                runs.append(np.diff(first, append=len(found)))
-        distinct, first, place = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
-        order = np.argsort(first)
-        appearance = np.empty_like(order)
-        appearance[order] = np.arange(len(order))
-        return distinct[order], appearance[place], np.concatenate(runs)
-
-    def narrow(self, told: pa.Table, steps: int, buckets: int) -> None:
-        """Leave only the strings that the answers to the first ``steps`` keep."""
-        for step, length in enumerate(STEPS[:steps]):
-            names, place, runs = self.candidates(length)
-            keep = _answers(told, step, names, buckets)[place]
-            self.left[self.left] = np.repeat(keep, runs)
+                names.append(name(self.bytes[start : start + BLOCK + SPAN - 1])[left])
+        return np.concatenate(names)
+
+    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Neighbours with the same anchor: their first position, number, anchor and place in
+        ``left``. Runs of over ``SPAN`` are cut, so that both ends together hold every byte."""
+        at, anchors = np.flatnonzero(self.left), self._each_left(_anchors)
+        new = np.append(True, (anchors[1:] != anchors[:-1]) | (np.diff(at) > 1))[: len(at)]
+        starts = np.flatnonzero(new)
+        inside = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
+        starts = np.flatnonzero(inside % SPAN == 0)
+        return at[starts], np.diff(starts, append=len(at)), anchors[starts], starts
+
+    def _owner(self, positions: np.ndarray) -> np.ndarray:
+        """The id of the document at each position."""
+        return self.ids[np.searchsorted(self.ends, positions, side="right")]
+
+    def _answers(self, step: int, keys: np.ndarray, bits: int = 1) -> np.ndarray:
+        """The answers to a step, put back into the order of ``keys``: one row per bit."""
+        rows = {
+            b: x
+            for b, s, x in zip(*(self.told[c].to_pylist() for c in ("bucket", "step", "answer")), strict=True)
+            if s == step
+        }
+        out = np.zeros((bits, len(keys)), bool)
+        for b, places in by_bucket(keys, self.buckets):
+            flat = np.unpackbits(np.frombuffer(rows[b], np.uint8), count=bits * len(places))
+            out[:, places] = flat.reshape(bits, -1)
+        return out
+
+    def through_anchors(self, last: bool) -> tuple[np.ndarray, ...]:
+        """What to ask about anchors; or, after the answer, leave strings with a common one."""
+        _, length, anchors, _ = self._runs()
+        distinct, place, count = np.unique(anchors, return_inverse=True, return_counts=True)
+        if last:
+            return distinct, (count > 1).astype(np.uint8), np.empty(0, np.int64)
+        common = self._answers(0, distinct)[0]
+        self.left[self.left] = np.repeat(common[place], length)
+        return ()
+
+    def through_runs(self, last: bool) -> tuple[np.ndarray, ...]:
+        """What to ask about runs; or, after the answer, settle all but contested ones."""
+        at, length, anchors, starts = self._runs()
+        strings = self._each_left(_strings)
+        names = _joined(strings[starts], strings[starts + length - 1] + length.astype(np.uint64))
+        distinct, index, place = np.unique(names, return_index=True, return_inverse=True)
+        own = self._owner(at)
+        first = _first(place, own, len(distinct))
+        if last:
+            return anchors[index], distinct, first
+        earlier, contested = self._answers(1, anchors[index], 2)
+        earlier = earlier[place] | (first[place] < own)
+        positions = np.flatnonzero(self.left)
+        self.repeated[positions[np.repeat(earlier, length)]] = True
+        self.left[positions] = np.repeat(contested[place] & ~earlier, length)
+        return ()
+
+    def through_strings(self, last: bool) -> tuple[np.ndarray, ...]:
+        """What to ask about single strings; or, after the answer, settle them all."""
+        distinct, place = np.unique(self._each_left(_strings), return_inverse=True)
+        positions = np.flatnonzero(self.left)
+        own = self._owner(positions)
+        first = _first(place, own, len(distinct))
+        if last:
+            return distinct, np.empty(0, np.uint8), first
+        earlier = self._answers(2, distinct)[0]
+        self.repeated[positions[earlier[place] | (first[place] < own)]] = True
+        return ()
+
+
+STEPS = (Pack.through_anchors, Pack.through_runs, Pack.through_strings)
+
+
+def _common(anchors: np.ndarray, twice: list[bytes], ids: list[bytes]) -> list[np.ndarray]:
+    """Whether each anchor occurs in another pack, or twice in one."""
+    _, place, count = np.unique(anchors, return_inverse=True, return_counts=True)
+    np.add.at(count, place, np.frombuffer(b"".join(twice), np.uint8))
+    return [count[place] > 1]
+
+
+def _settled(anchors: np.ndarray, runs: list[bytes], ids: list[bytes]) -> list[np.ndarray]:
+    """Whether an earlier document has each run, and whether its anchor has other runs too."""
+    own = np.frombuffer(b"".join(ids), np.int64)
+    distinct, index, place = np.unique(
+        np.frombuffer(b"".join(runs), np.uint64), return_index=True, return_inverse=True
+    )
+    _, group, count = np.unique(anchors[index], return_inverse=True, return_counts=True)
+    return [_first(place, own, len(distinct))[place] < own, (count[group] > 1)[place]]
+
+
+def _earlier(strings: np.ndarray, none: list[bytes], ids: list[bytes]) -> list[np.ndarray]:
+    """Whether a document before the given one has each string."""
+    own = np.frombuffer(b"".join(ids), np.int64)
+    distinct, place = np.unique(strings, return_inverse=True)
+    return [_first(place, own, len(distinct))[place] < own]
 
 
 def _sorting(step: int) -> Callable[[pa.Table], pa.Table]:
     """Sorts the names of all packs together and answers each pack in the order it asked."""
-    judge = _earlier if STEPS[step] == SPAN else _elsewhere
+    judge = (_common, _settled, _earlier)[step]
 
     def answer(table: pa.Table) -> pa.Table:
-        names = arrays(table["names"], np.uint64)
-        found = judge(np.concatenate(names), table["extra"].to_pylist())
-        packs, buckets = table["pack"].to_pylist(), table["bucket"].to_pylist()
-        each = np.split(found, np.cumsum([len(n) for n in names])[:-1])
-        rows = zip(packs, buckets, each, strict=True)
+        keys = arrays(table["anchors"], np.uint64)
+        found = np.stack(judge(np.concatenate(keys), table["names"].to_pylist(), table["ids"].to_pylist()))
+        each = np.split(found, np.cumsum([len(n) for n in keys])[:-1], axis=1)
+        rows = zip(table["pack"].to_pylist(), table["bucket"].to_pylist(), each, strict=True)
         return rows_of(ANSWER, [(p, b, step, np.packbits(x).tobytes()) for p, b, x in rows])
 
     return answer
 
 
-def _elsewhere(names: np.ndarray, twice: list[bytes]) -> np.ndarray:
-    """Whether each name occurs in another pack, or twice in one."""
-    _, place, count = np.unique(names, return_inverse=True, return_counts=True)
-    doubled = np.zeros(len(count), bool)
-    own = np.concatenate([np.frombuffer(x, np.uint8) for x in twice]).astype(bool)
-    doubled[place[own]] = True
-    return (count[place] > 1) | doubled[place]
-
-
-def _earlier(names: np.ndarray, ids: list[bytes]) -> np.ndarray:
-    """Whether a document before the given one has each name."""
-    own = np.concatenate([np.frombuffer(x, np.int64) for x in ids])
-    distinct, place = np.unique(names, return_inverse=True)
-    first = np.full(len(distinct), _LAST)
-    np.minimum.at(first, place, own)
-    return first[place] < own
-
-
-def _answers(told: pa.Table, step: int, names: np.ndarray, buckets: int) -> np.ndarray:
-    """One answer for each name, put back into the order of ``names``."""
-    rows = {
-        b: x
-        for b, s, x in zip(*(told[c].to_pylist() for c in ("bucket", "step", "answer")), strict=True)
-        if s == step
-    }
-    out = np.zeros(len(names), bool)
-    for b, places in by_bucket(names, buckets):
-        out[places] = np.unpackbits(np.frombuffer(rows[b], np.uint8), count=len(places))
-    return out
-
-
 def find_repeated(docs: DataFrame, key: str, text: str, with_text: bool = True) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text.
 
@@ -197,30 +248,24 @@ def find_repeated(docs: DataFrame, key: str, text: str, with_text: bool = True)
     def ask(table: pa.Table, told: pa.Table | None, step: int) -> pa.Table:
         if not table.num_rows:
             return rows_of(ASK, [])
-        pack = Pack(table)
-        if told is not None:
-            pack.narrow(told, step, buckets)
-        names, place, runs = pack.candidates(STEPS[step])
-        if STEPS[step] == SPAN:
-            extra = pack.first_ids(place, runs, len(names))
-        else:
-            extra = (np.bincount(place, minlength=len(names)) > 1).astype(np.uint8)
+        pack = Pack(table, told, buckets)
+        for through in STEPS[:step]:
+            through(pack, last=False)
+        keys, *more = STEPS[step](pack, last=True)
         number = table["pack"][0].as_py()
-        split = by_bucket(names, buckets)
-        return rows_of(ASK, [(number, b, names[i].tobytes(), extra[i].tobytes()) for b, i in split])
+        rows = [
+            (number, b, keys[i].tobytes(), *(x[i].tobytes() if len(x) else b"" for x in more))
+            for b, i in by_bucket(keys, buckets)
+        ]
+        return rows_of(ASK, rows)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             return rows_of(RESULT, [])
-        pack = Pack(table)
-        pack.narrow(told, len(STEPS) - 1, buckets)
-        names, place, runs = pack.candidates(SPAN)
-        earlier = _answers(told, len(STEPS) - 1, names, buckets)
-        starts = np.flatnonzero(pack.left)
-        place = np.repeat(place, runs)
-        own = pack.ids[pack.document(starts)]
-        first = pack.first_ids(place, np.ones(len(place), np.int64), len(names))
-        return _without(pack, starts[earlier[place] | (first[place] < own)], with_text)
+        pack = Pack(table, told, buckets)
+        for through in STEPS:
+            through(pack, last=False)
+        return _without(pack, np.flatnonzero(pack.repeated), with_text)
 
     def asking(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return lambda table, told: ask(table, told, step)
@@ -231,14 +276,12 @@ def find_repeated(docs: DataFrame, key: str, text: str, with_text: bool = True)
             asked = texts.applyInArrow(lambda table: ask(table, None, 0), ASK)
         else:
             asked = texts.cogroup(told.groupBy("pack")).applyInArrow(asking(step), ASK)
-        answers = asked.groupBy("bucket").applyInArrow(_sorting(step), ANSWER)
+        # Answers are few bits. Dealt out once, they are shared by all later steps.
+        answers = asked.groupBy("bucket").applyInArrow(_sorting(step), ANSWER).repartition("pack")
         told = answers if told is None else told.unionByName(answers)
     return texts.cogroup(told.groupBy("pack")).applyInArrow(remove, RESULT)
 
 
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary"
-
-
 def _without(pack: Pack, starts: np.ndarray, with_text: bool) -> pa.Table:
     """Each document without the bytes of the strings at ``starts``."""
     change = np.zeros(len(pack.bytes) + 1, np.int32)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dealcraft.llm import packs
 from dealcraft.llm.decontamination import edit_match, find_leaks
 from dealcraft.llm.lattice_model import Lattice, score_documents
 from dealcraft.llm.mixing import mix_sources, schedule, share_of_period
@@ -40,8 +41,8 @@ def test_empty_tables_give_empty_results(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
-def test_repeated_text_matches_a_plain_search(spark):
-    texts = [*ODD, sentence(1), "new start " + sentence(1)[20:] + " new end", sentence(1), sentence(2) * 2]
+def without_repeats(texts: list[str | None]) -> dict:
+    """What a plain search for repeated 50-byte strings leaves of each text."""
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -50,8 +51,27 @@ def test_repeated_text_matches_a_plain_search(spark):
         seen.update(strings)
         kept = bytes(c for k, c in enumerate(data) if k not in gone)
         want[i] = (len(data), len(gone), hashlib.sha256(kept).hexdigest(), kept)
+    return want
+
+
+def test_repeated_text_matches_a_plain_search(spark):
+    texts = [*ODD, sentence(1), "new start " + sentence(1)[20:] + " new end", sentence(1), sentence(2) * 2]
+    got = find_repeated(documents(spark, texts), "doc_id", "text").collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept_text)) for r in got} == without_repeats(texts)
+
+
+def test_repeated_text_in_edited_copies_across_packs(spark, monkeypatch):
+    monkeypatch.setattr(packs, "PACK_BYTES", 3000)
+    monkeypatch.setattr(packs, "BUCKET_BYTES", 5000)
+    rng = np.random.default_rng(3)
+    sources = [sentence(n, 80) for n in range(3)] + ["ab" * 150, "z" * 260]
+    texts = []
+    for _ in range(120):
+        text = "".join(sources[i][a : a + 180] for i, a in zip(rng.integers(0, 5, 3), rng.integers(0, 200, 3), strict=True))
+        at = int(rng.integers(0, len(text)))
+        texts.append(text[:at] + "#" * int(rng.integers(0, 3)) + text[at + 1 :])
     got = find_repeated(documents(spark, texts), "doc_id", "text").collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept_text)) for r in got} == want
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept_text)) for r in got} == without_repeats(texts)
 
 
 def test_near_duplicates_are_linked_through_others(spark):
