@@ -155,8 +155,8 @@ class Pack:
         _, length, anchors, _ = self._runs()
         distinct, place, count = np.unique(anchors, return_inverse=True, return_counts=True)
         if last:
-            return distinct, (count > 1).astype(np.uint8), np.empty(0, np.int64)
-        common = self._answers(0, distinct)[0]
+            return distinct, np.empty(0, np.uint64), np.empty(0, np.int64)
+        common = self._answers(0, distinct)[0] | (count > 1)
         self.left[self.left] = np.repeat(common[place], length)
         return ()
 
@@ -184,7 +184,7 @@ class Pack:
         own = self._owner(positions)
         first = _first(place, own, len(distinct))
         if last:
-            return distinct, np.empty(0, np.uint8), first
+            return distinct, np.empty(0, np.uint64), first
         earlier = self._answers(2, distinct)[0]
         self.repeated[positions[earlier[place] | (first[place] < own)]] = True
         return ()
@@ -193,10 +193,9 @@ class Pack:
 STEPS = (Pack.through_anchors, Pack.through_runs, Pack.through_strings)
 
 
-def _common(anchors: np.ndarray, twice: list[bytes], ids: list[bytes]) -> list[np.ndarray]:
-    """Whether each anchor occurs in another pack, or twice in one."""
+def _common(anchors: np.ndarray, none: list[bytes], ids: list[bytes]) -> list[np.ndarray]:
+    """Whether each anchor occurs in another pack."""
     _, place, count = np.unique(anchors, return_inverse=True, return_counts=True)
-    np.add.at(count, place, np.frombuffer(b"".join(twice), np.uint8))
     return [count[place] > 1]
 
 
