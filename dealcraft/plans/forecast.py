@@ -60,6 +60,15 @@ FEATURE_COLUMNS = (
     "lag_3",
     "rolling_mean_3",
 )
+#: Master columns that the monthly series are built from.
+SERIES_INPUT = (
+    "opportunity_id",
+    "regional_office",
+    "close_yearmonth",
+    "is_won",
+    "close_value",
+    "deal_duration_days",
+)
 TRAIN_SHARE = 0.75
 SEED = 42
 
@@ -99,19 +108,19 @@ def split_features_from_master(
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly won-revenue series with time index, lags and trailing mean."""
-    return forecast_features_from_master(load_master(spark, data_dir))
+    return forecast_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
 
 
 def forecast_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological 75/25 train/test split of the usable months."""
-    return split_features_from_master(load_master(spark, data_dir)).select(
+    return split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT)).select(
         MONTH, "time_index", "split"
     )
 
 
 def forecast_split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last month and number of months of each split."""
-    split = split_features_from_master(load_master(spark, data_dir))
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
     return split.groupBy("split").agg(
         F.min(MONTH).alias("first_month"),
         F.max(MONTH).alias("last_month"),
@@ -121,17 +130,17 @@ def forecast_split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features z-scored with the training months' mean and population deviation."""
-    return standardize_long(split_features_from_master(load_master(spark, data_dir)))
+    return standardize_long(split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT)))
 
 
 def office_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast features computed separately for every regional office."""
-    return forecast_features_from_master(load_master(spark, data_dir), ("regional_office",))
+    return forecast_features_from_master(load_master(spark, data_dir, *SERIES_INPUT), ("regional_office",))
 
 
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of last month's revenue and of the trailing mean as forecasts."""
-    split = split_features_from_master(load_master(spark, data_dir))
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
     test = split.where(F.col("split") == "test")
     stand_ins = test.select(
         F.col(FORECAST_TARGET).alias("actual"), "lag_1", "rolling_mean_3"
@@ -215,7 +224,7 @@ def fit_linear(
 
 def linear_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares forecast of the test months, unrounded."""
-    split = split_features_from_master(load_master(spark, data_dir))
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
     fit = fit_linear(split.where(F.col("split") == "train"))
     return split.where(F.col("split") == "test").select(
         MONTH, F.col(FORECAST_TARGET).alias("actual"), fit.prediction().alias("predicted")
@@ -301,7 +310,7 @@ def forecast_from_master(
 
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the three revenue forecasters, saved under a fresh run folder."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, *SERIES_INPUT)
     return forecast_from_master(spark, master, run_folder(spark, "revenue_forecast_backtest"))
 
 
@@ -316,7 +325,7 @@ def _long_predictions(results: DataFrame) -> DataFrame:
 
 def forecast_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R^2 of the three forecasters on the hold-out months."""
-    split = split_features_from_master(load_master(spark, data_dir))
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
     results = run_backtest(split).results
     return regression_metrics(_long_predictions(results), ["model"]).select(
         "model", "mae", "rmse", "r2"
@@ -325,7 +334,7 @@ def forecast_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable month's actual revenue beside each model's hold-out prediction."""
-    split = split_features_from_master(load_master(spark, data_dir))
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
     predictions = _long_predictions(run_backtest(split).results).select(
         F.col("month").alias(MONTH), "model", "predicted"
     )
@@ -390,7 +399,7 @@ def per_office_forecast_from_master(
 
 def per_office_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted monthly revenue backtest for every regional office separately."""
-    return per_office_forecast_from_master(load_master(spark, data_dir))
+    return per_office_forecast_from_master(load_master(spark, data_dir, *SERIES_INPUT))
 
 
 # Reference SQL (DuckDB) for the exact forecast tables above.

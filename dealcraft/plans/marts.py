@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealcraft.functions import percent, round_half_even
 from dealcraft.operators.lineage import cut_lineage
-from dealcraft.plans.master import build_master, require_master_columns
+from dealcraft.plans.master import MASTER_COLUMNS, build_master, require_master_columns
 from dealcraft.plans.master_sql import over_master, pct_ratio_sql, round_sql
 from dealcraft.plans.runs import run_folder
 from dealcraft.sources.outputs import read_optional_parquet, write_csv_table
@@ -26,6 +26,10 @@ MONTHLY_COLUMNS = (
     "avg_deal_value",
     "gbt_forecast",
 )
+#: Master columns that the tables read.
+MONTHLY_INPUT = ("opportunity_id", "close_yearmonth", "is_won", "close_value")
+AGENT_INPUT = ("opportunity_id", "sales_agent", "regional_office", "manager", "is_won", "close_value")
+PRODUCT_INPUT = ("opportunity_id", "product", "series", "sales_price", "is_won", "close_value")
 DEAL_DETAIL_COLUMNS = (
     "opportunity_id",
     "sales_agent",
@@ -51,9 +55,9 @@ DEAL_DETAIL_COLUMNS = (
 )
 
 
-def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table built from the CRM exports in ``data_dir``."""
-    return build_master(load_crm_tables(spark, data_dir))
+def load_master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The master table, or only the named columns of it, from the exports in ``data_dir``."""
+    return build_master(load_crm_tables(spark, data_dir), columns=columns or MASTER_COLUMNS)
 
 
 def won_months(master: DataFrame) -> DataFrame:
@@ -147,20 +151,20 @@ def mart_monthly_revenue(
     """Publish monthly won revenue, with the boosted forecast if ``output_dir`` holds one."""
     folder = output_dir or run_folder(spark, "mart_monthly_revenue")
     forecast = read_optional_parquet(spark, f"{folder.rstrip('/')}/forecast_results")
-    mart = build_monthly_revenue(load_master(spark, data_dir), forecast)
+    mart = build_monthly_revenue(load_master(spark, data_dir, *MONTHLY_INPUT), forecast)
     return _published(mart, "mart_monthly_revenue", folder)
 
 
 def mart_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the agent leaderboard, highest revenue first."""
     folder = output_dir or run_folder(spark, "mart_agents")
-    return _published(build_agent_leaderboard(load_master(spark, data_dir)), "mart_agents", folder)
+    return _published(build_agent_leaderboard(load_master(spark, data_dir, *AGENT_INPUT)), "mart_agents", folder)
 
 
 def mart_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the product leaderboard, highest revenue first."""
     folder = output_dir or run_folder(spark, "mart_products")
-    mart = build_product_leaderboard(load_master(spark, data_dir))
+    mart = build_product_leaderboard(load_master(spark, data_dir, *PRODUCT_INPUT))
     return _published(mart, "mart_products", folder)
 
 

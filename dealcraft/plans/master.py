@@ -45,6 +45,7 @@ from dealcraft.operators.cleaning import (
     won_flag,
 )
 from dealcraft.operators.lineage import broadcast_if_small
+from dealcraft.operators.ranks import exact_medians
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import over_master
 from dealcraft.sources.tables import LINE_ID, CrmTables, load_crm_tables
@@ -136,10 +137,13 @@ def cleaned_accounts(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTI
     )
 
 
-def joined_deals(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS) -> DataFrame:
+def joined_deals(
+    tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS, with_accounts: bool = True
+) -> DataFrame:
     """Closed deals joined to their dimensions, with derived features, before gap filling.
 
-    Amounts are still in USD. Columns are those of the master plus ``_row_key``.
+    Amounts are still in USD. Columns are those of the master plus ``_row_key``. Without
+    accounts, their columns are null and a deal isn't repeated for each line of its account.
     """
     deals = closed_deals(recoded_deal_lines(tables, settings), settings.closed_stages)
 
@@ -165,11 +169,13 @@ def joined_deals(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS)
         F.col(LINE_ID).alias("_account_line"),
     )
 
-    joined = (
-        deals.join(teams, F.col("sales_agent").eqNullSafe(F.col("_team_agent")), "left")
-        .join(catalog, F.col("product") == F.col("_catalog_product"), "left")
-        .join(accounts, F.col("account") == F.col("_account_key"), "left")
+    joined = deals.join(teams, F.col("sales_agent").eqNullSafe(F.col("_team_agent")), "left").join(
+        catalog, F.col("product") == F.col("_catalog_product"), "left"
     )
+    if with_accounts:
+        joined = joined.join(accounts, F.col("account") == F.col("_account_key"), "left")
+    else:
+        joined = joined.withColumns({f.name: F.lit(None).cast(f.dataType) for f in accounts.schema})
 
     price = F.col("sales_price")
     discount = F.when(price > 0, (price - F.col("close_value")) / price).otherwise(F.lit(0.0))
@@ -208,39 +214,48 @@ def agent_win_rates(deals: DataFrame) -> DataFrame:
 
 def column_medians(deals: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
     """One row per column: its exact median over non-null values and the non-null count."""
-    aggs = []
-    for c in columns:
-        aggs += [F.median(c).alias(f"{c}__median"), F.count(c).alias(f"{c}__n")]
-    wide = deals.agg(*aggs)
-    stack = ", ".join(f"'{c}', `{c}__median`, `{c}__n`" for c in columns)
-    return wide.selectExpr(
-        f"stack({len(columns)}, {stack}) as (column_name, median, non_null)"
-    ).select("column_name", F.col("median").cast("double"), F.col("non_null").cast("long"))
-
-
-def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS) -> DataFrame:
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c)["median"].alias("median"), F.col(c)["non_null"].alias("non_null"))
+        for c in columns
+    ]
+    return exact_medians(deals, columns).select(F.inline(F.array(*rows)))
+
+
+def build_master(
+    tables: CrmTables,
+    settings: MasterSettings = DEFAULT_SETTINGS,
+    columns: tuple[str, ...] = MASTER_COLUMNS,
+    with_accounts: bool = True,
+) -> DataFrame:
     """The master table (its columns in order) plus ``_row_key``.
 
+    A report names the ``columns`` it reads, so that medians and agent win rates are worked
+    out only where they are needed. ``with_accounts`` is that of :func:`joined_deals`.
+
     The joined deals feed three branches (agent win rates, medians and the output). They
     stay a lazy plan rather than a stored copy, so a report that needs two columns scans
     two columns; each branch is pruned to what it uses. Jobs that need every column save
     the finished master once (see :mod:`dealcraft.plans.jobs`).
     """
-    deals = joined_deals(tables, settings)
+    deals = joined_deals(tables, settings, with_accounts)
 
     # One row per agent: computed first, then broadcast if its size allows, so the deals
     # are never shuffled by agent (one agent may own a large share of them).
-    rates = broadcast_if_small(agent_win_rates(deals).select("sales_agent", "agent_win_rate"))
-    with_rate = deals.join(rates, "sales_agent", "left")
-
-    # Exact medians in one aggregate pass, as a single scalar subquery holding a struct:
-    # evaluated once, inlined as a constant, with no join against the deals.
-    medians = deals.agg(
-        F.struct(*[F.median(c).alias(c) for c in IMPUTED_COLUMNS]).alias("m")
-    ).scalar()
-    filled = with_rate.withColumn("_medians", medians).withColumns(
-        {c: F.coalesce(F.col(c), F.col("_medians").getField(c)) for c in IMPUTED_COLUMNS}
-    ).drop("_medians")
+    filled = deals
+    if "agent_win_rate" in columns:
+        rates = broadcast_if_small(agent_win_rates(deals).select("sales_agent", "agent_win_rate"))
+        filled = deals.join(rates, "sales_agent", "left")
+
+    # Exact medians as a single scalar subquery holding a struct: evaluated once, inlined as
+    # a constant, with no join against the deals.
+    gaps = [c for c in IMPUTED_COLUMNS if c in columns]
+    if gaps:
+        medians = exact_medians(deals, gaps).select(
+            F.struct(*[F.col(c)["median"].alias(c) for c in gaps])
+        ).scalar()
+        filled = filled.withColumn("_medians", medians).withColumns(
+            {c: F.coalesce(F.col(c), F.col("_medians").getField(c)) for c in gaps}
+        ).drop("_medians")
 
     rate = F.lit(settings.usd_to_inr)
     converted = filled.withColumns(
@@ -250,7 +265,7 @@ def build_master(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS)
             "revenue": F.rint(F.col("revenue") * rate),
         }
     )
-    return converted.select(*MASTER_COLUMNS, ROW_KEY)
+    return converted.select(*[c for c in MASTER_COLUMNS if c in columns], ROW_KEY)
 
 
 def column_medians_query(spark: SparkSession, data_dir: str) -> DataFrame:

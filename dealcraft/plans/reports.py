@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from dealcraft.functions import percent_scaled_first, round_half_even
 from dealcraft.operators.hierarchy import top_parents
+from dealcraft.operators.ranks import in_ranges
 from dealcraft.plans.deal_lines import closed_deals_query
 from dealcraft.plans.forecast import forecast_features_from_master
 from dealcraft.plans.marts import build_monthly_revenue, load_master
@@ -17,7 +18,7 @@ from dealcraft.plans.master_sql import (
     over_master,
     pct_scaled_sql,
 )
-from dealcraft.sources.tables import load_crm_tables
+from dealcraft.sources.tables import CrmTables, load_crm_tables
 
 # Approximate aggregates: percentile sketch accuracy (rank error at most n / accuracy)
 # and the relative standard deviation of the distinct-count sketch.
@@ -45,12 +46,12 @@ def build_headline_kpis(master: DataFrame) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the closed-deal master."""
-    return build_headline_kpis(load_master(spark, data_dir))
+    return build_headline_kpis(load_master(spark, data_dir, "is_won", "close_value"))
 
 
 def engage_cohort_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and median sales cycle of closed deals by the month they were engaged."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "engage_date", "is_won", "deal_duration_days")
     cohorts = master.where(F.col("engage_date").isNotNull()).groupBy(
         F.date_format("engage_date", "yyyy-MM").alias("engage_yearmonth")
     ).agg(
@@ -69,7 +70,7 @@ def engage_cohort_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue, won deals and mean won deal value per calendar quarter."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "close_year", "close_quarter", "is_won", "close_value")
     quarters = master.where(_won() & F.col("close_year").isNotNull()).groupBy(
         "close_year", "close_quarter"
     ).agg(
@@ -83,7 +84,7 @@ def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager and office: distinct agents, deals, wins, win rate and won revenue."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "manager", "regional_office", "sales_agent", "is_won", "close_value")
     teams = master.where(
         F.col("manager").isNotNull() & F.col("regional_office").isNotNull()
     ).groupBy("manager", "regional_office").agg(
@@ -105,7 +106,7 @@ def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals, wins, win rate and won revenue per cleaned customer sector."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "sector", "is_won", "close_value")
     sectors = master.where(F.col("sector").isNotNull()).groupBy("sector").agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("is_won").cast("long").alias("won_deals"),
@@ -120,13 +121,27 @@ def sector_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _won_by_account(tables: CrmTables) -> DataFrame:
+    """Won revenue and won deals per account, over master rows.
+
+    Deals are summed before they meet the accounts, so one that owns a large share of them
+    adds a row per task to the shuffle. A master row stands for each line an account has, so
+    sums are multiplied by the number of lines.
+    """
+    deals = build_master(tables, columns=("account", "is_won", "close_value"), with_accounts=False)
+    sums = deals.where(_won()).groupBy("account").agg(
+        F.sum("close_value").alias("_revenue"), F.count(F.lit(1)).alias("_deals")
+    )
+    lines = tables.accounts.groupBy(F.col("account").alias("_listed")).agg(F.count(F.lit(1)).alias("_lines"))
+    times = F.coalesce("_lines", F.lit(1))
+    return sums.join(lines, F.col("account") == F.col("_listed"), "left").select(
+        "account", (F.col("_revenue") * times).alias("won_revenue"), (F.col("_deals") * times).alias("won_deals")
+    )
+
+
 def top_accounts_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` accounts by won revenue (ties by name), excluding the 'Unknown' filler."""
-    master = load_master(spark, data_dir)
-    accounts = master.where(_won() & (F.col("account") != "Unknown")).groupBy("account").agg(
-        F.sum("close_value").alias("won_revenue"),
-        F.count(F.lit(1)).alias("won_deals"),
-    )
+    accounts = _won_by_account(load_crm_tables(spark, data_dir)).where(F.col("account") != "Unknown")
     leaders = accounts.orderBy(F.desc("won_revenue"), "account").limit(top)
     ranked = leaders.withColumn(
         "rank",
@@ -137,12 +152,18 @@ def top_accounts_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -
 
 def agent_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by won revenue within each office (ties share a rank)."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "regional_office", "sales_agent", "is_won", "close_value")
     agents = master.where(
         F.col("sales_agent").isNotNull() & F.col("regional_office").isNotNull()
     ).groupBy("regional_office", "sales_agent").agg(F.sum(_won_value()).alias("won_revenue"))
-    office = Window.partitionBy("regional_office").orderBy(F.desc("won_revenue"))
-    return agents.withColumn("office_rank", F.rank().over(office).cast("int"))
+    falling = agents.withColumns({"_order": -F.col("won_revenue"), "_one": F.lit(1)})
+    within = Window.partitionBy("regional_office", "_range").orderBy("_order")
+    return in_ranges(falling, "regional_office", "_order", "_one").select(
+        "regional_office",
+        "sales_agent",
+        "won_revenue",
+        (F.col("_before") + F.rank().over(within)).cast("int").alias("office_rank"),
+    )
 
 
 def _shift_month(ym, months: int):
@@ -152,7 +173,7 @@ def _shift_month(ym, months: int):
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly won revenue with growth against the previous month and the same month a
     year earlier, comparing calendar months (a month without won deals breaks the chain)."""
-    monthly = build_monthly_revenue(load_master(spark, data_dir)).select(
+    monthly = build_monthly_revenue(load_master(spark, data_dir, "opportunity_id", "close_yearmonth", "is_won", "close_value")).select(
         "close_yearmonth", "total_revenue"
     )
     earlier = monthly.select(
@@ -181,7 +202,7 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won revenue and deals per product and month, with the product's share of the month."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "product", "close_yearmonth", "is_won", "close_value")
     per_product = master.where(
         _won() & F.col("close_yearmonth").isNotNull() & F.col("product").isNotNull()
     ).groupBy("product", "close_yearmonth").agg(
@@ -197,7 +218,7 @@ def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_products_and_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct product names and close years of the master, one row each."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "product", "close_year")
     products = master.where(F.col("product").isNotNull()).select(
         F.lit("product").alias("kind"), F.col("product").alias("value")
     )
@@ -224,7 +245,7 @@ def product_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_values(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """Sample check: the first ``count`` distinct agents and close months by opportunity id."""
-    master = load_master(spark, data_dir).where(F.col("opportunity_id").isNotNull())
+    master = load_master(spark, data_dir, "opportunity_id", "sales_agent", "close_yearmonth").where(F.col("opportunity_id").isNotNull())
     parts = []
     for column in ("sales_agent", "close_yearmonth"):
         firsts = (
@@ -265,7 +286,7 @@ def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact deals and a HyperLogLog estimate of distinct accounts per close month."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "close_yearmonth", "account")
     return master.where(F.col("close_yearmonth").isNotNull()).groupBy("close_yearmonth").agg(
         F.count(F.lit(1)).alias("deals"),
         F.approx_count_distinct("account", DISTINCT_RSD).alias("approx_accounts"),
@@ -274,7 +295,7 @@ def approx_distinct_accounts_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_deal_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of won deal value per product, for price bands."""
-    master = load_master(spark, data_dir)
+    master = load_master(spark, data_dir, "product", "is_won", "close_value")
     q = F.percentile_approx("close_value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     per_product = master.where(_won() & F.col("product").isNotNull()).groupBy("product").agg(
         F.count(F.lit(1)).alias("won_deals"), q.alias("_q")
@@ -299,15 +320,11 @@ def parent_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("subsidiary_of").alias("parent")
     )
     tops = top_parents(links)
-    master = build_master(tables)
-    won = master.where(_won()).groupBy("account").agg(
-        F.sum("close_value").alias("_rev"), F.count(F.lit(1)).alias("_deals")
-    )
-    members = tops.join(won, F.col("node") == F.col("account"), "left")
+    members = tops.join(_won_by_account(tables), F.col("node") == F.col("account"), "left")
     return members.groupBy(F.col("top").alias("top_account")).agg(
         F.count(F.lit(1)).alias("member_accounts"),
-        F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("won_revenue"),
-        F.coalesce(F.sum("_deals"), F.lit(0)).cast("long").alias("won_deals"),
+        F.coalesce(F.sum("won_revenue"), F.lit(0.0)).alias("won_revenue"),
+        F.coalesce(F.sum("won_deals"), F.lit(0)).cast("long").alias("won_deals"),
     )
 
 
