@@ -18,13 +18,16 @@ RANGES = 100
 
 
 def in_ranges(df: DataFrame, group: str, value: str, size: str) -> DataFrame:
-    """Add ``_range`` and ``_before``: the sum of ``size`` over lower ranges of the group.
+    """Add ``_range``, ``_before`` (the sum of ``size`` over lower ranges of the group) and
+    ``_size`` (the sum over the whole group).
 
     For few groups: one row per group and range is broadcast. Groups and values must not
     be null.
     """
     shares = [i / RANGES for i in range(1, RANGES)]
-    cuts = df.groupBy(group).agg(F.percentile_approx(value, shares, 10 * RANGES).alias("_cuts"))
+    cuts = df.groupBy(group).agg(
+        F.percentile_approx(value, shares, 10 * RANGES).alias("_cuts"), F.sum(size).alias("_size")
+    )
     placed = df.join(F.broadcast(cuts), group).withColumn(
         "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
     )
@@ -47,12 +50,9 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("_column", "_value")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    sizes = counts.groupBy("_column").agg(F.sum("_n").alias("_size"))
     within = Window.partitionBy("_column", "_range").orderBy("_value")
-    reached = (
-        in_ranges(counts, "_column", "_value", "_n")
-        .withColumn("_reached", F.col("_before") + F.sum("_n").over(within))
-        .join(F.broadcast(sizes), "_column")
+    reached = in_ranges(counts, "_column", "_value", "_n").withColumn(
+        "_reached", F.col("_before") + F.sum("_n").over(within)
     )
 
     def middle(rank):
