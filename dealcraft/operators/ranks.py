@@ -32,9 +32,12 @@ def in_ranges(df: DataFrame, group: str, value: str, size: str) -> DataFrame:
         "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
     )
     lower = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = placed.groupBy(group, "_range").agg(F.sum(size).alias("_total"))
-    before = totals.select(group, "_range", F.coalesce(F.sum("_total").over(lower), F.lit(0)).alias("_before"))
-    return placed.drop("_cuts").join(F.broadcast(before), [group, "_range"])
+    # With the group's size among the keys, both uses of the cuts read the same columns, and
+    # Spark works them out once.
+    keys = [group, "_size", "_range"]
+    totals = placed.groupBy(*keys).agg(F.sum(size).alias("_total"))
+    before = totals.select(*keys, F.coalesce(F.sum("_total").over(lower), F.lit(0)).alias("_before"))
+    return placed.drop("_cuts").join(F.broadcast(before), keys)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
