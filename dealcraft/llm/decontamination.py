@@ -2,19 +2,22 @@
 
 An item counts as leaked where a stretch of a document can be turned into it with edits of
 at most a fifth of its length. Comparing every stretch with every item is out of reach, so
-windows are compared by hashes first:
+places are proposed by shared seeds first:
 
-1. A window starts at a word whose first eight bytes also start a word of some item.
-2. The CGK walk reads the window: a seeded coin per step and byte decides whether to move on
-   or read the byte again. Two windows a few edits apart soon read the same bytes at the same
-   steps, so edit distance becomes a count of differing steps (Hamming distance).
-3. Samples of a few steps serve as hash keys. Several walks with several samples each, from
-   every word of an item, make it all but certain that an edited copy shares a key.
-4. Each proposed place is confirmed by its exact edit distance.
+1. A seed is two groups of four bytes, next to each other or with one byte between. Seeds
+   start at every byte, so text without blanks has as many as any other. As either form may
+   meet the other, a seed survives a changed, missing or added byte between its groups.
+   Edits of a fifth leave four equal bytes between them on average, so even evenly spread
+   ones leave seeds.
+2. Each shared seed says where the item would start. A place is proposed where enough seeds
+   agree, give or take the edits allowed. An unrelated text rarely has that many.
+3. Each proposed place is confirmed by its exact edit distance.
+
+Items of fewer than ``LEAST_BYTES`` bytes would resemble much by chance and never count.
 
 Items are read in blocks of bounded size, and documents are scanned once per block without
-a shuffle. A to Z are lower-cased and white space counts as blanks. Items of fewer than
-``LEAST_BYTES`` bytes occur by chance and never count. Null texts contain nothing.
+a shuffle. A to Z are lower-cased and white space counts as blanks. Null texts contain
+nothing.
 """
 
 from __future__ import annotations
@@ -32,42 +35,33 @@ LEAST_BYTES = 40
 MOST_EDITS = 0.2
 #: Bytes of benchmark text that each scan holds in memory.
 BLOCK_BYTES = 8 << 20
-WALKS, SAMPLES, PICKED, STEPS = 2, 8, 14, 96
-#: Bytes of documents that are scanned at a time.
-SCAN_BYTES = 1 << 20
+#: Bytes of documents that are scanned at a time, and shared seeds that are sorted at a time.
+SCAN_BYTES, SEEDS_TOGETHER = 1 << 20, 8 << 20
+#: Bytes between the two groups of a seed.
+GAPS = (0, 1)
+#: Shared seeds that items of ``LEAST_BYTES`` need, and bytes beyond those that ask for one more.
+#: Of copies with edits of a fifth, at least 97 in 100 have that many.
+LEAST_SEEDS, BYTES_PER_SEED = 1, 7
+KEY_BITS = 22
+#: Zero bytes after each text, so that no seed lies in two.
+SPACE = bytes(16)
 
 _SAME = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_RANDOM = np.random.default_rng(7)
-_MOVES = _RANDOM.integers(0, 2, (WALKS, STEPS, 256), np.int64)
-_PICKS = [[sorted(_RANDOM.choice(STEPS, PICKED, False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
 
 LEAK = "doc_id long, item_id long, start long, end long, edits long"
 
 
-def _heads(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start, and the first eight bytes of each as a number."""
-    blank = text[:-8] == 32
-    starts = np.flatnonzero(~blank & np.append(True, blank[:-1]) & (text[:-8] > 0))
-    return starts, np.ndarray(len(text) - 7, "<u8", text, strides=(1,))[starts]
-
-
-def walk_keys(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of keys per window; equal keys mean equal bytes at the sampled steps."""
-    keys = np.empty((WALKS * SAMPLES, len(starts)), np.uint64)
-    keys[:] = np.arange(WALKS * SAMPLES, dtype=np.uint64)[:, None]
-    for walk in range(WALKS):
-        at = starts.copy()
-        for step in range(STEPS):
-            read = text[at]
-            for sample, picked in enumerate(_PICKS[walk]):
-                if step in picked:
-                    row = keys[walk * SAMPLES + sample]
-                    row *= _ODD
-                    row += read
-                    row ^= row >> np.uint64(29)
-            at += _MOVES[walk, step][read]
-    return keys.T
+def seed_keys(text: np.ndarray) -> Iterator[np.ndarray]:
+    """For each gap, a number below ``2 ** KEY_BITS`` for the seed that starts at each byte."""
+    four = np.ndarray(len(text) - 3, "<u4", text, strides=(1,))
+    first, second = four * np.uint32(0x9E3779B1), four * np.uint32(0x85EBCA77)
+    first ^= first >> np.uint32(15)
+    for gap in GAPS:
+        keys = first[: -4 - gap] + second[4 + gap :]
+        keys ^= keys >> np.uint32(13)
+        keys *= np.uint32(0xC2B2AE3D)
+        keys >>= np.uint32(32 - KEY_BITS)
+        yield keys
 
 
 def edit_match(item: bytes, text: bytes) -> tuple[int, int]:
@@ -86,68 +80,110 @@ def edit_match(item: bytes, text: bytes) -> tuple[int, int]:
         edits += bool(up & last) - bool(down & last)
         up, down = up << 1, down << 1
         more, less = (down | ~(kept | up)) & full, up & kept & full
-        best = min(best, (edits, i + 1))
+        if edits < best[0]:
+            best = (edits, i + 1)
     return best
 
 
+def may_match(item: bytes, text: bytes, most: int) -> bool:
+    """False only if no stretch of ``text`` is within ``most`` edits: each edit changes ``n`` strings of ``n`` bytes."""
+    for n in (4, 3):
+        there = {text[i : i + n] for i in range(len(text) - n + 1)}
+        if sum(item[i : i + n] in there for i in range(len(item) - n + 1)) < len(item) - n + 1 - n * most:
+            return False
+    return True
+
+
+def _joined(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """All texts in one, and where each begins."""
+    return SPACE + b"".join(t + SPACE for t in texts), np.cumsum([len(SPACE), *(len(t) + len(SPACE) for t in texts)])
+
+
 class Items:
     """A block of benchmark items, ready to be looked for."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        self.items = [(i, t.encode().translate(_SAME).strip()) for i, t in rows if t]
-        self.items = [(i, t) for i, t in self.items if len(t) >= LEAST_BYTES]
-        text = np.frombuffer(b"".join(t + bytes(STEPS) for _, t in self.items) + bytes(8), np.uint8)
-        begins = np.cumsum([0, *(len(t) + STEPS for _, t in self.items)])
-        starts, heads = _heads(text)
-        owner = np.searchsorted(begins, starts, side="right") - 1
-        ends = begins[owner + 1] - STEPS
-        long = ends - starts >= LEAST_BYTES  # shorter rests would compare blank space
-        starts, heads, owner = starts[long], heads[long], owner[long]
-        self.heads = np.unique(heads)
-        keys = walk_keys(text, starts)
-        order = np.argsort(keys.ravel(), kind="stable")
-        self.keys = keys.ravel()[order]
-        row = order // keys.shape[1]
-        self.owner, self.offset = owner[row], (starts - begins[owner])[row]
-
-    def _proposed(self, text: np.ndarray) -> set[tuple[int, int]]:
-        """(item, where it would start) for all windows that share a key with an item."""
-        starts, heads = _heads(text)
-        at = np.minimum(np.searchsorted(self.heads, heads), len(self.heads) - 1)
-        starts = starts[self.heads[at] == heads]
-        keys = walk_keys(text, starts)
-        place = np.minimum(np.searchsorted(self.keys, keys.ravel()), len(self.keys) - 1)
-        hits = np.flatnonzero(self.keys[place] == keys.ravel())
-        count = np.searchsorted(self.keys, keys.ravel()[hits], "right") - place[hits]
-        entry = np.repeat(place[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        begin = np.repeat(starts[hits // keys.shape[1]], count) - self.offset[entry]
-        return set(zip(self.owner[entry].tolist(), begin.tolist(), strict=True))
+        items = [(i, t.encode().translate(_SAME).strip()) for i, t in rows if t]
+        self.items = [(i, t) for i, t in items if len(t) >= LEAST_BYTES]
+        joined, begins = _joined([t for _, t in self.items])
+        lengths = np.diff(begins) - len(SPACE)
+        self.longest = int(lengths.max(initial=0))
+        self.most = (MOST_EDITS * lengths).astype(np.int64)
+        self.needed = LEAST_SEEDS + (lengths - LEAST_BYTES) // BYTES_PER_SEED
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        offset = np.arange(len(owner), dtype=np.int32) - np.repeat(np.cumsum(lengths) - lengths, lengths).astype(np.int32)
+        keys, places = [], []
+        for gap, key in zip(GAPS, seed_keys(np.frombuffer(joined, np.uint8)), strict=True):
+            inside = np.flatnonzero(offset + 8 + gap <= lengths[owner])
+            keys.append(key[begins[owner[inside]] + offset[inside]])
+            places.append(inside)
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        place = np.concatenate(places)[order]
+        self.owner, self.offset = owner[place], offset[place]
+        count = np.bincount(np.concatenate(keys), minlength=1 << KEY_BITS)
+        self.known, self.first = count > 0, np.append(0, np.cumsum(count))
+
+    def _proposed(self, text: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int]] | None:
+        """(item, text, where it would start) wherever enough seeds agree; None if there are too many."""
+        shared = []
+        for keys in seed_keys(text):
+            at = np.flatnonzero(self.known[keys])
+            first = self.first[keys[at]]
+            shared.append((at, first, self.first[keys[at] + 1] - first))
+        if len(begins) > 2 and sum(int(count.sum()) for *_, count in shared) > SEEDS_TOGETHER:
+            return None
+        span, texts, codes = len(text) + 2 * self.longest, len(begins) - 1, []
+        for at, first, count in shared:
+            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            code = np.repeat((np.searchsorted(begins, at, side="right") - 1) * span + at + self.longest, count)
+            codes.append(self.owner[entry].astype(np.int64) * (texts * span) + code - self.offset[entry])
+        code = np.sort(np.concatenate(codes))
+        owner = code // (texts * span)
+        last = np.arange(len(code)) + self.needed[owner] - 1
+        agree = code[np.minimum(last, len(code) - 1)] - code <= self.most[owner]
+        chosen = np.unique(code[agree & (last < len(code))])
+        doc, begin = np.divmod(chosen % (texts * span), span)
+        return zip((chosen // (texts * span)).tolist(), doc.tolist(), (begin - self.longest).tolist(), strict=True)
 
     def found_in(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item_id, start, end, edits) of each leak; positions are bytes."""
-        joined = b"".join(t.translate(_SAME) + bytes(STEPS) for t in texts) + bytes(8)
-        begins = np.cumsum([0, *(len(t) + STEPS for t in texts)])
-        done: dict[int, list[tuple[int, int]]] = {}
-        for number, begin in sorted(self._proposed(np.frombuffer(joined, np.uint8))):
+        joined, begins = _joined([t.translate(_SAME) for t in texts])
+        if self.items:
+            yield from self._edited_in(joined, begins, 0, len(texts))
+
+    def _edited_in(self, joined: bytes, begins: np.ndarray, a: int, b: int) -> Iterator[tuple[int, int, int, int, int]]:
+        """Leaks of longer items in the texts from ``a`` to ``b``."""
+        base = int(begins[a]) - len(SPACE)
+        proposed = self._proposed(np.frombuffer(joined, np.uint8)[base : begins[b]], begins[a : b + 1] - base)
+        if proposed is None:
+            yield from self._edited_in(joined, begins, a, (a + b) // 2)
+            yield from self._edited_in(joined, begins, (a + b) // 2, b)
+            return
+        tried, found = (-1, -1, 0), (0, 0)
+        for number, doc, begin in proposed:
             item_id, item = self.items[number]
-            most = int(MOST_EDITS * len(item))
-            middle = begin + len(item) // 2
-            if any(a <= middle < b for a, b in done.get(number, ())):
+            most, begin, doc = int(self.most[number]), begin + base, doc + a
+            if tried[:2] != (number, doc):
+                found = (0, 0)
+            elif begin <= tried[2] + most // 2 or found[0] <= begin + len(item) // 2 < found[1]:
                 continue
-            doc = int(np.searchsorted(begins, max(begin + most, 0), side="right")) - 1
-            doc = min(max(doc, 0), len(texts) - 1)
+            tried = (number, doc, begin)
+            # Wide enough for all places that the line above skips.
             low = max(begin - most, int(begins[doc]))
-            near = joined[low : min(begin + len(item) + most, int(begins[doc]) + len(texts[doc]))]
+            near = joined[low : min(begin + len(item) + 2 * most + most // 2, int(begins[doc + 1]) - len(SPACE))]
             place = near.find(item)
             if place >= 0:
                 edits, start, end = 0, place, place + len(item)
+            elif not may_match(item, near, most):
+                continue
             else:
                 edits, end = edit_match(item, near)
                 if edits > most:
                     continue
                 start = end - edit_match(item[::-1], near[:end][::-1])[1]
-            done.setdefault(number, []).append((low + start, low + end))
-            yield doc, item_id, low + start - int(begins[doc]), low + end - int(begins[doc]), edits
+            if (low + start, low + end) != found:
+                found = (low + start, low + end)
+                yield doc, item_id, found[0] - int(begins[doc]), found[1] - int(begins[doc]), edits
 
 
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
@@ -161,14 +197,14 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     found = docs.sparkSession.createDataFrame([], LEAK)
     for number in range(blocks):
         rows = items.where(block == number).select(F.col(item_key).cast("long"), item_text).collect()
-        known = Items([tuple(r) for r in rows])
-        if known.items:
-            found = found.unionByName(docs.mapInArrow(_scan(known), LEAK))
+        if rows := [tuple(r) for r in rows if r[1]]:
+            found = found.unionByName(docs.mapInArrow(_scan(rows), LEAK))
     return found
 
 
-def _scan(known: Items):
+def _scan(items: list[tuple[int, str]]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Items(items)  # built here, as its tables outweigh the items
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), column_bytes(pa.chunked_array([batch["text"]]))
             part = np.cumsum([len(t) for t in texts]) // SCAN_BYTES

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealcraft.llm import packs
-from dealcraft.llm.decontamination import edit_match, find_leaks
+from dealcraft.llm.decontamination import Items, edit_match, find_leaks
 from dealcraft.llm.lattice_model import Lattice, score_documents
 from dealcraft.llm.mixing import mix_sources, schedule, share_of_period
 from dealcraft.llm.near_duplicates import find_near_duplicates
@@ -105,6 +105,20 @@ def test_edited_benchmark_items_are_found_where_they_stand(spark):
     assert (texts[5][exact.start : exact.end], exact.edits) == (item, 0)
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.15, 0.2])
+def test_copies_with_spread_edits_are_found(share):
+    rng = np.random.default_rng(5)
+    items = [(n, sentence(n, 60)[: 60 + 2 * n].replace(" ", "x" if n % 2 else " ").strip()) for n in range(100)]
+    texts = []
+    for _, item in items:
+        edits, chars = int(share * len(item)), list(item)
+        for place in np.linspace(2, len(item) - 1, edits).astype(int)[::-1]:
+            chars[place : place + 1] = [[], ["#"], [chars[place], "#"]][rng.integers(0, 3)]
+        texts.append(f"before {''.join(chars)} after".encode())
+    found = {(doc, item) for doc, item, *_ in Items(items).found_in(texts)}
+    assert sum((n, n) in found for n in range(100)) >= 97
+
+
 def test_edit_match_agrees_with_the_edit_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
