@@ -13,7 +13,8 @@ places are proposed by shared seeds first:
    agree, give or take the edits allowed. An unrelated text rarely has that many.
 3. Each proposed place is confirmed by its exact edit distance.
 
-Items of fewer than ``LEAST_BYTES`` bytes would resemble much by chance and never count.
+Items of fewer than ``LEAST_BYTES`` bytes would resemble much by chance. They count where
+they stand unchanged and aren't part of a longer word.
 
 Items are read in blocks of bounded size, and documents are scanned once per block without
 a shuffle. A to Z are lower-cased and white space counts as blanks. Null texts contain
@@ -22,6 +23,7 @@ nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +49,8 @@ KEY_BITS = 22
 SPACE = bytes(16)
 
 _SAME = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
+#: Between two letters or digits of a script that puts blanks between words.
+_IN_WORD = re.compile(rb"(?:(?<=[0-9a-z])|(?<=[\xc3-\xdf][\x80-\xbf]))(?=[0-9a-z\xc3-\xdf])")
 
 LEAK = "doc_id long, item_id long, start long, end long, edits long"
 
@@ -105,6 +109,7 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]]):
         items = [(i, t.encode().translate(_SAME).strip()) for i, t in rows if t]
         self.items = [(i, t) for i, t in items if len(t) >= LEAST_BYTES]
+        self.short = ShortItems([(i, t) for i, t in items if 0 < len(t) < LEAST_BYTES])
         joined, begins = _joined([t for _, t in self.items])
         lengths = np.diff(begins) - len(SPACE)
         self.longest = int(lengths.max(initial=0))
@@ -148,6 +153,7 @@ class Items:
     def found_in(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item_id, start, end, edits) of each leak; positions are bytes."""
         joined, begins = _joined([t.translate(_SAME) for t in texts])
+        yield from self.short.found_in(joined, begins)
         if self.items:
             yield from self._edited_in(joined, begins, 0, len(texts))
 
@@ -186,6 +192,40 @@ class Items:
                 yield doc, item_id, found[0] - int(begins[doc]), found[1] - int(begins[doc]), edits
 
 
+class ShortItems:
+    """Items that count only where they stand unchanged, as whole words."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        for i, t in items:
+            self.ids.setdefault(t, []).append(i)
+        #: By number of first bytes looked at, up to eight: those bytes as numbers, and item lengths by them.
+        self.heads: dict[int, dict[int, set[int]]] = {}
+        for t in self.ids:
+            heads = self.heads.setdefault(min(len(t), 8), {})
+            heads.setdefault(int.from_bytes(t[:8], "little"), set()).add(len(t))
+
+    @staticmethod
+    def _slots(heads: np.ndarray) -> np.ndarray:
+        return (heads * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+    def found_in(self, joined: bytes, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item_id, start, end, 0) of each place."""
+        eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+        for width, lengths in self.heads.items():
+            heads = eight & np.uint64((1 << 8 * width) - 1)
+            known = np.zeros(1 << 20, bool)
+            known[self._slots(np.array(list(lengths), np.uint64))] = True
+            at = np.flatnonzero(known[self._slots(heads)])
+            docs = np.searchsorted(begins, at, side="right") - 1
+            for start, head, doc in zip(at.tolist(), heads[at].tolist(), docs.tolist(), strict=True):
+                for length in lengths.get(head, ()):
+                    ids = self.ids.get(joined[start : start + length], ())
+                    if ids and not (_IN_WORD.match(joined, start) or _IN_WORD.match(joined, start + length)):
+                        begin = start - int(begins[doc])
+                        yield from ((doc, i, begin, begin + length, 0) for i in ids)
+
+
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """One row per benchmark item found in a document: doc_id, item_id, start, end and edits.
 

@@ -119,6 +119,18 @@ def test_copies_with_spread_edits_are_found(share):
     assert sum((n, n) in found for n in range(100)) >= 97
 
 
+def test_exact_items_are_found_without_blanks_and_when_short(spark):
+    # Made-up text in scripts without blanks, and made-up questions.
+    chinese = "".join(chr(0x4E00 + n * n * 37 % 5000) for n in range(40))
+    items = [(1, chinese), (2, "x" + sentence(1)[:45].replace(" ", "")), (3, "What is 2+2?"), (4, "几点了"), (5, "art")]
+    texts = [chinese, f"前{chinese}后", items[1][1], "So, what is 2+2? Four", "现在几点了呢", "a part, arté", "Art!"]
+    rows = find_leaks(
+        documents(spark, texts), "doc_id", "text", spark.createDataFrame(items, "item_id long, text string"), "item_id", "text"
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 1), (1, 1), (2, 2), (3, 3), (4, 4), (6, 5)}
+    assert all(texts[r.doc_id][r.start : r.end].lower() == dict(items)[r.item_id].lower() for r in rows)
+
+
 def test_edit_match_agrees_with_the_edit_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
