@@ -2,8 +2,9 @@
 
 A worklist starts with the text itself. Each layer is searched for secrets, and for pieces
 that decode further: URL escapes, Unicode escapes, base64, and gzip or zlib data inside
-base64. Decoded pieces join the worklist until nothing new appears; a layer seen before is
-not scanned again, so encodings that lead back to themselves end. Every layer knows which
+base64. Decoded pieces join the worklist until nothing new appears. What one place of the
+text has decoded to before is not followed again there, so encodings that lead back to
+themselves end; equal pieces at other places count. Every layer knows which
 characters of the original text its characters came from, and so does every finding. A
 character of compressed data maps to the whole compressed piece.
 
@@ -17,6 +18,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -131,28 +133,34 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, layers of encoding) of all findings; ends are exclusive."""
     if not text:
         return []
-    found = [(*x, 0) for x in find_plain(text)]
-    seen, work = {text}, deque()
-
-    def queue(layer: str, origin: Origin | None, depth: int) -> None:
-        for inner, inside in _decoded(layer):
-            if inner not in seen:
-                seen.add(inner)
-                work.append((inner, inside, origin, depth))
-
-    queue(text, None, 1)
+    found = []
+    taken: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
+    scanned: dict[str, tuple[list, list]] = {}  # equal layers are searched and decoded once
+    seen, work = {(text, 0, len(text))}, deque([(text, lambda i: (i, i + 1), 0)])
     while work:
-        layer, inside, outer, depth = work.popleft()
-
-        def origin(i: int, inside: Origin = inside, outer: Origin | None = outer) -> tuple[int, int]:
-            start, end = inside(i)
-            return (start, end) if outer is None else (outer(start)[0], outer(end - 1)[1])
-
-        for kind, start, end in find_plain(layer):
+        layer, origin, depth = work.popleft()
+        if layer not in scanned:
+            scanned[layer] = find_plain(layer), list(_decoded(layer))
+        plain, decoded = scanned[layer]
+        for kind, start, end in plain:
             a, b = origin(start)[0], origin(end - 1)[1]
-            if not any(k == kind and a < y and x < b for k, x, y, _ in found):
+            spans = taken[kind]
+            at = bisect_left(spans, (b, 0))
+            if not at or spans[at - 1][1] <= a:
+                spans.insert(at, (a, b))
                 found.append((kind, a, b, depth))
-        queue(layer, origin, depth + 1)
+        for inner, inside in decoded:
+            if not inner:
+                continue
+
+            def source(i: int, inside: Origin = inside, outer: Origin = origin) -> tuple[int, int]:
+                start, end = inside(i)
+                return outer(start)[0], outer(end - 1)[1]
+
+            place = (inner, source(0)[0], source(len(inner) - 1)[1])
+            if place not in seen:
+                seen.add(place)
+                work.append((inner, source, depth + 1))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -75,6 +75,13 @@ def test_secrets_are_found_below_encodings(wrap):
     assert all(part in wrap(SECRET) for part in found.values())
 
 
+@pytest.mark.parametrize("wrap", [encoded, urllib.parse.quote, lambda s: "".join(f"\\u{ord(c):04x}" for c in s)])
+def test_repeated_secrets_are_found_at_each_place(wrap):
+    text = f"first {wrap(SECRET)} then {wrap(SECRET)} end"
+    second = text.index(" then ")
+    assert [(k, a > second) for k, a, *_ in find_secrets(text)] == [(k, late) for late in (False, True) for k in ("assign", "hex")]
+
+
 def test_columns_keep_all_rows(spark):
     docs = documents(spark, [None, "", "a@b.example", SECRET, "x" * 100_000])
     rows = docs.select(personal_data(F.col("text")).alias("p"), secrets_in(F.col("text")).alias("s")).collect()
