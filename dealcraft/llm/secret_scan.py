@@ -6,7 +6,8 @@ base64. Decoded pieces join the worklist until nothing new appears. What one pla
 text has decoded to before is not followed again there, so encodings that lead back to
 themselves end; equal pieces at other places count. Every layer knows which
 characters of the original text its characters came from, and so does every finding. A
-character of compressed data maps to the whole compressed piece.
+character of compressed data maps to the whole compressed piece. Base64 that is wrapped into
+lines of equal length is decoded as one piece.
 
 Findings of a kind that overlap an earlier one of the same kind count once. A null or empty
 text has none.
@@ -16,11 +17,13 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -41,7 +44,8 @@ _URL_ESCAPE = re.compile("(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_RUN = re.compile(r"(?:[!-\[\]-~]|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})++")
 _UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]+")
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+_READABLE = re.compile("[\t\n\r\x20-\x7e\xa0-\U0010ffff]+")
 
 #: Compressed data is scanned in pieces of so many bytes, each with the end of the one before.
 PIECE, OVERLAP = 4 << 20, 4096
@@ -98,19 +102,52 @@ def _inflated(data: bytes) -> Iterator[str]:
         return
 
 
-def _from_base64(m: re.Match) -> Iterator[tuple[str, Origin]]:
-    """What a base64 run holds: readable text, or compressed text."""
-    body = m[0].rstrip("=").translate({45: "+", 95: "/"})
+def _readable(data: bytes) -> tuple[str, list[int] | range]:
+    """Data as UTF-8 or else Latin-1 text, and where its characters begin and end; empty if it is neither."""
+    try:
+        text = codecs.getincrementaldecoder("utf-8")().decode(data)  # the last character may be cut
+        places = range(len(text) + 1) if text.isascii() else [0, *accumulate(len(c.encode()) for c in text)]
+    except UnicodeDecodeError:
+        text, places = data.decode("latin-1"), range(len(data) + 1)
+    return (text, places) if _READABLE.fullmatch(text) else ("", range(0))
+
+
+def _from_base64(layer: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, Origin]]:
+    """What a base64 run holds: readable text, or compressed text. All lines but the last are equally long."""
+    body = "".join(layer[a:b] for a, b in lines).rstrip("=").translate({45: "+", 95: "/"})
     try:
         data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except binascii.Error:
         return
-    start, end = m.span()
-    if _READABLE.fullmatch(data):
-        yield data.decode("ascii"), lambda i: (start + i * 4 // 3, min(end, start + -(-(i + 1) * 4 // 3)))
+    width = lines[0][1] - lines[0][0]
+
+    def place(i: int) -> int:
+        line = min(i // width, len(lines) - 1)
+        return lines[line][0] + i - line * width
+
+    text, places = _readable(data)
+    if text:
+        yield text, lambda i: (place(places[i] * 4 // 3), place(-(-places[i + 1] * 4 // 3) - 1) + 1)
     elif data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         for text in _inflated(data):
-            yield text, lambda i: (start, end)
+            yield text, lambda i: (lines[0][0], lines[-1][1])
+
+
+def _base64_pieces(layer: str) -> Iterator[tuple[str, Origin]]:
+    """What base64 in a layer holds: first wrapped lines as one run, then each line by itself."""
+    joined = 0
+    for m in _BASE64.finditer(layer):
+        lines, width = [m.span()], m.end() - m.start()
+        while m.start() >= joined and width % 4 == 0 and lines[-1][1] - lines[-1][0] == width:
+            after = _NEXT_LINE.match(layer, lines[-1][1])
+            if layer[lines[-1][1] - 1] == "=" or not after or after.end(1) - after.start(1) > width:
+                break
+            lines.append(after.span(1))
+        if len(lines) > 1:
+            joined = lines[-1][1]
+            # The last line may be a word that only follows the run.
+            yield from list(_from_base64(layer, lines)) or _from_base64(layer, lines[:-1])
+        yield from _from_base64(layer, [m.span()])
 
 
 def _decoded(layer: str) -> Iterator[tuple[str, Origin]]:
@@ -125,8 +162,7 @@ def _decoded(layer: str) -> Iterator[tuple[str, Origin]]:
             if "\\" in m[0]:
                 text, spans = _unescaped(m, _UNICODE_ESCAPE, _unicode_char)
                 yield text, spans.__getitem__
-    for m in _BASE64.finditer(layer):
-        yield from _from_base64(m)
+    yield from _base64_pieces(layer)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:

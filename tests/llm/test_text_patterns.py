@@ -82,6 +82,20 @@ def test_repeated_secrets_are_found_at_each_place(wrap):
     assert [(k, a > second) for k, a, *_ in find_secrets(text)] == [(k, late) for late in (False, True) for k in ("assign", "hex")]
 
 
+@pytest.mark.parametrize("charset", ["utf-8", "latin-1"])
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_base64_and_accents_hide_nothing(charset, width, pack):
+    config = f"# réglages\nname = a, b, c, d, e, f\n{SECRET}\n# Schlüssel für später".encode(charset)
+    code = encoded(pack(config))
+    text = "file:\n" + "\n".join(code[i : i + width] for i in range(0, len(code), width)) + "\nend of file"
+    found = {kind: text[a:b].replace("\n", "") for kind, a, b, _ in find_secrets(text)}
+    assert set(found) == {"assign", "hex"}
+    if pack is bytes:
+        start = code.index(found["hex"])
+        assert b"cb1a9fee807a05366fcb8b6c95c7c565ede51a72" in base64.b64decode(code[start // 4 * 4 : (start + len(found["hex"]) + 3) // 4 * 4])
+
+
 def test_columns_keep_all_rows(spark):
     docs = documents(spark, [None, "", "a@b.example", SECRET, "x" * 100_000])
     rows = docs.select(personal_data(F.col("text")).alias("p"), secrets_in(F.col("text")).alias("s")).collect()
