@@ -7,7 +7,8 @@ text has decoded to before is not followed again there, so encodings that lead b
 themselves end; equal pieces at other places count. Every layer knows which
 characters of the original text its characters came from, and so does every finding. A
 character of compressed data maps to the whole compressed piece. Base64 that is wrapped into
-lines of equal length is decoded as one piece.
+lines of equal length is decoded as one piece. Escapes are decoded in the whole layer at
+once, so that a readable keyword stays beside its escaped value.
 
 Findings of a kind that overlap an earlier one of the same kind count once. A null or empty
 text has none.
@@ -20,7 +21,7 @@ import binascii
 import codecs
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -39,9 +40,7 @@ _KEYWORD = re.compile("passw|secret|token|api_?key")
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")
 
-_URL_RUN = re.compile(r"(?:[A-Za-z0-9_.~+=&/:?@-]|%[0-9A-Fa-f]{2})++")
 _URL_ESCAPE = re.compile("(?:%[0-9A-Fa-f]{2})+")
-_UNICODE_RUN = re.compile(r"(?:[!-\[\]-~]|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})++")
 _UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
@@ -65,19 +64,27 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _unescaped(run: re.Match, escape: re.Pattern, decode: Callable) -> tuple[str, list]:
-    """A run with its escapes decoded, and the span of each character in the layer."""
-    out, spans, done = [], [], run.start()
-    for m in escape.finditer(run.string, run.start(), run.end()):
-        out.append(run.string[done : m.start()])
-        spans += [(i, i + 1) for i in range(done, m.start())]
-        decoded = decode(m)
-        out.append(decoded)
-        spans += [m.span()] * len(decoded)
+def _unescaped(layer: str, escape: re.Pattern, decode: Callable) -> tuple[str, Origin]:
+    """A layer with its escapes decoded, and the span of each character in the layer."""
+    out, begins, sources, length, done = [], [], [], 0, 0
+    for m in escape.finditer(layer):
+        for piece, start, end in ((layer[done : m.start()], done, 0), (decode(m), *m.span())):
+            if piece:
+                out.append(piece)
+                begins.append(length)
+                sources.append((start, end))  # copied pieces have no end
+                length += len(piece)
         done = m.end()
-    out.append(run.string[done : run.end()])
-    spans += [(i, i + 1) for i in range(done, run.end())]
-    return "".join(out), spans
+    out.append(layer[done:])
+    begins.append(length)
+    sources.append((done, 0))
+
+    def origin(i: int) -> tuple[int, int]:
+        at = bisect_right(begins, i) - 1
+        start, end = sources[at]
+        return (start, end) if end else (start + i - begins[at], start + i - begins[at] + 1)
+
+    return "".join(out), origin
 
 
 def _url_bytes(m: re.Match) -> str:
@@ -153,15 +160,9 @@ def _base64_pieces(layer: str) -> Iterator[tuple[str, Origin]]:
 def _decoded(layer: str) -> Iterator[tuple[str, Origin]]:
     """Pieces of a layer that decode to something else."""
     if "%" in layer and _URL_ESCAPE.search(layer):
-        for m in _URL_RUN.finditer(layer):
-            if "%" in m[0]:
-                text, spans = _unescaped(m, _URL_ESCAPE, _url_bytes)
-                yield text, spans.__getitem__
+        yield _unescaped(layer, _URL_ESCAPE, _url_bytes)
     if "\\" in layer and _UNICODE_ESCAPE.search(layer):
-        for m in _UNICODE_RUN.finditer(layer):
-            if "\\" in m[0]:
-                text, spans = _unescaped(m, _UNICODE_ESCAPE, _unicode_char)
-                yield text, spans.__getitem__
+        yield _unescaped(layer, _UNICODE_ESCAPE, _unicode_char)
     yield from _base64_pieces(layer)
 
 

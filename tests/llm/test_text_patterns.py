@@ -96,6 +96,13 @@ def test_wrapped_base64_and_accents_hide_nothing(charset, width, pack):
         assert b"cb1a9fee807a05366fcb8b6c95c7c565ede51a72" in base64.b64decode(code[start // 4 * 4 : (start + len(found["hex"]) + 3) // 4 * 4])
 
 
+@pytest.mark.parametrize("escape", ["\\u{:04x}", "%{:02x}"])
+def test_keyword_stays_beside_its_escaped_value(escape):
+    text = '{"user": "x", "password": "' + "".join(escape.format(ord(c)) for c in "hunter2hunter2") + '"}'
+    (kind, start, end, layers), = find_secrets(text)
+    assert (kind, text[start:end], layers) == ("assign", text[text.index("password") : -2], 1)
+
+
 def test_columns_keep_all_rows(spark):
     docs = documents(spark, [None, "", "a@b.example", SECRET, "x" * 100_000])
     rows = docs.select(personal_data(F.col("text")).alias("p"), secrets_in(F.col("text")).alias("s")).collect()
