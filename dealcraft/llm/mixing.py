@@ -1,13 +1,16 @@
 """Interleave sources so that every stretch of the mixture keeps the target weights.
 
-The documents of each source are dealt into blocks. With target weight ``w``, block ``j``
-of a source (from 0) is released at slot ``floor(j / w)`` and due by ``ceil((j + 1) / w)``;
-each slot takes the released block that is due first. At any point of the mixture, a
-source is then less than one block away from its weighted share.
-
-Weights are rounded to multiples of ``1 / period``, so the schedule repeats after
-``period`` slots. Only that pattern is worked out in one place: its size depends on the
-number of sources, never on the number of documents. Documents find their slot by their
+The documents of each source are dealt into blocks, and time into periods of slots, one
+block each. A period gives each source a whole number of slots. What rounding adds or takes
+is carried on, so that at the end of every period each source is within one block of its
+exact share, however many periods there are. Within a period where a source has ``n`` of
+``period`` slots, its block ``j`` (from 0) is released at slot ``floor(j * period / n)`` and
+due by ``ceil((j + 1) * period / n)``; each slot takes the released block that is due first.
+At any point of the mixture, a source is then less than two blocks away from its weighted
+share.
+
+Any period can be worked out by itself, so tasks do so for the documents they hold, and no
+work in one place grows with the number of documents. Documents find their slot by their
 rank in the source. Ranks are counted in two phases (hash buckets first, rows within a
 bucket second), so a source that holds a large share of all rows is spread over tasks.
 
@@ -19,36 +22,44 @@ from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dealcraft.llm.rows import carry, restore
 
-#: Slots after which the schedule repeats, unless there are more than a quarter as many sources.
+#: Slots in a period, unless a source would get less than one of them.
 PERIOD = 1000
 #: Rows that one task ranks at a time, on average.
 RANKED_TOGETHER = 4_000
 
 
-def share_of_period(weights: dict, period: int) -> dict:
-    """Whole slots per source that add up to ``period``; at least one each."""
+def blocks_before(weights: dict, slot: int) -> dict:
+    """Blocks of each source before a period that starts at ``slot``: its exact share, give or take less than one."""
+    total = sum(map(Fraction, weights.values()))
+    upto, placed, out = Fraction(0), 0, {}
+    for s, w in weights.items():
+        upto += Fraction(w)
+        end = int(slot * upto / total)
+        out[s], placed = end - placed, end
+    return out
+
+
+def share_of_period(weights: dict, period: int, number: int = 0) -> dict:
+    """Whole slots per source in a period (from 0), which add up to ``period``."""
     if any(not w > 0 or math.isinf(w) for w in weights.values()):
         raise ValueError("target weights must be positive numbers")
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+    before, after = (blocks_before(weights, n * period) for n in (number, number + 1))
+    return {s: after[s] - before[s] for s in weights}
 
 
 def schedule(slots: dict, period: int) -> list[tuple]:
     """One period of the schedule: (source, block, release, due, slot), by slot."""
-    waiting = [(0, str(s), 0, s) for s in slots]
+    waiting = [(0, str(s), 0, s) for s, n in slots.items() if n]
     heapq.heapify(waiting)
     ready: list[tuple] = []
     out = []
@@ -65,6 +76,27 @@ def schedule(slots: dict, period: int) -> list[tuple]:
     return out
 
 
+@lru_cache(maxsize=64)
+def _scheduled(weights: tuple, period: int, number: int) -> dict:
+    """(release, due, slot) of each (source, block) in a period."""
+    before = blocks_before(dict(weights), number * period)
+    start = number * period
+    return {
+        (s, before[s] + block): (start + release, start + due, start + slot)
+        for s, block, release, due, slot in schedule(share_of_period(dict(weights), period, number), period)
+    }
+
+
+def place_of(weights: tuple, period: int, source: str, block: int) -> tuple[int, int, int]:
+    """Release, due and slot of a block; ``weights`` holds (source, weight) pairs."""
+    share = Fraction(dict(weights)[source]) / sum(Fraction(w) for _, w in weights)
+    # Shares are kept to less than a block, so the period is this one or close by.
+    number = max(0, int((block - 1) / share) // period)
+    while (source, block) not in (found := _scheduled(weights, period, number)):
+        number += 1
+    return found[source, block]
+
+
 def ranked_in_source(docs: DataFrame, rows: int) -> DataFrame:
     """Add ``rank`` (from 0, in hash order of ``key``) within each ``source``."""
     buckets = 1 + rows // RANKED_TOGETHER
@@ -109,35 +141,31 @@ def mix_sources(
     given = {("-" if s is None else f"={s}"): w for s, w in (weights or {}).items()}
     least = min(given.values(), default=None)
     target = {s: given.get(s, least) if given else math.sqrt(max(n, 1)) for s, n in counts.items()}
-    period = max(period, 4 * len(target))
-    slots = share_of_period(target, period)
-    pattern = schedule(slots, period)
-    slot_of = {(s, block): slot for s, block, _, _, slot in pattern}
-    ends = []
-    for s, n in counts.items():
-        rounds, block = divmod(n // block_rows, slots[s])  # the first block that isn't full
-        ends.append(rounds * period + slot_of[s, block])
-    spark = docs.sparkSession
-    each = spark.createDataFrame(list(slots.items()), "source string, each long")
-    times = spark.createDataFrame(
-        [row[:5] for row in pattern], "source string, turn long, release long, due long, slot long"
-    )
-    block = F.floor(F.col("rank") / block_rows)
-    start = F.floor(F.col("block") / F.col("each")) * period
-    slot = start + F.col("slot")
+    if any(not w > 0 or math.isinf(w) for w in target.values()):
+        raise ValueError("target weights must be positive numbers")
+    period = max(period, math.ceil(sum(target.values()) / min(target.values())) + 1)
+    shares = tuple(sorted(target.items()))
+    # A source ends at the first block that isn't full.
+    end = min(place_of(shares, period, s, n // block_rows)[2] for s, n in counts.items())
+
+    @F.arrow_udf("struct<release:long,due:long,slot:long>")
+    def place(sources: pa.Array, blocks: pa.Array) -> pa.Array:
+        pairs = list(zip(sources.to_pylist(), blocks.to_pylist(), strict=True))
+        places = {pair: place_of(shares, period, *pair) for pair in sorted(set(pairs))}
+        columns = zip(*(places[pair] for pair in pairs), strict=True) if pairs else [[]] * 3
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["release", "due", "slot"])
+
     mix = F.struct(
         "block",
-        (start + F.col("release")).alias("release"),
-        (start + F.col("due")).alias("due"),
-        slot.alias("slot"),
-        (slot * block_rows + F.col("rank") % block_rows).alias("position"),
-        (slot < min(ends)).alias("on_target"),
+        "place.release",
+        "place.due",
+        "place.slot",
+        (F.col("place.slot") * block_rows + F.col("rank") % block_rows).alias("position"),
+        (F.col("place.slot") < end).alias("on_target"),
     )
     placed = (
         ranked_in_source(carry(docs, source=tagged, key=key), sum(counts.values()))
-        .withColumn("block", block)
-        .join(F.broadcast(each), "source")
-        .withColumn("turn", F.col("block") % F.col("each"))
-        .join(F.broadcast(times), ["source", "turn"])
+        .withColumn("block", F.floor(F.col("rank") / block_rows))
+        .withColumn("place", place("source", "block"))
     )
     return restore(docs, placed, mix=mix)

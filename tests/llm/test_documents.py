@@ -197,6 +197,23 @@ def test_mixture_stays_within_a_block_of_the_target(spark):
     assert len({r.mix.position for r in mixed}) == 900
 
 
+def test_mixture_keeps_to_the_target_weights_over_many_periods(spark):
+    weights = {"a": 0.9, **{f"s{n}": 0.1 / 19 for n in range(19)}}
+    done, most = Counter(), 0.0
+    for number in range(60):
+        for source, *_, slot in schedule(share_of_period(weights, 1000, number), 1000):
+            done[source] += 1
+            most = max(most, abs(done[source] - weights[source] * (number * 1000 + slot + 1)))
+    assert most < 2 and sum(done.values()) == 60_000
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("source"))
+    rows = mix_sources(docs, "source", "doc_id", {"a": 2.0005, "b": 1}, block_rows=1, period=10).orderBy("mix.slot").collect()
+    assert len({r.mix.slot for r in rows}) == 6000 and all(r.mix.release <= r.mix.slot < r.mix.due for r in rows)
+    placed = Counter()
+    for r in rows:
+        placed[r.source] += 1
+        assert not r.mix.on_target or abs(placed["a"] - (r.mix.slot + 1) * 2.0005 / 3.0005) < 2
+
+
 def test_classifier_learns_from_few_labels(spark):
     texts = [sentence(n) + (" rotten" if n % 2 else " fine") for n in range(400)]
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(0, 200)], "doc_id long, good int")
