@@ -4,8 +4,9 @@ Plain e-mail addresses, IP addresses, card numbers and phone numbers are found d
 Disguised ones are found in a rewritten copy of the text: look-alike letters become ASCII,
 invisible characters vanish, spelled digits become digits, and ``(at)`` or `` dot `` become
 ``@`` and ``.``. The rewriting remembers where each piece came from, so every finding maps
-back to the characters it covers. Only findings that needed the rewriting, and that overlap
-no plain finding, are added.
+back to the characters it covers. Only findings that needed the rewriting, and that reach
+beyond every other one, are added: of an address with one foreign letter, the plain pattern
+may see only the end. Masking covers overlapping findings as one.
 
 All patterns run in time proportional to the text. A null or empty text has no findings.
 """
@@ -173,14 +174,14 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
         taken = [(start, end) for _, start, end, _ in found]
         for kind, start, end in find_plain(plain):
             a, b, touched = _source_span(pieces, start, end)
-            if touched and not any(a < y and x < b for x, y in taken):
+            if touched and not any(x <= a and b <= y for x, y in taken):
                 found.append((kind, a, b, True))
                 taken.append((a, b))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def mask(text: str | None) -> str | None:
-    """The text with each finding replaced by its kind, such as ``[email]``."""
+    """The text with each finding replaced by its kind, such as ``[email]``; overlapping ones by the first kind."""
     if not text:
         return text
     out, done = [], 0

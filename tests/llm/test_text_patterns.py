@@ -43,6 +43,13 @@ def test_personal_data_is_found_where_it_stands(text, kind, found):
     assert mask(text) == text.replace(found, f"[{kind}]")
 
 
+@pytest.mark.parametrize("address", ["anna.smіth@example.com", "anna.smi\u200bth@example.com", "anna@example.com dot org"])
+def test_partly_disguised_addresses_are_masked_whole(address):
+    text = f"write {address}, please"
+    assert ("email", 6, 6 + len(address), True) in find_personal_data(text)
+    assert mask(text) == "write [email], please"
+
+
 def test_clean_text_has_no_personal_data():
     for text in (None, "", "look at the dot on it", "one two three", "4111 1111 1111 1112", "@" * 1000):
         assert find_personal_data(text) == []
