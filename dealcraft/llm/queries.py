@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from dealcraft.llm.repeated_text import find_repeated
 from dealcraft.llm.secret_scan import KINDS as SECRET_KINDS
 from dealcraft.llm.secret_scan import secrets_in
 from dealcraft.llm.url_filter import filter_urls
+from dealcraft.llm.vector_clusters import cluster_vectors
+from dealcraft.llm.vector_codes import encode, train_codebooks
 
 #: Host, directory and action of the address rules.
 URL_RULES = (
@@ -125,3 +128,20 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture that tempers large sources."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(docs, "source", "doc_id").select("doc_id", "source", "mix.*")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how tight the clusters are."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their error alone and per label."""
+    vectors = _table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors, "vec_id", "embedding")
+    coded = encode(vectors, "embedding", books).select("vec_id", "label", "vector_code.*")
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
