@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.llm.decontamination import find_leaks
+from dealcraft.llm.languages import language_of, learn_languages
 from dealcraft.llm.lattice_model import score_documents, vocabulary_scores
 from dealcraft.llm.mixing import mix_sources
 from dealcraft.llm.near_duplicates import find_near_duplicates
@@ -130,6 +131,15 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, "source", "doc_id").select("doc_id", "source", "mix.*")
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, data_dir, "documents")
+    learned = learn_languages(docs, "doc_id", "text", "lang", ~held_out)
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), learned).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.sure")
+
+
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every embedding, and how tight the clusters are."""
     return cluster_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
