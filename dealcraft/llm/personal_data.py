@@ -171,12 +171,15 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     found = [(*x, False) for x in find_plain(text)]
     if _is_disguised(text):
         plain, pieces = normalise(text)
-        taken = [(start, end) for _, start, end, _ in found]
+        before, at, reached = list(found), 0, 0
         for kind, start, end in find_plain(plain):
             a, b, touched = _source_span(pieces, start, end)
-            if touched and not any(x <= a and b <= y for x, y in taken):
+            while at < len(before) and before[at][1] <= a:
+                reached = max(reached, before[at][2])
+                at += 1
+            if touched and b > reached:  # no finding that starts earlier covers it
                 found.append((kind, a, b, True))
-                taken.append((a, b))
+                reached = b
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -8,7 +8,9 @@ themselves end; equal pieces at other places count. Every layer knows which
 characters of the original text its characters came from, and so does every finding. A
 character of compressed data maps to the whole compressed piece. Base64 that is wrapped into
 lines of equal length is decoded as one piece. Escapes are decoded in the whole layer at
-once, so that a readable keyword stays beside its escaped value.
+once, so that a readable keyword stays beside its escaped value. An escape that decodes to
+the start of another one, as in ``%2525``, is followed to its end at once: web addresses
+nest them as deeply as they are long.
 
 Findings of a kind that overlap an earlier one of the same kind count once. A null or empty
 text has none.
@@ -21,11 +23,12 @@ import binascii
 import codecs
 import re
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,8 +43,12 @@ _KEYWORD = re.compile("passw|secret|token|api_?key")
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")
 
-_URL_ESCAPE = re.compile("(?:%[0-9A-Fa-f]{2})+")
-_UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+#: What follows a decoded ``%`` or backslash that starts another escape.
+_NEXT_ESCAPE = {
+    "%": re.compile("([0-9A-Fa-f]{2})"),
+    "\\": re.compile("(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))"),
+}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 _READABLE = re.compile("[\t\n\r\x20-\x7e\xa0-\U0010ffff]+")
@@ -49,8 +56,14 @@ _READABLE = re.compile("[\t\n\r\x20-\x7e\xa0-\U0010ffff]+")
 #: Compressed data is scanned in pieces of so many bytes, each with the end of the one before.
 PIECE, OVERLAP = 4 << 20, 4096
 
-#: Source start and end of each character of a layer.
-Origin = Callable[[int], tuple[int, int]]
+
+
+class Layer(NamedTuple):
+    """A text, and where each of its characters starts and ends in the layer around it."""
+
+    text: str
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def find_plain(text: str) -> list[tuple[str, int, int]]:
@@ -64,35 +77,62 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _unescaped(layer: str, escape: re.Pattern, decode: Callable) -> tuple[str, Origin]:
-    """A layer with its escapes decoded, and the span of each character in the layer."""
-    out, begins, sources, length, done = [], [], [], 0, 0
-    for m in escape.finditer(layer):
-        for piece, start, end in ((layer[done : m.start()], done, 0), (decode(m), *m.span())):
-            if piece:
-                out.append(piece)
-                begins.append(length)
-                sources.append((start, end))  # copied pieces have no end
-                length += len(piece)
-        done = m.end()
-    out.append(layer[done:])
-    begins.append(length)
-    sources.append((done, 0))
-
-    def origin(i: int) -> tuple[int, int]:
-        at = bisect_right(begins, i) - 1
-        start, end = sources[at]
-        return (start, end) if end else (start + i - begins[at], start + i - begins[at] + 1)
-
-    return "".join(out), origin
-
-
-def _url_bytes(m: re.Match) -> str:
-    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
-
-
-def _unicode_char(m: re.Match) -> str:
-    return chr(int(m[1] or m[2], 16))
+def _escaped_run(text: str, m: re.Match) -> tuple[list[tuple[str, int, int]], int]:
+    """Characters, with their places, of the URL or other escape at ``m``, and where it ends.
+
+    URL escapes are bytes, so that several may form one character.
+    """
+    data, places, start = bytearray(), [], m.start()
+    while True:
+        code, is_byte = int(m[m.lastindex], 16), m[0][0] == "%"
+        end = m.end()
+        while chr(code) in _NEXT_ESCAPE and (inner := _NEXT_ESCAPE[chr(code)].match(text, end)):
+            is_byte = chr(code) == "%"
+            code, end = int(inner[inner.lastindex], 16), inner.end()
+        if not is_byte or code < 0x80:
+            break
+        data.append(code)
+        places.append((start, end))
+        following = _ESCAPE.match(text, end)
+        if not following or following.lastindex != 1:
+            return _utf8(data, places), end
+        m, start = following, end
+    return [*_utf8(data, places), (chr(code), start, end)], end
+
+
+def _utf8(data: bytearray, places: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """The characters that bytes stand for, with the places of their first and last byte."""
+    out, at = [], 0
+    for char in data.decode("utf-8", "surrogateescape"):
+        size = 1 if "\udc80" <= char <= "\udcff" else len(char.encode())
+        shown = "\ufffd" if "\udc80" <= char <= "\udcff" else char
+        out.append((shown, places[at][0], places[at + size - 1][1]))
+        at += size
+    return out
+
+
+def _unescaped(text: str) -> Layer | None:
+    """The layer below URL and Unicode escapes, if there are any."""
+    out, sources, done = [], [], 0
+    m = _ESCAPE.search(text)
+    if not m:
+        return None
+    while m:
+        chars, end = _escaped_run(text, m)
+        out += [text[done : m.start()], *(c for c, _, _ in chars)]
+        sources += [(done, m.start()), *((a, b) for _, a, b in chars)]
+        done = end
+        m = _ESCAPE.search(text, end)
+    out.append(text[done:])
+    sources.append((done, len(text)))
+    length = np.array([len(piece) for piece in out])
+    source = np.array(sources)
+    begin = np.cumsum(length) - length
+    starts = np.arange(length.sum()) + np.repeat(source[:, 0] - begin, length)
+    ends = starts + 1
+    single = length == 1  # a decoded character, or a copied one, which ends where its source does
+    ends[begin[single]] = source[single, 1]
+    return Layer("".join(out), starts, ends)
 
 
 def _inflated(data: bytes) -> Iterator[str]:
@@ -109,38 +149,38 @@ def _inflated(data: bytes) -> Iterator[str]:
         return
 
 
-def _readable(data: bytes) -> tuple[str, list[int] | range]:
+def _readable(data: bytes) -> tuple[str, np.ndarray]:
     """Data as UTF-8 or else Latin-1 text, and where its characters begin and end; empty if it is neither."""
     try:
         text = codecs.getincrementaldecoder("utf-8")().decode(data)  # the last character may be cut
-        places = range(len(text) + 1) if text.isascii() else [0, *accumulate(len(c.encode()) for c in text)]
+        sizes = np.ones(len(text), int) if text.isascii() else [len(c.encode()) for c in text]
     except UnicodeDecodeError:
-        text, places = data.decode("latin-1"), range(len(data) + 1)
-    return (text, places) if _READABLE.fullmatch(text) else ("", range(0))
+        text, sizes = data.decode("latin-1"), np.ones(len(data), int)
+    return (text, np.append(0, np.cumsum(sizes))) if _READABLE.fullmatch(text) else ("", np.zeros(1, int))
 
 
-def _from_base64(layer: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, Origin]]:
+def _from_base64(layer: str, lines: list[tuple[int, int]]) -> Iterator[Layer]:
     """What a base64 run holds: readable text, or compressed text. All lines but the last are equally long."""
     body = "".join(layer[a:b] for a, b in lines).rstrip("=").translate({45: "+", 95: "/"})
     try:
         data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except binascii.Error:
         return
-    width = lines[0][1] - lines[0][0]
-
-    def place(i: int) -> int:
-        line = min(i // width, len(lines) - 1)
-        return lines[line][0] + i - line * width
-
     text, places = _readable(data)
     if text:
-        yield text, lambda i: (place(places[i] * 4 // 3), place(-(-places[i + 1] * 4 // 3) - 1) + 1)
+        width, begins = lines[0][1] - lines[0][0], np.array(lines)[:, 0]
+
+        def place(i: np.ndarray) -> np.ndarray:
+            line = np.minimum(i // width, len(lines) - 1)
+            return begins[line] + i - line * width
+
+        yield Layer(text, place(places[:-1] * 4 // 3), place(-(-places[1:] * 4 // 3) - 1) + 1)
     elif data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         for text in _inflated(data):
-            yield text, lambda i: (lines[0][0], lines[-1][1])
+            yield Layer(text, np.full(len(text), lines[0][0]), np.full(len(text), lines[-1][1]))
 
 
-def _base64_pieces(layer: str) -> Iterator[tuple[str, Origin]]:
+def _base64_pieces(layer: str) -> Iterator[Layer]:
     """What base64 in a layer holds: first wrapped lines as one run, then each line by itself."""
     joined = 0
     for m in _BASE64.finditer(layer):
@@ -157,13 +197,11 @@ def _base64_pieces(layer: str) -> Iterator[tuple[str, Origin]]:
         yield from _from_base64(layer, [m.span()])
 
 
-def _decoded(layer: str) -> Iterator[tuple[str, Origin]]:
+def _decoded(text: str) -> Iterator[Layer]:
     """Pieces of a layer that decode to something else."""
-    if "%" in layer and _URL_ESCAPE.search(layer):
-        yield _unescaped(layer, _URL_ESCAPE, _url_bytes)
-    if "\\" in layer and _UNICODE_ESCAPE.search(layer):
-        yield _unescaped(layer, _UNICODE_ESCAPE, _unicode_char)
-    yield from _base64_pieces(layer)
+    if ("%" in text or "\\" in text) and (below := _unescaped(text)):
+        yield below
+    yield from _base64_pieces(text)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -172,32 +210,28 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         return []
     found = []
     taken: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    scanned: dict[str, tuple[list, list]] = {}  # equal layers are searched and decoded once
-    seen, work = {(text, 0, len(text))}, deque([(text, lambda i: (i, i + 1), 0)])
+    scanned: dict[str, tuple[list, list[Layer]]] = {}  # equal layers are searched and decoded once
+    places = np.arange(len(text) + 1)
+    seen, work = {(text, 0, len(text))}, deque([(Layer(text, places[:-1], places[1:]), 0)])
     while work:
-        layer, origin, depth = work.popleft()
-        if layer not in scanned:
-            scanned[layer] = find_plain(layer), list(_decoded(layer))
-        plain, decoded = scanned[layer]
+        layer, depth = work.popleft()
+        if layer.text not in scanned:
+            scanned[layer.text] = find_plain(layer.text), [x for x in _decoded(layer.text) if x.text]
+        plain, decoded = scanned[layer.text]
         for kind, start, end in plain:
-            a, b = origin(start)[0], origin(end - 1)[1]
+            a, b = int(layer.starts[start]), int(layer.ends[end - 1])
             spans = taken[kind]
             at = bisect_left(spans, (b, 0))
             if not at or spans[at - 1][1] <= a:
                 spans.insert(at, (a, b))
                 found.append((kind, a, b, depth))
-        for inner, inside in decoded:
-            if not inner:
-                continue
-
-            def source(i: int, inside: Origin = inside, outer: Origin = origin) -> tuple[int, int]:
-                start, end = inside(i)
-                return outer(start)[0], outer(end - 1)[1]
-
-            place = (inner, source(0)[0], source(len(inner) - 1)[1])
+        for inner in decoded:
+            # Places in the original text, worked out once for each layer.
+            starts, ends = layer.starts[inner.starts], layer.ends[inner.ends - 1]
+            place = (inner.text, int(starts[0]), int(ends[-1]))
             if place not in seen:
                 seen.add(place)
-                work.append((inner, source, depth + 1))
+                work.append((Layer(inner.text, starts, ends), depth + 1))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

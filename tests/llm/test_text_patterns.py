@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import base64
 import gzip
+import re
+import time
 import urllib.parse
 
 import pytest
@@ -110,6 +112,74 @@ def test_keyword_stays_beside_its_escaped_value(escape):
     assert (kind, text[start:end], layers) == ("assign", text[text.index("password") : -2], 1)
 
 
+@pytest.mark.parametrize(
+    "wrap",
+    [
+        lambda s: s.replace("=", "%" + "25" * 50_000 + "3D"),
+        lambda s: s.replace("=", "\\" + "u005c" * 20_000 + "u003d"),
+        lambda s: s.replace("=", "%5c" + "u00255c" * 10_000 + "u003d"),
+    ],
+)
+def test_deeply_nested_escapes_take_little_time(wrap):
+    text = f"x {wrap(SECRET)} é%C3%A9"
+    start = time.monotonic()
+    found = {kind: (a, b) for kind, a, b, _ in find_secrets(text)}
+    assert time.monotonic() - start < 2
+    assert found["assign"] == (2, text.index(SECRET[-4:]) + 3)
+
+
+def test_each_escaped_character_keeps_its_place():
+    text = "%70assword%3D%61bc%C3%A9 \\u0074oken: a%62cdefg%0A%20"
+    assert [(text[a:b], n) for _, a, b, n in find_secrets(text)] == [("\\u0074oken: a%62cdefg", 1)]
+
+
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["token", "=", '"', " ", "AKIA", "A1B2C3D4", "deadbeef", "0123", "%3d", "Z", "\n", "é", "api_key:"]), max_size=30).map("".join))
+def test_readable_secrets_match_plain_patterns(text):
+    want = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    assert sorted(want) == sorted((k, a, b) for k, a, b, layers in find_secrets(text) if not layers)
+
+
+def luhn(digits: str) -> bool:
+    odd, even = digits[::-1][::2], digits[::-1][1::2]
+    return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["a", "@", ".", "b-c", "10", "255", "300", "+1", " ", "(", ")", "4111", "1111", "5", "-", "é"]), max_size=25).map("".join))
+def test_readable_personal_data_matches_plain_patterns(text):
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    want = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    want += [
+        ("ip", *m.span())
+        for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+        if max(map(int, m[0].split("."))) <= 255
+    ]
+    want += [
+        ("card", *m.span())
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+        if 12 <= len(digits(m)) <= 19 and luhn(digits(m))
+    ]
+    want += [
+        ("phone", *m.span())
+        for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+        if 9 <= len(digits(m)) <= 15
+    ]
+    assert sorted(want) == sorted((k, a, b) for k, a, b, disguised in find_personal_data(text) if not disguised)
+
+
+def test_many_disguised_findings_take_little_time():
+    text = "bob (at) example dot com, " * 8000
+    start = time.monotonic()
+    assert len(find_personal_data(text)) == 8000
+    assert time.monotonic() - start < 3
+
+
 def test_columns_keep_all_rows(spark):
     docs = documents(spark, [None, "", "a@b.example", SECRET, "x" * 100_000])
     rows = docs.select(personal_data(F.col("text")).alias("p"), secrets_in(F.col("text")).alias("s")).collect()
