@@ -133,7 +133,7 @@ def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_crm_tables(spark, data_dir)
     closed = closed_deals(recoded_deal_lines(tables))
     team = _unmatched(closed, "sales_agent", recoded_teams(tables), True, "team")
-    product = _unmatched(closed, "product", recoded_products(tables), False, "product")
+    product = _unmatched(closed, "product", recoded_products(tables), True, "product")
     account = _unmatched(closed, "account", tables.accounts, False, "account")
     return team.unionByName(product).unionByName(account)
 

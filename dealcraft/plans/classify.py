@@ -3,7 +3,9 @@
 Features are five numeric master columns (duration, list price, company revenue, head
 count, agent win rate) and integer codes of product, office and series, numbered in
 sorted (binary) order of their values with null read as 'Unknown'. Trees use the codes as
-ordered numbers, so the codes carry no categorical metadata.
+ordered numbers, so the codes carry no categorical metadata. A CRM without product series
+has no series code. A saved model comes with its codes; values that are newer share the next
+code, so that every complete deal gets a score.
 
 Rows are split 80/20, keeping class shares exactly and reproducibly (see
 :mod:`dealcraft.operators.splits`). Two MLlib models are trained on the 80%:
@@ -20,6 +22,7 @@ alternative.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -29,7 +32,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,7 +45,7 @@ from dealcraft.plans.master import ROW_KEY, require_master_columns
 from dealcraft.plans.master_sql import over_master
 from dealcraft.plans.runs import model_folder
 from dealcraft.plans.training import fit_all
-from dealcraft.sources.outputs import table_is_complete, write_parquet_table
+from dealcraft.sources.outputs import read_optional_parquet, write_parquet_table
 
 NUMERIC_FEATURES = ("deal_duration_days", "sales_price", "revenue", "employees", "agent_win_rate")
 CATEGORY_COLUMNS = ("product", "regional_office", "series")
@@ -79,19 +82,31 @@ DEFAULT_CLASSIFIER = ClassifierSettings()
 
 def category_codes_from_master(master: DataFrame) -> DataFrame:
     """(column_name, value, code): 0-based position of each value in binary sort order."""
-    parts = [
-        master.select(
-            F.lit(c).alias("column_name"),
-            F.coalesce(F.col(c), F.lit(UNKNOWN_CATEGORY)).alias("value"),
-        )
-        for c in CATEGORY_COLUMNS
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = values.distinct()
     order = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    return _category_values(master).withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+
+
+def _category_values(master: DataFrame) -> DataFrame:
+    """(column_name, value) of each category column that the master has."""
+    columns = [c for c in CATEGORY_COLUMNS if c in master.columns]
+    pairs = [F.struct(F.lit(c).alias("column_name"), _category(c).alias("value")) for c in columns]
+    return master.select(F.inline(F.array(*pairs))).distinct()
+
+
+def _category(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(UNKNOWN_CATEGORY))
+
+
+def with_newer_values(codes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Saved codes, and one more code per column for all values of ``rows`` that lack one."""
+    newer = _category_values(rows).join(codes, ["column_name", "value"], "left_anti")
+    following = codes.groupBy("column_name").agg((F.max("code") + 1).alias("code"))
+    return codes.unionByName(newer.join(following, "column_name"))
+
+
+def features_of(rows: DataFrame) -> list[str]:
+    """The model's features among the columns, in their fixed order."""
+    return [c for c in MODEL_FEATURES if c in rows.columns]
 
 
 def classifier_rows(master: DataFrame, codes: DataFrame | None = None) -> DataFrame:
@@ -102,21 +117,18 @@ def classifier_rows(master: DataFrame, codes: DataFrame | None = None) -> DataFr
     require_master_columns(master, (LABEL,))
     codes = codes if codes is not None else category_codes_from_master(master)
     rows = master
-    for c in CATEGORY_COLUMNS:
+    for c in [c for c in CATEGORY_COLUMNS if c in master.columns]:
         lookup = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"{c}_code")
         )
         rows = rows.join(
-            lookup, F.coalesce(F.col(c), F.lit(UNKNOWN_CATEGORY)) == F.col(f"_{c}_value"), "left"
+            lookup, _category(c) == F.col(f"_{c}_value"), "left"
         ).drop(f"_{c}_value")
-    complete = F.lit(True)
-    for c in MODEL_FEATURES + (LABEL,):
-        complete = complete & F.col(c).isNotNull()
     keep = [c for c in (ROW_KEY,) if c in master.columns]
-    return rows.where(complete).select(
+    return rows.dropna(subset=[*features_of(rows), LABEL]).select(
         "opportunity_id",
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *CODE_COLUMNS,
+        *[c for c in CODE_COLUMNS if c in rows.columns],
         F.col(LABEL).cast("int").alias(LABEL),
         "sales_agent",
         *keep,
@@ -150,8 +162,9 @@ def _weighted(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(weights.drop("train_rows")), LABEL, "inner")
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
+def _with_features(rows: DataFrame) -> DataFrame:
+    """The rows with their features as one vector."""
+    return VectorAssembler(inputCols=features_of(rows), outputCol="features").transform(rows)
 
 
 def _forest(settings: ClassifierSettings) -> RandomForestClassifier:
@@ -180,7 +193,7 @@ def _boosted(settings: ClassifierSettings) -> GBTClassifier:
 
 def win_probability(model, rows: DataFrame, prob_col: str) -> DataFrame:
     """Score rows with a fitted classifier; ``prob_col`` is the probability of a win."""
-    scored = model.transform(_assembler().transform(rows))
+    scored = model.transform(_with_features(rows))
     return scored.withColumn(prob_col, vector_to_array("probability")[1]).drop(
         "features", "rawPrediction", "probability", "prediction"
     )
@@ -212,7 +225,7 @@ def train_classifiers(
     """
     split = cut_lineage(split)
     train = _training_rows(split, settings)
-    train_vec = _assembler().transform(train).select(
+    train_vec = _with_features(train).select(
         "features", LABEL, "balanced_weight", "positive_weight"
     ).persist()
     train_vec.count()
@@ -249,8 +262,7 @@ def classify_from_master(
     fitted = train_classifiers(split, settings)
     base = output_dir.rstrip("/")
     fitted.forest.write().overwrite().save(f"{base}/models/classifier_forest")
-    fitted.boosted.write().overwrite().save(f"{base}/models/classifier_boosted")
-    write_parquet_table(codes.coalesce(1), f"{base}/models/category_codes")
+    save_for_scoring(fitted.boosted, codes, base)
     write_parquet_table(fitted.results, f"{base}/classification_results")
     return spark.read.parquet(f"{base}/classification_results")
 
@@ -271,7 +283,12 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete feature rows of the won/lost classifier."""
-    return _master_rows(spark, data_dir).select(*CLASSIFIER_COLUMNS)
+    return features_table(_master_rows(spark, data_dir))
+
+
+def features_table(rows: DataFrame) -> DataFrame:
+    """The columns of the feature table among those of classifier rows."""
+    return rows.select(*[c for c in CLASSIFIER_COLUMNS if c in rows.columns])
 
 
 def win_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,10 +347,43 @@ def evaluation_of(scored_test: DataFrame) -> DataFrame:
     return out
 
 
-def win_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_classifier_evaluation(
+    spark: SparkSession, data_dir: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+) -> DataFrame:
     """Per-class precision, recall and F1, accuracy, macro/weighted F1 and AUC of both models."""
-    split = split_rows(_master_rows(spark, data_dir))
-    return evaluation_of(train_classifiers(split).scored_test)
+    split = split_rows(_master_rows(spark, data_dir), settings)
+    return evaluation_of(train_classifiers(split, settings).scored_test)
+
+
+def save_for_scoring(model: GBTClassificationModel, codes: DataFrame, folder: str) -> None:
+    """Save the boosted classifier with its category codes, in place of any earlier one.
+
+    Both go to a new folder, and a table that names it is written last. A save that is cut
+    short therefore never leaves a model with other codes, or half a model.
+    """
+    version = uuid.uuid4().hex
+    model.save(f"{folder}/models/boosted-{version}/model")
+    write_parquet_table(codes.coalesce(1), f"{folder}/models/boosted-{version}/codes")
+    named = codes.sparkSession.createDataFrame([(version,)], "version string")
+    write_parquet_table(named.coalesce(1), f"{folder}/models/boosted")
+
+
+def saved_for_scoring(spark: SparkSession, folder: str) -> tuple[GBTClassificationModel, DataFrame] | None:
+    """The boosted classifier and its codes as last saved, or None without a complete one."""
+    named = read_optional_parquet(spark, f"{folder}/models/boosted")
+    if named is None:
+        return None
+    path = f"{folder}/models/boosted-{named.first()['version']}"
+    return GBTClassificationModel.load(f"{path}/model"), spark.read.parquet(f"{path}/codes")
+
+
+def trained_for_scoring(
+    spark: SparkSession, master: DataFrame, folder: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+) -> tuple[GBTClassificationModel, DataFrame]:
+    """The saved boosted classifier and its codes; trained first only where none is saved."""
+    if saved_for_scoring(spark, folder) is None:
+        train_for_scoring(master, folder, settings)
+    return saved_for_scoring(spark, folder)
 
 
 def train_for_scoring(
@@ -342,10 +392,9 @@ def train_for_scoring(
     """Fit and save the boosted classifier alone, as the classification job would."""
     codes = category_codes_from_master(master)
     split = cut_lineage(split_rows(classifier_rows(master, codes), settings))
-    train = _assembler().transform(_training_rows(split, settings))
+    train = _with_features(_training_rows(split, settings))
     boosted = _boosted(settings).fit(train.select("features", LABEL, "positive_weight"))
-    write_parquet_table(codes.coalesce(1), f"{folder}/models/category_codes")
-    boosted.write().overwrite().save(f"{folder}/models/classifier_boosted")
+    save_for_scoring(boosted, codes, folder)
 
 
 def batch_score_deals(
@@ -361,16 +410,13 @@ def batch_score_deals(
     """
     folder = (output_dir or model_folder(spark, "win_classifier", data_dir)).rstrip("/")
     master = cut_lineage(load_master(spark, data_dir))
-    if not table_is_complete(spark, f"{folder}/models/classifier_boosted/metadata"):
-        train_for_scoring(master, folder, settings)
-    codes = spark.read.parquet(f"{folder}/models/category_codes")
-    return score_with_saved_model(spark, folder, classifier_rows(master, codes))
+    model, codes = trained_for_scoring(spark, master, folder, settings)
+    return score_deals(master, model, codes)
 
 
-def score_with_saved_model(spark: SparkSession, output_dir: str, rows: DataFrame) -> DataFrame:
-    """Load the boosted classifier saved in ``output_dir`` and score ``rows``."""
-    model = GBTClassificationModel.load(f"{output_dir.rstrip('/')}/models/classifier_boosted")
-    scored = win_probability(model, rows, "win_prob")
+def score_deals(master: DataFrame, model: GBTClassificationModel, codes: DataFrame) -> DataFrame:
+    """Score every complete deal of a master with a classifier and the codes it was trained with."""
+    scored = win_probability(model, classifier_rows(master, with_newer_values(codes, master)), "win_prob")
     return scored.select(
         "opportunity_id",
         LABEL,
@@ -392,7 +438,7 @@ def win_classifier_cross_validation(
     positive = {int(r[LABEL]): float(r["positive_weight"]) for r in weights.collect()}
     folded = stratified_folds(rows, LABEL, ROW_KEY, settings.folds, settings.seed)
     weight = F.create_map(*[F.lit(x) for kv in positive.items() for x in kv])[F.col(LABEL)]
-    folded = _assembler().transform(folded.withColumn("positive_weight", weight)).select(
+    folded = _with_features(folded.withColumn("positive_weight", weight)).select(
         "features", LABEL, "positive_weight", "fold", ROW_KEY
     )
     folded = cut_lineage(folded).persist()
@@ -498,13 +544,29 @@ def win_rate_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_histogram(_master_rows(spark, data_dir), LABEL, "agent_win_rate")
 
 
-def boosted_classifier_importances(spark: SparkSession, data_dir: str):
+def importances(model, rows: DataFrame) -> dict[str, float]:
+    """A classifier's importance of each feature, named by its master column."""
+    names = [c.removesuffix("_code") for c in features_of(rows)]
+    return dict(zip(names, map(float, model.featureImportances.toArray()), strict=True))
+
+
+def boosted_classifier_importances(
+    spark: SparkSession, data_dir: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+) -> list[tuple[str, float]]:
     """(feature, importance) pairs of the boosted classifier trained on the 80% split."""
-    split = split_rows(_master_rows(spark, data_dir))
-    train = _training_rows(split, DEFAULT_CLASSIFIER)
-    model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
-    names = NUMERIC_FEATURES + CATEGORY_COLUMNS
-    return list(zip(names, (float(v) for v in model.featureImportances.toArray())))
+    train = _training_rows(split_rows(_master_rows(spark, data_dir), settings), settings)
+    return list(importances(_boosted(settings).fit(_with_features(train)), train).items())
+
+
+def classifier_forest_importances(
+    spark: SparkSession, data_dir: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+) -> DataFrame:
+    """Named feature importances of both win classifiers, side by side."""
+    split = cut_lineage(split_rows(_master_rows(spark, data_dir), settings))
+    fitted = train_classifiers(split, settings)
+    forest, boosted = (importances(m, split) for m in (fitted.forest, fitted.boosted))
+    rows = [(feature, forest[feature], boosted[feature]) for feature in forest]
+    return spark.createDataFrame(rows, "feature string, forest_importance double, boosted_importance double")
 
 
 # Reference SQL (DuckDB) for the exact classifier tables above.
@@ -671,6 +733,6 @@ def win_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     and for lost deals, each over its own range: how well the model separates them."""
     split = cut_lineage(split_rows(_master_rows(spark, data_dir)))
     train = _training_rows(split, DEFAULT_CLASSIFIER)
-    model = _boosted(DEFAULT_CLASSIFIER).fit(_assembler().transform(train))
+    model = _boosted(DEFAULT_CLASSIFIER).fit(_with_features(train))
     scored = win_probability(model, split.where(F.col("split") == "test"), "win_prob")
     return score_histogram(scored, LABEL, "win_prob")

@@ -273,7 +273,7 @@ def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
     train_vec.unpersist()
 
     test = assembler.transform(split.where(F.col("split") == "test"))
-    scored = forest.setPredictionCol("_rf").transform(test)
+    scored = forest.setPredictionCol("_rf").transform(test).withColumn("_rf", within_range("_rf", train))
     scored = boosted.setPredictionCol("_gbt").transform(scored)
     results = scored.select(
         F.col(MONTH).alias("month"),
@@ -285,6 +285,15 @@ def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
     return Backtest(results, linear, forest, boosted)
 
 
+def within_range(prediction: str, train: DataFrame) -> Column:
+    """A forest's prediction, kept within the revenue of the training months.
+
+    With few months, some trees draw no month at all and predict 0.
+    """
+    low, high = train.agg(F.min(FORECAST_TARGET), F.max(FORECAST_TARGET)).first()
+    return F.least(F.greatest(prediction, F.lit(float(low))), F.lit(float(high)))
+
+
 def save_backtest(spark: SparkSession, backtest: Backtest, output_dir: str) -> str:
     """Save the three models and the scaling, write the results; return the results path."""
     base = output_dir.rstrip("/")
@@ -332,10 +341,28 @@ def forecast_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_residuals(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """Signed and percentage error of each forecast per test month; positive if it was too low."""
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT), settings)
+    error = F.col("actual") - F.col("predicted")
+    return _long_predictions(run_backtest(split, settings).results).select(
+        "month",
+        "model",
+        "actual",
+        "predicted",
+        error.alias("error"),
+        round_half_even(F.when(F.col("actual") != 0, 100 * error / F.col("actual")), 1).alias("error_pct"),
+    )
+
+
+def actual_vs_predicted(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
     """Every usable month's actual revenue beside each model's hold-out prediction."""
-    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
-    predictions = _long_predictions(run_backtest(split).results).select(
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT), settings)
+    predictions = _long_predictions(run_backtest(split, settings).results).select(
         F.col("month").alias(MONTH), "model", "predicted"
     )
     models = split.select(

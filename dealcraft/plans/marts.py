@@ -3,7 +3,8 @@
 Leaderboards count won and lost deals alike (a lost deal adds 0 revenue and lowers the
 mean deal value); the monthly table counts won deals only. Group keys that are null are
 left out, so deals of agents without a team or products without a series do not appear
-on the leaderboards.
+on the leaderboards. Where the CRM records no managers or no series at all, the tables lack
+those columns and group by the others.
 """
 
 from __future__ import annotations
@@ -91,12 +92,8 @@ def build_monthly_revenue(master: DataFrame, forecast: DataFrame | None = None)
 def build_agent_leaderboard(master: DataFrame) -> DataFrame:
     """Per (agent, office, manager): deals, wins, revenue, mean value, win rate."""
     require_master_columns(master)
-    keys = ["sales_agent", "regional_office", "manager"]
-    grouped = master.where(
-        F.col("sales_agent").isNotNull()
-        & F.col("regional_office").isNotNull()
-        & F.col("manager").isNotNull()
-    ).groupBy(*keys).agg(
+    keys = [c for c in ("sales_agent", "regional_office", "manager") if c in master.columns]
+    grouped = master.dropna(subset=keys).groupBy(*keys).agg(
         F.count("opportunity_id").alias("total_deals"),
         F.sum("is_won").cast("long").alias("won_deals"),
         round_half_even(F.sum("close_value"), 0).alias("total_revenue"),
@@ -114,9 +111,8 @@ def build_product_leaderboard(master: DataFrame) -> DataFrame:
     independent of file order (and equal on all rows while product keys are unique).
     """
     require_master_columns(master)
-    grouped = master.where(
-        F.col("product").isNotNull() & F.col("series").isNotNull()
-    ).groupBy("product", "series").agg(
+    keys = [c for c in ("product", "series") if c in master.columns]
+    grouped = master.dropna(subset=keys).groupBy(*keys).agg(
         F.count("opportunity_id").alias("total_deals"),
         F.sum("is_won").cast("long").alias("won_deals"),
         round_half_even(F.sum("close_value"), 0).alias("total_revenue"),
@@ -124,7 +120,7 @@ def build_product_leaderboard(master: DataFrame) -> DataFrame:
     )
     return grouped.withColumn(
         "win_rate_pct", percent("won_deals", "total_deals")
-    ).orderBy(F.desc("total_revenue"), "product", "series")
+    ).orderBy(F.desc("total_revenue"), *keys)
 
 
 def build_deal_detail(master: DataFrame) -> DataFrame:
@@ -135,7 +131,7 @@ def build_deal_detail(master: DataFrame) -> DataFrame:
             "discount_rate": round_half_even(F.col("discount_rate") * F.lit(100.0), 1),
             "agent_win_rate": round_half_even(F.col("agent_win_rate") * F.lit(100.0), 1),
         }
-    ).select(*DEAL_DETAIL_COLUMNS)
+    ).select(*[c for c in DEAL_DETAIL_COLUMNS if c in master.columns])
 
 
 def _published(mart: DataFrame, name: str, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ line), in this order, because the order is part of the result:
 2. recode agent and manager names and product keys through ``name_map``;
 3. keep closed deals with a usable value, filling a missing account with 'Unknown';
 4. clean accounts (sector text, office city) and drop the parent column;
-5. left-join teams (a null agent matches a null agent line), products and accounts;
+5. left-join teams, products and accounts; a deal without an agent or a product matches
+   dimension lines without one;
 6. derive duration, close-date parts, discount rate, the won flag and each agent's win
    rate over master rows;
 7. fill gaps in five columns with their exact medians over master rows;
@@ -117,6 +118,8 @@ def recoded_deal_lines(tables: CrmTables, settings: MasterSettings = DEFAULT_SET
 def recoded_teams(tables: CrmTables) -> DataFrame:
     """Sales teams with agent and manager names recoded."""
     teams = recode_column(tables.sales_teams, "sales_agent", name_lookup(tables.name_map, "agent"))
+    if "manager" not in teams.columns:
+        return teams
     return recode_column(teams, "manager", name_lookup(tables.name_map, "manager"))
 
 
@@ -147,17 +150,9 @@ def joined_deals(
     """
     deals = closed_deals(recoded_deal_lines(tables, settings), settings.closed_stages)
 
-    teams = recoded_teams(tables).select(
-        F.col("sales_agent").alias("_team_agent"),
-        "manager",
-        "regional_office",
-        F.col(LINE_ID).alias("_team_line"),
-    )
-    catalog = recoded_products(tables).select(
-        F.col("product").alias("_catalog_product"),
-        "series",
-        "sales_price",
-        F.col(LINE_ID).alias("_product_line"),
+    teams = recoded_teams(tables).withColumnsRenamed({"sales_agent": "_team_agent", LINE_ID: "_team_line"})
+    catalog = recoded_products(tables).drop("product_key").withColumnsRenamed(
+        {"product": "_catalog_product", LINE_ID: "_product_line"}
     )
     accounts = cleaned_accounts(tables, settings).select(
         F.col("account").alias("_account_key"),
@@ -170,7 +165,7 @@ def joined_deals(
     )
 
     joined = deals.join(teams, F.col("sales_agent").eqNullSafe(F.col("_team_agent")), "left").join(
-        catalog, F.col("product") == F.col("_catalog_product"), "left"
+        catalog, F.col("product").eqNullSafe(F.col("_catalog_product")), "left"
     )
     if with_accounts:
         joined = joined.join(accounts, F.col("account") == F.col("_account_key"), "left")
@@ -192,7 +187,7 @@ def joined_deals(
             ),
         }
     )
-    return joined.select(*[c for c in MASTER_COLUMNS if c != "agent_win_rate"], ROW_KEY)
+    return joined.select(*[c for c in MASTER_COLUMNS if c in joined.columns], ROW_KEY)
 
 
 def agent_win_rates(deals: DataFrame) -> DataFrame:
@@ -265,7 +260,7 @@ def build_master(
             "revenue": F.rint(F.col("revenue") * rate),
         }
     )
-    return converted.select(*[c for c in MASTER_COLUMNS if c in columns], ROW_KEY)
+    return converted.select(*[c for c in MASTER_COLUMNS if c in columns and c in converted.columns], ROW_KEY)
 
 
 def column_medians_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ joined AS (
          CASE WHEN c.deal_stage = 'Won' THEN 1 ELSE 0 END AS is_won
   FROM closed c
   LEFT JOIN teams t ON c.sales_agent IS NOT DISTINCT FROM t.sales_agent
-  LEFT JOIN catalog p ON c.product = p.product
+  LEFT JOIN catalog p ON c.product IS NOT DISTINCT FROM p.product
   LEFT JOIN accts a ON c.account = a.account
 ),
 agent_rates AS (

@@ -12,7 +12,7 @@ from dealcraft.operators.ranks import in_ranges
 from dealcraft.plans.deal_lines import closed_deals_query
 from dealcraft.plans.forecast import forecast_features_from_master
 from dealcraft.plans.marts import build_monthly_revenue, load_master
-from dealcraft.plans.master import IMPUTED_COLUMNS, MASTER_COLUMNS, build_master, joined_deals
+from dealcraft.plans.master import IMPUTED_COLUMNS, ROW_KEY, build_master, joined_deals
 from dealcraft.plans.master_sql import (
     monthly_features_sql,
     over_master,
@@ -331,7 +331,7 @@ def parent_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each input table and each stage of cleaning and forecasting."""
     tables = load_crm_tables(spark, data_dir)
-    master = build_master(tables).select(*MASTER_COLUMNS)
+    master = build_master(tables).drop(ROW_KEY)
     stages = [
         (name, tables.raw(name), len(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").columns))
         for name in ("sales_pipeline", "sales_teams", "products", "accounts")

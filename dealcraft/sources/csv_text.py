@@ -6,6 +6,10 @@ or a line break (quotes doubled), null as an empty field, blanks kept as they ar
 Reading: fields are bound to columns by header name, not position, and typed with the
 declared schema. A field that is empty or exactly ``NA``, ``N/A``, ``NaN`` or ``null``
 is missing; any other text, blanks included, is kept.
+
+A text line has no stored position. Its identity is a hash of its fields instead, which
+stays the same however files are cut, ordered or read. Copies of a line share it: they are
+equal in everything, so it doesn't matter which of them a job picks.
 """
 
 from __future__ import annotations
@@ -14,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealcraft.sources.tables import require_columns, typed
+from dealcraft.sources.tables import (
+    CRM_SCHEMAS,
+    LINE_ID,
+    CrmTables,
+    read_table,
+    require_columns,
+    schema_of,
+    typed,
+)
 
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -39,12 +51,30 @@ def read_semicolon_csv(
     spark: SparkSession, path: str, schema: StructType, required=()
 ) -> DataFrame:
     """Read semicolon-separated text, binding columns by header name and typing them."""
+    raw = _read_fields(spark, path)
+    require_columns(raw.columns, required, f"text table {path}")
+    return typed(raw, schema)
+
+
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, with missing values as null."""
     raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", True).csv(path)
-    require_columns(raw, required, f"text table {path}")
-    cleaned = raw.select(
-        *[
-            F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c)
-            for c in raw.columns
-        ]
-    )
-    return typed(cleaned, schema)
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(*NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def load_text_exports(spark: SparkSession, text_dir: str, name_map_dir: str | None = None) -> CrmTables:
+    """The CRM tables from ``<text_dir>/<name>.csv``, each a file or a folder of files.
+
+    Name maps are kept by hand, not exported: with ``name_map_dir``, that table is read as
+    stored there.
+    """
+    tables = {}
+    for name in CRM_SCHEMAS:
+        if name == "name_map" and name_map_dir:
+            tables[name] = read_table(spark, name_map_dir, name)
+            continue
+        raw = _read_fields(spark, f"{text_dir.rstrip('/')}/{name}.csv")
+        lines = typed(raw, schema_of(name, raw.columns))
+        identity = F.struct(F.lit(name).alias("file"), F.xxhash64(*lines.columns).alias("row"))
+        tables[name] = lines.withColumn(LINE_ID, identity)
+    return CrmTables(**tables)

@@ -1,15 +1,17 @@
 """Declared schemas and loading of the five CRM input tables.
 
 Each table is read from ``<data_dir>/<name>.parquet``, checked for its required columns,
-and typed by name with the declared schema. Every line also gets a stable identity,
-``_line``: the file it came from and its row position in that file. Repeated lines are
-common in the exports, and several jobs must treat copies as separate rows (for example
-when drawing a random city per line or splitting rows into train and test) without
-depending on how Spark happened to partition the data.
+and typed by name with the declared schema. A CRM may record no managers or no product
+series: those columns are then missing in everything built on the tables. Every line also
+gets a stable identity, ``_line``: the file of the table it came from and its row position
+in that file. Repeated lines are common in the exports, and several jobs must treat copies
+as separate rows (for example when drawing a random city per line or splitting rows into
+train and test) without depending on how Spark happened to partition the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,9 @@ CRM_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Columns that not every CRM records; without them, the master and what follows lack them too.
+OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {"sales_teams": ("manager",), "products": ("series",)}
+
 # Columns without which a table cannot be used at all; the rest may be absent in an
 # export and are then read as null.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -80,16 +85,15 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
         "close_date",
         "close_value",
     ),
-    "sales_teams": ("sales_agent", "manager", "regional_office"),
-    "products": ("product", "series", "sales_price"),
+    "sales_teams": ("sales_agent", "regional_office"),
+    "products": ("product", "sales_price"),
     "accounts": ("account", "sector", "revenue", "employees"),
     "name_map": ("kind", "source_name", "target_name"),
 }
 
 
-def require_columns(df: DataFrame, columns, what: str) -> None:
-    """Raise ``ValueError`` naming every required column that ``df`` lacks."""
-    present = set(df.columns)
+def require_columns(present: Sequence[str], columns: Sequence[str], what: str) -> None:
+    """Raise ``ValueError`` naming every required column that is not ``present``."""
     missing = [c for c in columns if c not in present]
     if missing:
         raise ValueError(f"{what} is missing required column(s): {', '.join(missing)}")
@@ -110,17 +114,23 @@ def typed(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> Data
     return df.select(*cols, *keep)
 
 
+def schema_of(name: str, columns: Sequence[str]) -> StructType:
+    """The declared schema of a table that has ``columns``, without optional ones it lacks."""
+    require_columns(columns, REQUIRED_COLUMNS[name], f"table {name}")
+    optional = OPTIONAL_COLUMNS.get(name, ())
+    return StructType([f for f in CRM_SCHEMAS[name] if f.name in columns or f.name not in optional])
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, with_line_id: bool = True
 ) -> DataFrame:
     """Read one CRM table with its declared types, plus the ``_line`` identity struct."""
     raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    require_columns(raw, REQUIRED_COLUMNS[name], f"table {name}")
-    schema = CRM_SCHEMAS[name]
+    schema = schema_of(name, raw.columns)
     if not with_line_id:
         return typed(raw, schema)
     line = F.struct(
-        F.col("_metadata.file_name").alias("file"),
+        F.substring_index("_metadata.file_path", f"/{name}.parquet", -1).alias("file"),
         F.col("_metadata.row_index").alias("row"),
     )
     return typed(raw.withColumn(LINE_ID, line), schema, keep=(LINE_ID,))

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +49,12 @@ def read_deal_stream(
         # A single file: the stream source treats a plain path as its base folder, so
         # name the file through a one-file glob and let its folder be the base.
         path = f"{path[:-1]}[{path[-1]}]"
-    lines = reader.parquet(path)
-    require_columns(lines, REQUIRED_COLUMNS["sales_pipeline"], "deal stream")
-    return typed(lines, PIPELINE_SCHEMA)
+    try:
+        arrived = spark.read.parquet(path).columns
+    except AnalysisException:  # no file has arrived yet
+        arrived = PIPELINE_SCHEMA.names
+    require_columns(arrived, REQUIRED_COLUMNS["sales_pipeline"], "deal stream")
+    return typed(reader.parquet(path), PIPELINE_SCHEMA)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -112,6 +112,14 @@ def test_marts(golden_master):
     assert detail["deal1"]["agent_win_rate"] == 50.0
 
 
+def test_deals_without_a_product_match_catalog_lines_without_one(spark, scratch):
+    deals = [("deal1", "Agent A", None, "Acme", "Won", "20/10/2016", "01/03/2017", 30.0)]
+    catalog = [*PRODUCTS, (None, "Other", 40.0)]
+    write_crm_tables(spark, scratch, {"sales_pipeline": deals, "sales_teams": TEAMS, "products": catalog})
+    row = build_master(load_crm_tables(spark, scratch)).first()
+    assert (row["product"], row["series"], row["sales_price"], row["discount_rate"]) == (None, "Other", 3320.0, 0.25)
+
+
 def test_missing_required_column_fails(spark, scratch):
     write_crm_tables(spark, scratch, {})
     spark.createDataFrame([("x",)], "opportunity_id string").write.mode("overwrite").parquet(

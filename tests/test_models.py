@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealcraft.plans import classify
+from dealcraft.plans import classify, forecast, jobs
 from dealcraft.plans.classify import (
     DEFAULT_CLASSIFIER,
     LABEL,
     classifier_rows,
     classify_from_master,
-    score_with_saved_model,
+    saved_for_scoring,
+    score_deals,
     split_rows,
     train_classifiers,
 )
@@ -94,13 +95,13 @@ def test_classifier_hold_out_and_saved_model(spark, master, scratch):
     m = rows.count()
     assert results.count() == math.ceil(0.2 * m)
     assert results.where((F.col("gbt_win_prob") < 0) | (F.col("gbt_win_prob") > 1)).count() == 0
-    scored = score_with_saved_model(spark, scratch, rows)
+    scored = score_deals(master, *saved_for_scoring(spark, scratch))
     assert scored.count() == m
     assert scored.where((F.col("win_prob") < 0) | (F.col("win_prob") > 1)).count() == 0
     # The reloaded model reproduces the hold-out probabilities of the trained one.
-    held = results.groupBy("opportunity_id", "actual", "gbt_win_prob").count()
+    held = results.fillna("none", "opportunity_id").groupBy("opportunity_id", "actual", "gbt_win_prob").count()
     again = (
-        scored.withColumn("gbt_win_prob", F.rint(F.col("win_prob") * 100) / 100)
+        scored.fillna("none", "opportunity_id").withColumn("gbt_win_prob", F.rint(F.col("win_prob") * 100) / 100)
         .groupBy("opportunity_id", F.col(LABEL).alias("actual"), "gbt_win_prob")
         .count()
     )
@@ -135,6 +136,74 @@ def test_refresh_resumes_after_a_stop(spark, data_root, scratch):
     assert counts["mart_deals"] == counts["master"]
 
 
+def test_deals_of_new_products_get_a_score(spark, master):
+    codes = classify.category_codes_from_master(master)
+    known = codes.where("not (column_name = 'product' and code > 2)")
+    rows = classifier_rows(master, classify.with_newer_values(known, master))
+    assert rows.count() == classifier_rows(master).count()
+    assert rows.agg(F.max("product_code")).first()[0] == 3
+
+
+def test_an_interrupted_save_is_not_used(spark, master, scratch):
+    assert classify.saved_for_scoring(spark, scratch) is None
+    classify.train_for_scoring(master, scratch, SMALL_CLASSIFIER)
+    model, codes = classify.saved_for_scoring(spark, scratch)
+    with pytest.raises(AttributeError):  # stands for a save that stops before the codes are written
+        classify.save_for_scoring(model, None, scratch)
+    assert classify.saved_for_scoring(spark, scratch)[0].uid == model.uid
+    assert classify.saved_for_scoring(spark, scratch)[1].count() == codes.count()
+
+
+def test_model_reports(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    found = {}
+    for r in jobs.feature_importances(spark, data, SMALL_FORECAST, SMALL_CLASSIFIER).collect():
+        found.setdefault(r.model, {})[r.feature] = r.importance
+    assert {m: len(v) for m, v in found.items()} == {"boosted_forecast": 8, "boosted_classifier": 8}
+    assert all(min(v.values()) >= 0 and sum(v.values()) == pytest.approx(1) for v in found.values())
+    both = classify.classifier_forest_importances(spark, data, SMALL_CLASSIFIER).toPandas().set_index("feature")
+    assert both.boosted_importance.to_dict() == pytest.approx(found["boosted_classifier"])
+    assert both.forest_importance.sum() == pytest.approx(1)
+
+    evaluated = {(r.model, r.metric): r.value for r in classify.win_classifier_evaluation(spark, data, SMALL_CLASSIFIER).collect()}
+    assert {m for m, _ in evaluated} == {"forest", "boosted"}
+    assert all(0 <= v <= 1 for v in evaluated.values()) and evaluated["boosted", "auc"] > 0.5
+
+    small = replace(SMALL_CLASSIFIER, boost_rounds=3, folds=3)
+    folds = classify.win_classifier_cross_validation(spark, data, small).toPandas()
+    assert folds.test_rows.max() - folds.test_rows.min() <= 2 and len(folds) == 3
+    assert folds.mean_accuracy[0] == pytest.approx(folds.accuracy.mean())
+    assert folds.sd_accuracy[0] == pytest.approx(folds.accuracy.std(ddof=0))
+
+
+def test_predictions_beside_actual_months(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    rows = forecast.actual_vs_predicted(spark, data, SMALL_FORECAST).collect()
+    months = {r.close_yearmonth: r.total_revenue for r in forecast.forecast_features(spark, data).collect()}
+    assert {(r.close_yearmonth, r.model): r.actual for r in rows} == {
+        (m, model): v for m, v in months.items() for model in ("linear", "forest", "boosted")
+    }
+    assert all((r.predicted is None) == (r.split == "train") for r in rows)
+    assert all(r.actual_crore == r.actual / 1e7 for r in rows)
+    residuals = {(r.month, r.model): r for r in forecast.forecast_residuals(spark, data, SMALL_FORECAST).collect()}
+    for r in rows:
+        if r.split == "test":
+            found = residuals.pop((r.close_yearmonth, r.model))
+            assert found.error == r.actual - r.predicted
+            assert found.error_pct == pytest.approx(100 * found.error / r.actual, abs=0.051)
+    assert not residuals
+
+
+def test_backtest_needs_a_training_month(spark):
+    names = ("close_yearmonth string", "split string", "total_revenue double", *(f"{c} double" for c in forecast.FORECAST_FEATURES))
+    values = [1.0] * len(forecast.FORECAST_FEATURES)
+    months = spark.createDataFrame([("2025-01", "train", 5.0, *values), ("2025-02", "test", 6.0, *values)], ", ".join(names))
+    (row,) = run_backtest(months, SMALL_FORECAST).results.collect()
+    assert (row.month, row.lr_predicted, row.rf_predicted, row.gbt_predicted) == ("2025-02", 5.0, 5.0, 5.0)
+    with pytest.raises(ValueError, match="two usable months"):
+        run_backtest(months.where("split = 'test'"), SMALL_FORECAST)
+
+
 def test_scoring_trains_only_without_a_saved_model(spark, data_root, scratch, monkeypatch):
     data = f"{data_root}/sf0.001"
     first = classify.batch_score_deals(spark, data, scratch, SMALL_CLASSIFIER).collect()
