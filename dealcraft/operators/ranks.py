@@ -53,6 +53,29 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("_column", "_value")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    found = _medians(counts)
+
+    def result(c):
+        own = F.col("_column") == c
+        median, number = (F.max(F.when(own, F.col(x))) for x in ("median", "non_null"))
+        return F.struct(median.alias("median"), F.coalesce(number, F.lit(0)).alias("non_null")).alias(c)
+
+    return found.agg(*[result(c) for c in columns])
+
+
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact ``median`` of each group's values, for few groups of any size.
+
+    Groups and values must not be null.
+    """
+    counts = df.groupBy(F.col(group).alias("_column"), F.col(value).cast("double").alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return _medians(counts).select(F.col("_column").alias(group), "median")
+
+
+def _medians(counts: DataFrame) -> DataFrame:
+    """``median`` and ``non_null`` per ``_column``, from the number ``_n`` of each ``_value``."""
     within = Window.partitionBy("_column", "_range").orderBy("_value")
     reached = in_ranges(counts, "_column", "_value", "_n").withColumn(
         "_reached", F.col("_before") + F.sum("_n").over(within)
@@ -62,13 +85,6 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.min(F.when(F.col("_reached") >= rank, F.col("_value")))
 
     lower, upper = F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1
-    found = reached.groupBy("_column").agg(
+    return reached.groupBy("_column").agg(
         (middle(lower) * 0.5 + middle(upper) * 0.5).alias("median"), F.max("_size").alias("non_null")
     )
-
-    def result(c):
-        own = F.col("_column") == c
-        median, number = (F.max(F.when(own, F.col(x))) for x in ("median", "non_null"))
-        return F.struct(median.alias("median"), F.coalesce(number, F.lit(0)).alias("non_null")).alias(c)
-
-    return found.agg(*[result(c) for c in columns])

@@ -235,7 +235,7 @@ closed AS (SELECT sales_agent, product, coalesce(account, 'Unknown') AS account
 team_miss AS (SELECT sales_agent AS k FROM closed c WHERE NOT EXISTS
               (SELECT 1 FROM teams t WHERE t.sales_agent IS NOT DISTINCT FROM c.sales_agent)),
 product_miss AS (SELECT product AS k FROM closed c WHERE NOT EXISTS
-                 (SELECT 1 FROM catalog p WHERE p.product = c.product)),
+                 (SELECT 1 FROM catalog p WHERE p.product IS NOT DISTINCT FROM c.product)),
 account_miss AS (SELECT account AS k FROM closed c WHERE NOT EXISTS
                  (SELECT 1 FROM accounts a WHERE a.account = c.account))
 SELECT 'team' AS dimension, count(*) AS unmatched_lines,

@@ -23,6 +23,7 @@ alternative.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -378,11 +379,14 @@ def saved_for_scoring(spark: SparkSession, folder: str) -> tuple[GBTClassificati
 
 
 def trained_for_scoring(
-    spark: SparkSession, master: DataFrame, folder: str, settings: ClassifierSettings = DEFAULT_CLASSIFIER
+    spark: SparkSession,
+    master: Callable[[], DataFrame],
+    folder: str,
+    settings: ClassifierSettings = DEFAULT_CLASSIFIER,
 ) -> tuple[GBTClassificationModel, DataFrame]:
     """The saved boosted classifier and its codes; trained first only where none is saved."""
     if saved_for_scoring(spark, folder) is None:
-        train_for_scoring(master, folder, settings)
+        train_for_scoring(master(), folder, settings)
     return saved_for_scoring(spark, folder)
 
 
@@ -410,7 +414,7 @@ def batch_score_deals(
     """
     folder = (output_dir or model_folder(spark, "win_classifier", data_dir)).rstrip("/")
     master = cut_lineage(load_master(spark, data_dir))
-    model, codes = trained_for_scoring(spark, master, folder, settings)
+    model, codes = trained_for_scoring(spark, lambda: master, folder, settings)
     return score_deals(master, model, codes)
 
 

@@ -24,7 +24,12 @@ def closed_deals_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each deal: no repeated lines, no open copies of closed deals."""
-    lines = load_crm_tables(spark, data_dir).raw("sales_pipeline").select(*PIPELINE_COLUMNS).distinct()
+    return current_lines(load_crm_tables(spark, data_dir).raw("sales_pipeline"))
+
+
+def current_lines(exported: DataFrame) -> DataFrame:
+    """Distinct deal lines, without open ones of deals that have since closed."""
+    lines = exported.select(*PIPELINE_COLUMNS).distinct()
     closed = F.coalesce(F.col("deal_stage").isin("Won", "Lost"), F.lit(False))
     settled = lines.where(closed)
     still_open = lines.where(~closed).join(settled.select("opportunity_id"), "opportunity_id", "left_anti")

@@ -18,12 +18,13 @@ Models, all with the production settings:
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,8 +168,10 @@ class LinearFit:
             out = out + F.lit(b) * ((F.col(c).cast("double") - F.lit(m)) / F.lit(s))
         return out
 
-    def to_json(self) -> str:
-        return json.dumps(self.__dict__)
+    def predict(self, values: Sequence[float]) -> float:
+        """The prediction for one row of feature values."""
+        scaled = (b * (v - m) / s for v, m, s, b in zip(values, self.means, self.scales, self.coefficients, strict=True))
+        return self.intercept + sum(scaled)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the scaling and coefficients as a one-row-per-feature Parquet table."""
@@ -241,6 +244,26 @@ class Backtest:
     boosted: object
 
 
+def _forest(settings: ForecastSettings) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_max_depth,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    )
+
+
+def _boosted(settings: ForecastSettings) -> GBTRegressor:
+    return GBTRegressor(
+        maxIter=settings.boost_rounds,
+        stepSize=settings.boost_rate,
+        maxDepth=settings.boost_depth,
+        subsamplingRate=settings.boost_row_share,
+        featureSubsetStrategy=str(settings.boost_feature_share),
+        seed=settings.seed,
+    )
+
+
 def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> Backtest:
     """Train the three regressors on the 'train' months and predict the 'test' months.
 
@@ -255,21 +278,7 @@ def run_backtest(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
     train_vec = assembler.transform(train).select("features", F.col(FORECAST_TARGET).alias("label"))
     train_vec = train_vec.persist()
     linear = fit_linear(train)
-    forest_estimator = RandomForestRegressor(
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_max_depth,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    )
-    boosted_estimator = GBTRegressor(
-        maxIter=settings.boost_rounds,
-        stepSize=settings.boost_rate,
-        maxDepth=settings.boost_depth,
-        subsamplingRate=settings.boost_row_share,
-        featureSubsetStrategy=str(settings.boost_feature_share),
-        seed=settings.seed,
-    )
-    forest, boosted = fit_all([(forest_estimator, train_vec), (boosted_estimator, train_vec)])
+    forest, boosted = fit_all([(_forest(settings), train_vec), (_boosted(settings), train_vec)])
     train_vec.unpersist()
 
     test = assembler.transform(split.where(F.col("split") == "test"))
@@ -383,6 +392,55 @@ def actual_vs_predicted(
     )
 
 
+#: Features whose future values follow from earlier revenue.
+KNOWN_AHEAD = ("time_index", "lag_1", "lag_2", "lag_3", "rolling_mean_3")
+HORIZON = 12
+
+
+def continued(predict: Callable[[list[float]], float], recent: Sequence[float], time_index: int, months: int) -> list[float]:
+    """Forecasts month by month: each one is then taken as observed for the next."""
+    revenue = list(recent)
+    for step in range(1, months + 1):
+        lags = revenue[:-4:-1]
+        revenue.append(predict([time_index + step, *lags, sum(lags) / 3]))
+    return revenue[len(recent) :]
+
+
+def forecast_ahead(features: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST, months: int = HORIZON) -> DataFrame:
+    """Won revenue of the calendar months after the last one, by models trained on all usable months."""
+    features = features.select(MONTH, FORECAST_TARGET, *KNOWN_AHEAD).persist()  # one row per month
+    last = features.orderBy(F.desc(MONTH)).first()
+    if last is None:
+        raise ValueError("a revenue forecast needs a usable month")
+    assembler = VectorAssembler(inputCols=list(KNOWN_AHEAD), outputCol="features")
+    vectors = assembler.transform(features).select("features", F.col(FORECAST_TARGET).alias("label"))
+    linear = fit_linear(features, KNOWN_AHEAD)
+    forest, boosted = fit_all([(_forest(settings), vectors), (_boosted(settings), vectors)])
+    low, high = features.agg(F.min(FORECAST_TARGET), F.max(FORECAST_TARGET)).first()
+    features.unpersist()
+
+    recent = [last["lag_2"], last["lag_1"], last[FORECAST_TARGET]]
+    predictors = (
+        linear.predict,
+        lambda values: min(max(forest.predict(Vectors.dense(values)), low), high),
+        lambda values: boosted.predict(Vectors.dense(values)),
+    )
+    ahead = [continued(predict, recent, last["time_index"], months) for predict in predictors]
+    rows = [(last[MONTH], n + 1, *map(float, values)) for n, values in enumerate(zip(*ahead, strict=True))]
+    table = features.sparkSession.createDataFrame(rows, "last string, horizon int, lr double, rf double, gbt double")
+    month = F.date_format(F.add_months(F.to_date(F.concat("last", F.lit("-01"))), F.col("horizon")), "yyyy-MM")
+    return table.select(
+        month.alias("month"), "horizon", *[round_half_even(m, 0).alias(f"{m}_predicted") for m in ("lr", "rf", "gbt")]
+    )
+
+
+def future_revenue_forecast(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """Won revenue of the twelve months after the last observed one, by three models."""
+    return forecast_ahead(forecast_features_from_master(load_master(spark, data_dir, *SERIES_INPUT)), settings)
+
+
 def boosted_forecast_importances(split: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST):
     """(feature, importance) pairs of the boosted forecaster trained on the 'train' months."""
     backtest = run_backtest(split, settings)

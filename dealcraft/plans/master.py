@@ -140,13 +140,22 @@ def cleaned_accounts(tables: CrmTables, settings: MasterSettings = DEFAULT_SETTI
     )
 
 
+def _single_lines(dimension: DataFrame, key: str) -> DataFrame:
+    """One line per key, with the smallest value of each other column."""
+    return dimension.groupBy(key).agg(*[F.min(c).alias(c) for c in dimension.columns if c != key])
+
+
 def joined_deals(
-    tables: CrmTables, settings: MasterSettings = DEFAULT_SETTINGS, with_accounts: bool = True
+    tables: CrmTables,
+    settings: MasterSettings = DEFAULT_SETTINGS,
+    with_accounts: bool = True,
+    repeat: bool = True,
 ) -> DataFrame:
     """Closed deals joined to their dimensions, with derived features, before gap filling.
 
     Amounts are still in USD. Columns are those of the master plus ``_row_key``. Without
     accounts, their columns are null and a deal isn't repeated for each line of its account.
+    Unless they ``repeat``, deals join one line of each dimension at most.
     """
     deals = closed_deals(recoded_deal_lines(tables, settings), settings.closed_stages)
 
@@ -164,6 +173,10 @@ def joined_deals(
         F.col(LINE_ID).alias("_account_line"),
     )
 
+    if not repeat:
+        teams, catalog = _single_lines(teams, "_team_agent"), _single_lines(catalog, "_catalog_product")
+        accounts = _single_lines(accounts, "_account_key")
+
     joined = deals.join(teams, F.col("sales_agent").eqNullSafe(F.col("_team_agent")), "left").join(
         catalog, F.col("product").eqNullSafe(F.col("_catalog_product")), "left"
     )

@@ -20,12 +20,12 @@ from pyspark.sql.types import StructType
 
 from dealcraft.sources.tables import (
     CRM_SCHEMAS,
-    LINE_ID,
     CrmTables,
     read_table,
     require_columns,
     schema_of,
     typed,
+    with_content_identity,
 )
 
 # Field texts read as missing values.
@@ -74,7 +74,5 @@ def load_text_exports(spark: SparkSession, text_dir: str, name_map_dir: str | No
             tables[name] = read_table(spark, name_map_dir, name)
             continue
         raw = _read_fields(spark, f"{text_dir.rstrip('/')}/{name}.csv")
-        lines = typed(raw, schema_of(name, raw.columns))
-        identity = F.struct(F.lit(name).alias("file"), F.xxhash64(*lines.columns).alias("row"))
-        tables[name] = lines.withColumn(LINE_ID, identity)
+        tables[name] = with_content_identity(typed(raw, schema_of(name, raw.columns)), name)
     return CrmTables(**tables)

@@ -136,6 +136,12 @@ def read_table(
     return typed(raw.withColumn(LINE_ID, line), schema, keep=(LINE_ID,))
 
 
+def with_content_identity(lines: DataFrame, name: str) -> DataFrame:
+    """Identify lines that have no stored position by a hash of their fields; copies share it."""
+    identity = F.struct(F.lit(name).alias("file"), F.xxhash64(*lines.columns).alias("row"))
+    return lines.withColumn(LINE_ID, identity)
+
+
 @dataclass(frozen=True)
 class CrmTables:
     """The five raw inputs, typed, each with its ``_line`` identity column."""
