@@ -13,6 +13,8 @@
 
 The result is the same at any order of rows: components of confirmed links. Texts without
 words have empty sets and are linked with nothing. Documents without id are never linked.
+Rows that share an id are one document with several texts: it has the links of all of them,
+and each of its rows says so.
 """
 
 from __future__ import annotations
@@ -192,7 +194,10 @@ def find_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5) ->
     centres = members.groupBy("bucket").agg(F.min("a").alias("centre"), F.count("*").alias("n"))
     shared = members.join(centres.where("n > 1"), "bucket").select("bucket", "centre", "a").checkpoint()
     stars = shared.where("a != centre").select(F.col("centre").alias("a"), F.col("a").alias("b")).distinct()
-    links = _confirmed(stars.checkpoint(), docs, size).checkpoint()
+    links = _confirmed(stars.checkpoint(), docs, size)
+    copies = usable.select("doc_id", "digest").join(groups.select("digest", "a"), "digest").select("doc_id", "a").checkpoint()
+    several = copies.groupBy("doc_id").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    links = links.unionByName(copies.join(several, "doc_id").where("a != b").select("b", "a").distinct()).checkpoint()
 
     found = components(links, "a", "b").withColumnRenamed("node", "a")
     labelled = shared.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
@@ -213,10 +218,9 @@ def find_near_duplicates(docs: DataFrame, key: str, text: str, size: int = 5) ->
     more = compared.applyInArrow(_across, "a long, b long")
 
     final = components(links.unionByName(more), "a", "b").withColumnRenamed("node", "a")
-    copies = usable.select("doc_id", "digest").join(groups.select("digest", "a"), "digest")
-    placed = copies.join(final, "a", "left").select(
-        "doc_id", F.coalesce("component", "a").alias("component_id")
-    ).distinct()
+    placed = copies.join(final, "a", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "a")).alias("component_id")
+    )
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(placed, "doc_id", "left").select(
         "doc_id",

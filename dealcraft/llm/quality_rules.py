@@ -1,10 +1,15 @@
 """Quality rules whose limits adapt to each language and source.
 
 Fixed limits fit one corpus and fail on the next. Here each measure of a document is
-compared with a fence drawn from the documents of the same language and source: the upper
-quartile plus a multiple of the distance to the median. Quartiles come from KLL sketches,
-which Spark merges across tasks, and once more across sources for groups too small to
-judge alone. Everything is built from SQL functions, without Python in the data path.
+compared with a fence drawn from the documents of the same language and source: an upper
+quantile plus a multiple of its distance to the median. Quantiles come from KLL sketches,
+which Spark merges across tasks, and once more across sources. A group's fence is averaged
+with that of its language, which weighs as much as ``LANGUAGE_WEIGHT`` documents, so small
+groups lean on their language. Everything is built from SQL functions, without Python in the
+data path.
+
+Most documents have no symbols and no repeated lines at all, so that their quantiles don't
+spread. For these measures, values below a small limit are always accepted.
 
 A document also fails on two plain grounds: fewer than ten words, or more than a fifth of
 its words in repeated five-word windows.
@@ -25,12 +30,13 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
-#: Groups with fewer documents use the fence of all documents of the language.
-LEAST_GROUP = 200
-#: Measures held against a fence, with the lowest fence that is ever drawn.
-FENCED = {"symbols_per_char": 0.02, "chars_per_word": 12.0, "duplicate_line_share": 0.2}
-#: Distance of the fence from the upper quartile, in distances from median to upper quartile.
-REACH = 6.0
+LANGUAGE_WEIGHT = 200
+#: Measures held against a fence, with the values that are accepted in any case.
+FENCED = {"symbols_per_char": 0.02, "chars_per_word": 0.0, "duplicate_line_share": 0.2}
+#: The upper quantile, and the distance of the fence from it, in distances from the median to it.
+UPPER, REACH = 0.85, 8.0
+#: That distance counts as this share of the median at least.
+LEAST_SPREAD = 0.04
 
 
 def _repeated_words() -> Column:
@@ -102,16 +108,19 @@ def fences(measured: DataFrame, lang: str, source: str) -> DataFrame:
     sketches = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(x.cast("double"), F.lit(400)).alias(k) for k, x in _fenced().items()],
-    )
+    ).checkpoint()  # few rows, which are read twice below, unlike the texts
     wide = sketches.groupBy("_lang").agg(
         *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in FENCED]
     ).withColumnRenamed("_lang", "_all_lang")
     both = sketches.join(wide, F.col("_lang").eqNullSafe(F.col("_all_lang")))
 
+    def drawn(sketch: str) -> Column:
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(p)) for p in (0.5, UPPER))
+        return upper + REACH * F.greatest(upper - middle, LEAST_SPREAD * middle)
+
     def fence(k: str) -> Column:
-        own = F.when(F.col("n") >= LEAST_GROUP, F.col(k)).otherwise(F.col(f"all_{k}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(own, F.lit(p)) for p in (0.5, 0.75))
-        return F.greatest(upper + REACH * (upper - middle), F.lit(FENCED[k]))
+        both = F.col("n") * drawn(k) + LANGUAGE_WEIGHT * drawn(f"all_{k}")
+        return F.greatest(both / (F.col("n") + LANGUAGE_WEIGHT), F.lit(FENCED[k]))
 
     return both.select("_lang", "_source", *[fence(k).alias(f"_most_{k}") for k in FENCED])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,15 @@ def test_near_duplicates_are_linked_through_others(spark):
     assert all(r.kept == (r.component_id == r.doc_id) for r in got)
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    one, two, three = (sentence(n, 50) for n in (20, 21, 22))
+    rows = [(7, one), (3, one), (7, two), (5, two), (7, two), (9, three), (9, three), (None, one), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.component_id, r.kept) for r in find_near_duplicates(docs, "doc_id", "text").collect()]
+    want = [(3, 3, True), (5, 3, False), *[(7, 3, False)] * 4, *[(9, 9, True)] * 2, (None, None, True)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_edited_benchmark_items_are_found_where_they_stand(spark):
     item = sentence(5, 40)
     edited = item.replace(item[30:34], "zz").replace(item[90:92], "qqq")
@@ -169,6 +179,35 @@ def test_quality_rules_count_repeats_and_reject_junk(spark):
     assert (got[13].n_repeat_words, got[14].n_dup_lines) == (10, 2)
 
 
+def test_fences_follow_each_language_and_source(spark):
+    long_words = lambda n, size: " ".join("x" * (size + (n + i) % 3) for i in range(40))
+    texts = [(long_words(n, 4), "en", "a") for n in range(300)] + [(long_words(n, 20), "de", "b") for n in range(300)]
+    texts += [(long_words(1, 20), "en", "a"), (long_words(1, 4), "de", "b"), (long_words(1, 60), "de", "b")]
+    rows = [(n, " ".join(f"{w}{k}" for k, w in enumerate(t.split())), lang, source) for n, (t, lang, source) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    got = {r.doc_id: r.quality.kept for r in apply_quality_rules(docs, "text", "lang", "source").collect()}
+    assert [n for n, kept in got.items() if not kept] == [600, 602]
+
+
+def test_quality_counts_match_a_plain_count(spark):
+    rng = np.random.default_rng(8)
+    parts = ["a", "bc", "a b", " ", "\n", "\t", "#", "é|é", "one two three four five", "*", "\x0b"]
+    texts = ["".join(rng.choice(parts, 40)) for _ in range(60)] + ODD
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.quality for r in apply_quality_rules(docs, "text", "lang", "source").collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        many = Counter(windows)
+        repeated = {k + n for k, w in enumerate(windows) if many[w] > 1 for n in range(5)}
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        counts = (len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"))
+        q = got[i]
+        assert (q.n_words, q.word_chars, q.n_symbols) == counts
+        assert (q.n_dup_lines, q.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert q.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
 def test_word_scores_match_plain_counts_and_any_word_can_be_spelled(spark):
     pieces = {bytes([c]): math.log(0.001) for c in range(256)} | {b" wo": math.log(0.1), b"rd": math.log(0.2)}
     texts = ["Word other word", "word new", None, "x" * 3000]
