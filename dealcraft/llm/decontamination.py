@@ -242,18 +242,43 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     return found
 
 
+def _pieces(text: bytes, margin: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """A text in pieces of about ``SCAN_BYTES``: where each begins, and which starts it answers for.
+
+    Pieces overlap, so that whatever starts in the given range stands whole in its piece.
+    """
+    step = max(SCAN_BYTES, margin)
+    for begin in range(0, max(1, len(text) - 2 * margin), step):
+        last = begin + step >= len(text) - 2 * margin
+        piece = text[begin:] if last else text[begin : begin + step + 2 * margin]
+        yield begin, begin + margin if begin else 0, len(text) if last else begin + step + margin, piece
+
+
+def _characters(text: bytes, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places, counted in characters."""
+    first = np.append((np.frombuffer(text, np.uint8) & 0xC0) != 0x80, True)
+    before = np.cumsum(first) - 1  # inside a character, those before it
+    return [(int(before[a]), int(before[b])) for a, b in places]
+
+
 def _scan(items: list[tuple[int, str]]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Items(items)  # built here, as its tables outweigh the items
+        margin = 2 * max(len(t.encode()) for _, t in items) + 16
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), column_bytes(pa.chunked_array([batch["text"]]))
-            part = np.cumsum([len(t) for t in texts]) // SCAN_BYTES
+            pieces = [(i, *piece) for i, t in enumerate(texts) for piece in _pieces(t, margin)]
+            part = np.cumsum([len(piece[-1]) for piece in pieces]) // SCAN_BYTES
+            found: dict[int, list] = {}
+            for some in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(part)) + 1):
+                for n, item_id, start, end, edits in known.found_in([pieces[i][-1] for i in some]):
+                    row, begin, low, high, _ = pieces[some[n]]
+                    if low <= begin + start < high:
+                        found.setdefault(row, []).append((item_id, begin + start, begin + end, edits))
             rows = []
-            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-                chosen = [texts[i] for i in some]
-                for doc, item_id, start, end, edits in known.found_in(chosen):
-                    chars = [len(chosen[doc][:n].decode("utf-8", "ignore")) for n in (start, end)]
-                    rows.append((ids[some[doc]], item_id, *chars, edits))
+            for row, leaks in found.items():
+                chars = _characters(texts[row], [leak[1:3] for leak in leaks])
+                rows += [(ids[row], x[0], *c, x[3]) for x, c in zip(leaks, chars, strict=True)]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             names = ["doc_id", "item_id", "start", "end", "edits"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

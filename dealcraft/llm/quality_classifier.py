@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from dealcraft.llm.rows import carry, restore
 
-#: Most labelled documents, and most unlabelled ones, that training reads.
-LABELLED, POOL = 20_000, 10_000
 ROUNDS = 2
 #: How sure a classifier has to be before the other one learns from it.
 SURE = 0.98
@@ -116,7 +114,7 @@ def _with_odds(judged: DataFrame, odds: VectorAssembler) -> DataFrame:
     return odds.transform(judged.withColumns({"word_odds": _odds("word"), "page_odds": _odds("page")}))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
+def train(docs: DataFrame, labels: DataFrame, labelled: int, pool_size: int) -> Judge | None:
     """Train on ``docs`` (key, text, lang, source) and ``labels`` (key, good of 0 or 1).
 
     None if there are no examples of both classes to learn from and to calibrate with.
@@ -125,8 +123,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
     counts = {r[0]: r[1] for r in known.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
-    chosen = _first(known, LABELLED, sum(counts.values()))
-    unknown = _first(docs.join(known, "key", "left_anti"), POOL, docs.count() - sum(counts.values()))
+    chosen = _first(known, labelled, sum(counts.values()))
+    unknown = _first(docs.join(known, "key", "left_anti"), pool_size, docs.count() - sum(counts.values()))
     features = [stage for stages in _views().values() for stage in stages]
     featured = Pipeline(stages=features).fit(_with_views(docs.limit(1)))
     weight = F.when(F.col("good") == 0, counts[1] / counts[0]).otherwise(1.0)
@@ -161,16 +159,25 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge | None:
 
 
 def classify_quality(
-    docs: DataFrame, key: str, text: str, lang: str, source: str, labels: DataFrame, good: Column
+    docs: DataFrame,
+    key: str,
+    text: str,
+    lang: str,
+    source: str,
+    labels: DataFrame,
+    good: Column,
+    labelled: int = 20_000,
+    pool: int = 10_000,
 ) -> DataFrame:
     """Add ``quality_score``: a struct of word_score, page_score, score and kept.
 
     ``labels`` has the column ``key`` and what ``good`` reads. A document is kept if its score
-    is at least one half; without a score it is kept.
+    is at least one half; without a score it is kept. Training reads about ``labelled`` labelled
+    documents, and a ``pool`` of unlabelled ones for the classifiers to teach each other with.
     """
     carried = carry(docs, key=key, text=text, lang=lang, source=source)
     known = labels.select(F.col(key).alias("key"), good.cast("int").alias("good"))
-    judge = train(carried.select("key", "text", "lang", "source"), known)
+    judge = train(carried.select("key", "text", "lang", "source"), known, labelled, pool)
     if judge is None:
         nothing = F.lit(None).cast("double")
         scores = [nothing.alias(name) for name in ("word_score", "page_score", "score")]

@@ -8,10 +8,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dealcraft.llm import packs
+from dealcraft.llm import decontamination, packs
 from dealcraft.llm.decontamination import Items, edit_match, find_leaks
 from dealcraft.llm.lattice_model import Lattice, score_documents
 from dealcraft.llm.mixing import mix_sources, schedule, share_of_period
@@ -141,6 +142,21 @@ def test_exact_items_are_found_without_blanks_and_when_short(spark):
     assert all(texts[r.doc_id][r.start : r.end].lower() == dict(items)[r.item_id].lower() for r in rows)
 
 
+def test_leaks_in_long_texts_are_found_once_and_in_place(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", 700)
+    items = [(1, sentence(1, 20)), (2, "Wie spät ist es?"), (3, sentence(3, 15))]
+    rng = np.random.default_rng(2)
+    text, places = "", []
+    for n in range(60):
+        text += f" é{sentence(100 + n, int(rng.integers(3, 30)))} "
+        i, item = items[rng.integers(0, 3)]
+        places.append((i, len(text), len(text) + len(item)))
+        text += item
+    (batch,) = pa.table({"doc_id": pa.array([7, 8]), "text": pa.array([text, None])}).to_batches()
+    rows = [r for found in decontamination._scan(items)([batch]) for r in found.to_pylist()]
+    assert sorted((r["item_id"], r["start"], r["end"]) for r in rows) == sorted(places)
+
+
 def test_edit_match_agrees_with_the_edit_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
