@@ -1,13 +1,15 @@
 """Interleave sources so that every stretch of the mixture keeps the target weights.
 
-The documents of each source are dealt into blocks, and time into periods of slots, one
-block each. A period gives each source a whole number of slots. What rounding adds or takes
-is carried on, so that at the end of every period each source is within one block of its
-exact share, however many periods there are. Within a period where a source has ``n`` of
-``period`` slots, its block ``j`` (from 0) is released at slot ``floor(j * period / n)`` and
-due by ``ceil((j + 1) * period / n)``; each slot takes the released block that is due first.
-At any point of the mixture, a source is then less than two blocks away from its weighted
-share.
+The documents of each source are dealt into blocks, and time into slots, one block each. A
+source with share ``w`` of the mixture has its block ``j`` (from 0) released at slot
+``floor(j / w)`` and due by ``ceil((j + 1) / w)``. Each slot takes the released block that is
+due first. So no block is late, and at any point of the mixture every source is less than
+one block away from its exact share.
+
+Slots are worked out in periods, none of which needs the ones long before it. A period is at
+least as long as the rarest source waits for a block. What is done before a period follows
+from playing the one before it, from a start in which the blocks due first are done: after a
+whole period, any such start leaves a state that can be reached from all earlier periods.
 
 Any period can be worked out by itself, so tasks do so for the documents they hold, and no
 work in one place grows with the number of documents. Documents find their slot by their
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
 
@@ -32,69 +36,87 @@ from pyspark.sql.window import Window
 
 from dealcraft.llm.rows import carry, restore
 
-#: Slots in a period, unless a source would get less than one of them.
+#: Slots in a period, unless a source would wait longer than that for a block.
 PERIOD = 1000
 #: Rows that one task ranks at a time, on average.
 RANKED_TOGETHER = 4_000
 
 
-def blocks_before(weights: dict, slot: int) -> dict:
-    """Blocks of each source before a period that starts at ``slot``: its exact share, give or take less than one."""
-    total = sum(map(Fraction, weights.values()))
-    upto, placed, out = Fraction(0), 0, {}
-    for s, w in weights.items():
-        upto += Fraction(w)
-        end = int(slot * upto / total)
-        out[s], placed = end - placed, end
-    return out
-
-
-def share_of_period(weights: dict, period: int, number: int = 0) -> dict:
-    """Whole slots per source in a period (from 0), which add up to ``period``."""
+def whole_shares(weights: dict) -> tuple[tuple, ...]:
+    """(source, share) pairs: whole numbers in exactly the proportion of the weights."""
     if any(not w > 0 or math.isinf(w) for w in weights.values()):
         raise ValueError("target weights must be positive numbers")
-    before, after = (blocks_before(weights, n * period) for n in (number, number + 1))
-    return {s: after[s] - before[s] for s in weights}
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    return tuple(sorted((s, int(w * unit)) for s, w in exact.items()))
 
 
-def schedule(slots: dict, period: int) -> list[tuple]:
-    """One period of the schedule: (source, block, release, due, slot), by slot."""
-    waiting = [(0, str(s), 0, s) for s, n in slots.items() if n]
-    heapq.heapify(waiting)
+def window(shares: dict, total: int, source: str, block: int) -> tuple[int, int]:
+    """The slot at which a block is released, and the one by which it is due."""
+    return block * total // shares[source], -(-(block + 1) * total // shares[source])
+
+
+def fill(shares: dict, done: dict, slots: range, goal: dict | None = None) -> Iterator[tuple[str, int, int]]:
+    """Source, block and number of each slot: of the released blocks, the one due first.
+
+    ``done`` counts the blocks of each source before these slots. With a ``goal``, each source
+    has that many blocks after them.
+    """
+    total = sum(shares.values())
+    waiting: list[tuple] = []
     ready: list[tuple] = []
-    out = []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            release, name, block, source = heapq.heappop(waiting)
-            due = -(-(block + 1) * period // slots[source])
-            heapq.heappush(ready, (due, name, block, release, source))
-        due, name, block, release, source = heapq.heappop(ready)
-        out.append((source, block, release, due, now))
-        if block + 1 < slots[source]:
-            later = (block + 1) * period // slots[source]
-            heapq.heappush(waiting, (later, name, block + 1, source))
-    return out
+
+    def add(source: str, block: int) -> None:
+        release, due = window(shares, total, source, block)
+        if goal is None:
+            heapq.heappush(waiting, (release, due, source, block))
+        elif block < goal[source]:
+            heapq.heappush(waiting, (release, min(due, slots.stop), source, block))
+
+    for source, block in done.items():
+        add(source, block)
+    for slot in slots:
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, source, block = heapq.heappop(ready)
+        yield source, block, slot
+        add(source, block + 1)
 
 
 @lru_cache(maxsize=64)
-def _scheduled(weights: tuple, period: int, number: int) -> dict:
-    """(release, due, slot) of each (source, block) in a period."""
-    before = blocks_before(dict(weights), number * period)
-    start = number * period
-    return {
-        (s, before[s] + block): (start + release, start + due, start + slot)
-        for s, block, release, due, slot in schedule(share_of_period(dict(weights), period, number), period)
-    }
-
-
-def place_of(weights: tuple, period: int, source: str, block: int) -> tuple[int, int, int]:
-    """Release, due and slot of a block; ``weights`` holds (source, weight) pairs."""
-    share = Fraction(dict(weights)[source]) / sum(Fraction(w) for _, w in weights)
-    # Shares are kept to less than a block, so the period is this one or close by.
-    number = max(0, int((block - 1) / share) // period)
-    while (source, block) not in (found := _scheduled(weights, period, number)):
+def blocks_before(pairs: tuple, period: int, number: int) -> dict:
+    """Blocks of each source before a period (from 0)."""
+    shares = dict(pairs)
+    total = sum(shares.values())
+    start = max(0, number - 1) * period
+    done = {s: n * start // total for s, n in pairs}
+    begun = sorted((window(shares, total, s, done[s])[1], s) for s, n in pairs if n * start % total)
+    for _, source in begun[: start - sum(done.values())]:
+        done[source] += 1
+    for source, _, _ in fill(shares, done.copy(), range(start, number * period)):
+        done[source] += 1
+    return done
+
+
+@lru_cache(maxsize=16)
+def slots_of_period(pairs: tuple, period: int, number: int) -> dict:
+    """The slots that each source gets in a period, in order."""
+    before, after = (blocks_before(pairs, period, n) for n in (number, number + 1))
+    out = {s: array("q") for s, _ in pairs}
+    for source, _, slot in fill(dict(pairs), before, range(number * period, (number + 1) * period), after):
+        out[source].append(slot)
+    return out
+
+
+def place_of(pairs: tuple, period: int, source: str, block: int) -> tuple[int, int, int]:
+    """Release, due and slot of a block; ``pairs`` are those of ``whole_shares``."""
+    shares = dict(pairs)
+    release, due = window(shares, sum(shares.values()), source, block)
+    number = release // period
+    while block >= blocks_before(pairs, period, number + 1)[source]:
         number += 1
-    return found[source, block]
+    first = blocks_before(pairs, period, number)[source]
+    return release, due, slots_of_period(pairs, period, number)[source][block - first]
 
 
 def ranked_in_source(docs: DataFrame, rows: int) -> DataFrame:
@@ -141,10 +163,9 @@ def mix_sources(
     given = {("-" if s is None else f"={s}"): w for s, w in (weights or {}).items()}
     least = min(given.values(), default=None)
     target = {s: given.get(s, least) if given else math.sqrt(max(n, 1)) for s, n in counts.items()}
-    if any(not w > 0 or math.isinf(w) for w in target.values()):
-        raise ValueError("target weights must be positive numbers")
-    period = max(period, math.ceil(sum(target.values()) / min(target.values())) + 1)
-    shares = tuple(sorted(target.items()))
+    shares = whole_shares(target)
+    parts = [n for _, n in shares]
+    period = max(period, -(-sum(parts) // min(parts)))
     # A source ends at the first block that isn't full.
     end = min(place_of(shares, period, s, n // block_rows)[2] for s, n in counts.items())
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from dealcraft.llm import decontamination, packs
 from dealcraft.llm.decontamination import Items, edit_match, find_leaks
 from dealcraft.llm.lattice_model import Lattice, score_documents
-from dealcraft.llm.mixing import mix_sources, schedule, share_of_period
+from dealcraft.llm.mixing import mix_sources, slots_of_period, whole_shares
 from dealcraft.llm.near_duplicates import find_near_duplicates
 from dealcraft.llm.quality_classifier import classify_quality
 from dealcraft.llm.quality_rules import apply_quality_rules
@@ -238,35 +240,43 @@ def test_word_scores_match_plain_counts_and_any_word_can_be_spelled(spark):
     assert Lattice(pieces).log_probabilities([b"word"])[0] == pytest.approx(math.log(ways))
 
 
-def test_mixture_stays_within_a_block_of_the_target(spark):
-    weights = {"a": 5.0, "b": 2.5, "c": 1.0}
-    slots = share_of_period(weights, 100)
-    done = Counter()
-    for source, block, release, due, slot in schedule(slots, 100):
-        assert release <= slot < due and block == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - n * (slot + 1) / 100) < 1 for s, n in slots.items())
+def farthest_from_target(weights: dict, periods: int) -> Fraction:
+    """The greatest distance of any source from its exact share, in blocks, after any slot."""
+    pairs = whole_shares(weights)
+    total = sum(n for _, n in pairs)
+    period = max(20, -(-total // min(n for _, n in pairs)))
+    done, most = dict.fromkeys(weights, 0), 0
+    for number in range(periods):
+        taken = {slot: s for s, slots in slots_of_period(pairs, period, number).items() for slot in slots}
+        assert sorted(taken) == list(range(number * period, (number + 1) * period))
+        for slot in sorted(taken):
+            done[taken[slot]] += 1
+            most = max(most, *(abs(done[s] * total - n * (slot + 1)) for s, n in pairs))
+    return Fraction(most, total)
+
+
+def test_mixture_is_always_within_a_block_of_the_exact_weights():
+    rng = random.Random(5)
+    assert farthest_from_target({"a": 1}, 3) == 0
+    assert farthest_from_target({"a": 5.0, "b": 2.5, "c": 1.0}, 20) < 1
+    assert farthest_from_target({"a": 0.9, **{f"s{n}": 0.1 / 19 for n in range(19)}}, 20) < 1
+    for sources in [2, 3, 5, 8, 13, 20, 30] * 6:
+        assert farthest_from_target({f"s{n}": rng.random() ** 3 + 0.002 for n in range(sources)}, 6) < 1
+
+
+def test_mixture_places_every_document_once_within_its_window(spark):
     docs = documents(spark, ["t"] * 900, sources="aaaabbc")
     docs = docs.withColumn("source", F.when(F.col("source") != "c", F.col("source")))
     mixed = mix_sources(docs, "source", "doc_id", {"a": 2, None: 1}, block_rows=4).collect()
     assert len({r.mix.position for r in mixed}) == 900
 
-
-def test_mixture_keeps_to_the_target_weights_over_many_periods(spark):
-    weights = {"a": 0.9, **{f"s{n}": 0.1 / 19 for n in range(19)}}
-    done, most = Counter(), 0.0
-    for number in range(60):
-        for source, *_, slot in schedule(share_of_period(weights, 1000, number), 1000):
-            done[source] += 1
-            most = max(most, abs(done[source] - weights[source] * (number * 1000 + slot + 1)))
-    assert most < 2 and sum(done.values()) == 60_000
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("source"))
     rows = mix_sources(docs, "source", "doc_id", {"a": 2.0005, "b": 1}, block_rows=1, period=10).orderBy("mix.slot").collect()
     assert len({r.mix.slot for r in rows}) == 6000 and all(r.mix.release <= r.mix.slot < r.mix.due for r in rows)
     placed = Counter()
     for r in rows:
         placed[r.source] += 1
-        assert not r.mix.on_target or abs(placed["a"] - (r.mix.slot + 1) * 2.0005 / 3.0005) < 2
+        assert not r.mix.on_target or abs(placed["a"] - (r.mix.slot + 1) * 2.0005 / 3.0005) < 1
 
 
 def test_classifier_learns_from_few_labels(spark):
