@@ -11,6 +11,8 @@ subsampling without replacement and per-tree column subsampling, seeded per seri
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
@@ -62,33 +64,37 @@ def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_predict_boosted(
+def fit_boosted(
     x_train: np.ndarray,
     y_train: np.ndarray,
-    x_test: np.ndarray,
     rounds: int = 200,
     learning_rate: float = 0.1,
     max_depth: int = 3,
     row_share: float = 0.8,
     column_share: float = 0.8,
     seed: int = 42,
-) -> np.ndarray:
-    """Fit boosted trees on the training rows and predict the test rows."""
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Fit boosted trees on the training rows; the result predicts any rows."""
     rng = np.random.default_rng(seed)
     n, d = x_train.shape
     base = float(y_train.mean())
     fit = np.full(n, base)
-    pred = np.full(len(x_test), base)
     n_rows = max(1, int(round(row_share * n)))
     n_cols = max(1, int(round(column_share * d)))
+    trees = []
     for _ in range(rounds):
         rows = rng.choice(n, size=n_rows, replace=False)
         cols = np.sort(rng.choice(d, size=n_cols, replace=False))
-        tree = _grow(x_train[rows], (y_train - fit)[rows], cols, max_depth)
-        fit += learning_rate * _predict_tree(tree, x_train)
-        if len(x_test):
-            pred += learning_rate * _predict_tree(tree, x_test)
-    return pred
+        trees.append(_grow(x_train[rows], (y_train - fit)[rows], cols, max_depth))
+        fit += learning_rate * _predict_tree(trees[-1], x_train)
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        out = np.full(len(x), base)
+        for tree in trees:
+            out += learning_rate * _predict_tree(tree, x)
+        return out
+
+    return predict
 
 
 def backtest_series(
@@ -119,10 +125,9 @@ def backtest_series(
             return group.head(0).assign(actual=0.0, predicted=0.0)[out_columns].astype(
                 {key: object, month: object}
             )
-        pred = fit_predict_boosted(
+        predict = fit_boosted(
             train[list(features)].to_numpy(dtype=float),
             train[target].to_numpy(dtype=float),
-            test[list(features)].to_numpy(dtype=float),
             rounds=rounds,
             learning_rate=learning_rate,
             max_depth=max_depth,
@@ -135,7 +140,7 @@ def backtest_series(
                 key: test[key].to_numpy(),
                 month: test[month].to_numpy(),
                 "actual": test[target].to_numpy(dtype=float),
-                "predicted": np.rint(pred),
+                "predicted": np.rint(predict(test[list(features)].to_numpy(dtype=float))),
             }
         )
 
