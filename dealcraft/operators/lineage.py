@@ -8,6 +8,8 @@ from there. Without a configured folder that is impossible, and an error says so
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Save ``df`` once as Parquet in the shared checkpoint folder and read it from there.
+
+    For large tables that several jobs read. A checkpoint holds every column of every row
+    uncompressed and is always read whole; this copy is far smaller, and each job reads only
+    the columns it needs. The order of rows isn't kept.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder is None:
+        raise ValueError("spark.checkpoint.dir is not set; this job needs a shared folder")
+    path = f"{folder.rstrip('/')}/dealcraft-copies/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest number of rows a computed table may have to be broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -44,3 +61,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     stored = cut_lineage(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def broadcast_lines(df: DataFrame, lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` if the stored ``lines`` that it has one row each of are within bound.
+
+    The planner overrates a table that is itself joined, and would shuffle the large side.
+    """
+    return F.broadcast(df) if lines.count() <= max_rows else df

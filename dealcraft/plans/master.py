@@ -45,7 +45,7 @@ from dealcraft.operators.cleaning import (
     with_deal_dates,
     won_flag,
 )
-from dealcraft.operators.lineage import broadcast_if_small
+from dealcraft.operators.lineage import broadcast_if_small, broadcast_lines
 from dealcraft.operators.ranks import exact_medians
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import over_master
@@ -177,6 +177,12 @@ def joined_deals(
         teams, catalog = _single_lines(teams, "_team_agent"), _single_lines(catalog, "_catalog_product")
         accounts = _single_lines(accounts, "_account_key")
 
+    # Deals outnumber the lines of any dimension by far, so they stay where they are.
+    teams = broadcast_lines(teams, tables.sales_teams)
+    catalog = broadcast_lines(catalog, tables.products)
+    if with_accounts:
+        accounts = broadcast_lines(accounts, tables.accounts)
+
     joined = deals.join(teams, F.col("sales_agent").eqNullSafe(F.col("_team_agent")), "left").join(
         catalog, F.col("product").eqNullSafe(F.col("_catalog_product")), "left"
     )

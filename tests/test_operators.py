@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dealcraft.operators.lineage import stored_copy
 from dealcraft.operators.metrics import classification_report, regression_metrics, roc_auc
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.operators.splits import stratified_folds, stratified_quotas, stratified_split
@@ -15,6 +16,9 @@ from dealcraft.operators.timeseries import (
     with_lag_features,
 )
 from dealcraft.plans.classify import category_codes_from_master, class_weights_of
+from dealcraft.plans.master import joined_deals
+from dealcraft.sources.tables import load_crm_tables
+from tests.helpers import write_crm_tables
 
 
 def test_recode_applies_the_map_once(spark):
@@ -192,3 +196,18 @@ def test_score_histogram_bins_each_class_over_its_own_range(spark):
     )
     assert sum(rows[(1, b)]["rows"] for b in range(1, 21)) == 2
     assert rows[(1, 11)]["rows"] == 2
+
+
+def test_deals_are_not_shuffled_to_meet_their_dimensions(spark, scratch):
+    deal = ("d1", "Ann", "Pro", "Acme", "Won", "01/02/2016", "03/02/2016", 5.0)
+    team = ("Ann", "Bo", "East")
+    tables = load_crm_tables(spark, write_crm_tables(spark, scratch, {"sales_pipeline": [deal], "sales_teams": [team]}))
+    plan = joined_deals(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=broadcast)") == 3
+
+
+def test_stored_copy_keeps_rows_and_nested_nulls(spark):
+    rows = spark.sql("SELECT named_struct('a', id, 'b', IF(id = 1, NULL, struct(id))) AS k, IF(id = 2, NULL, 'x') AS v FROM range(4)")
+    stored = stored_copy(rows)
+    assert stored.schema.simpleString() == rows.schema.simpleString()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
