@@ -21,6 +21,7 @@ from dealcraft.plans.forecast import (
 from dealcraft.plans.marts import load_master
 from dealcraft.plans.open_deals import expected_open_revenue, score_open_deals
 from dealcraft.plans.refresh_deals import read_deal_table, refresh_deal_table, save_deal_table
+from dealcraft.sources.tables import CRM_SCHEMAS
 from tests.helpers import rows_of
 
 SMALL = replace(DEFAULT_CLASSIFIER, boost_rounds=5)
@@ -45,6 +46,14 @@ def test_every_open_deal_is_scored_once(spark, data_root, scratch, scale):
     assert (expected.expected_revenue <= expected.list_value)[known].all()
 
 
+def test_reading_a_saved_deal_table_leaves_the_declared_columns_alone(spark, scratch):
+    declared = CRM_SCHEMAS["sales_pipeline"].names.copy()
+    save_deal_table(spark.createDataFrame([], CRM_SCHEMAS["sales_pipeline"]), f"{scratch}/deals")
+    for _ in range(2):
+        assert read_deal_table(spark, f"{scratch}/deals").columns == [*declared, "engage_yearmonth"]
+    assert CRM_SCHEMAS["sales_pipeline"].names == declared
+
+
 def test_refresh_rewrites_only_changed_months(spark, data_root, scratch):
     new = current_deals(spark, f"{data_root}/odd")
     old = new.where("coalesce(engage_date, '') not like '%/3/2016' and coalesce(engage_date, '') not like '%/03/2016'")
@@ -79,3 +88,9 @@ def test_each_forecast_feeds_the_next_one(spark, data_root):
     fit = fit_linear(spark.createDataFrame(features), KNOWN_AHEAD)
     lags = revenue.tolist()[:-4:-1]
     assert rows[0].lr_predicted == pytest.approx(fit.predict([features.time_index.max() + 1, *lags, sum(lags) / 3]), abs=1)
+
+
+def test_closed_lines_are_compared_whole_only_once(spark, data_root):
+    plan = current_deals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Aggregate [" in line and line.count("close_value#")]
+    assert len(whole) == 2  # those of closed and of open lines
