@@ -31,9 +31,9 @@ def current_lines(exported: DataFrame) -> DataFrame:
     """Distinct deal lines, without open ones of deals that have since closed."""
     lines = exported.select(*PIPELINE_COLUMNS).distinct()
     closed = F.coalesce(F.col("deal_stage").isin("Won", "Lost"), F.lit(False))
-    settled = lines.where(closed)
-    still_open = lines.where(~closed).join(settled.select("opportunity_id"), "opportunity_id", "left_anti")
-    return settled.unionByName(still_open).select(*PIPELINE_COLUMNS)
+    ids = exported.where(closed).select("opportunity_id").distinct()  # not the whole lines again
+    still_open = lines.where(~closed).join(ids, "opportunity_id", "left_anti")
+    return lines.where(closed).unionByName(still_open).select(*PIPELINE_COLUMNS)
 
 
 CURRENT_DEALS_SQL = """
