@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.functions import product_key
+from dealcraft.operators.lineage import broadcast_if_small
 from dealcraft.plans.audits import checked_lines
 from dealcraft.plans.deal_lines import PIPELINE_COLUMNS
 from dealcraft.plans.master_sql import key_sql
@@ -95,7 +96,8 @@ def correct_deal_names(spark: SparkSession, data_dir: str) -> DataFrame:
         found = corrections(unknown, _listed(tables, column)).select(
             F.col("name").alias(f"_{column}"), F.col("listed").alias(f"_{column}_listed")
         )
-        lines = lines.join(found, F.col(column) == F.col(f"_{column}"), "left")
+        # Few names need a correction, while one agent or product may have most of the lines.
+        lines = lines.join(broadcast_if_small(found), F.col(column) == F.col(f"_{column}"), "left")
         changed.append(F.when(F.col(f"_{column}_listed").isNotNull(), F.lit(column)))
     names = {c: F.coalesce(f"_{c}_listed", c) for c in LISTED_IN}
     corrected = F.array_sort(F.array_compact(F.array(*changed)))

@@ -60,3 +60,8 @@ def test_only_clear_cases_are_corrected(spark, scratch):
         (("Ann Lee", "GTX Pro", "Acme"), ["product", "sales_agent"]),
         (("Ann Lee", "gtxpro", "Bcme"), []),
     ]
+
+
+def test_lines_are_not_shuffled_by_name_for_their_corrections(spark, data_root):
+    plan = correct_deal_names(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=broadcast)") == 3
