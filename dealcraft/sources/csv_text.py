@@ -42,9 +42,14 @@ _CSV_OPTIONS = {
 }
 
 
+#: Fields may hold line breaks, so one task reads a whole file. More lines go to a further file.
+LINES_PER_FILE = 500_000
+
+
 def write_semicolon_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as semicolon-separated text with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    writer = df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", LINES_PER_FILE).csv(path)
 
 
 def read_semicolon_csv(

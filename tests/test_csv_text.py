@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dealcraft.sources.csv_text import read_semicolon_csv, write_semicolon_csv
+import os
+
+from dealcraft.sources.csv_text import LINES_PER_FILE, read_semicolon_csv, write_semicolon_csv
 from dealcraft.sources.tables import CRM_SCHEMAS
 
 
@@ -55,3 +57,10 @@ def test_bi_csv_reads_back_typed_or_inferred(spark, scratch):
     assert sorted(typed.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
     inferred = read_csv_table(spark, f"{scratch}/mart")
     assert dict(inferred.dtypes)["rate"] == "double" and inferred.count() == 2
+
+
+def test_long_tables_become_several_files(spark, scratch):
+    path = f"{scratch}/lines"
+    write_semicolon_csv(spark.range(0, LINES_PER_FILE + 1, 1, 1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
+    assert spark.read.option("header", True).csv(path).distinct().count() == LINES_PER_FILE + 1
