@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Stands for the end of a document; no word is empty.
@@ -14,10 +15,16 @@ END = b""
 
 
 def numbered(words: list[list[bytes]]) -> tuple[list[np.ndarray], list[bytes]]:
-    """Each list of words as numbers, and the distinct words they stand for."""
+    """Each list of words as numbers, and the distinct words they stand for, in byte order.
+
+    The same texts thus give the same numbers in whatever order a shuffle delivers them.
+    """
     coded = pa.array([w for some in words for w in some], pa.large_binary()).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
     cuts = np.cumsum([len(some) for some in words])[:-1]
-    return np.split(coded.indices.to_numpy(), cuts), coded.dictionary.to_pylist()
+    return np.split(place[coded.indices.to_numpy()], cuts), coded.dictionary.take(pa.array(order)).to_pylist()
 
 
 class Words:

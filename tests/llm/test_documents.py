@@ -23,6 +23,7 @@ from dealcraft.llm.quality_classifier import classify_quality
 from dealcraft.llm.quality_rules import apply_quality_rules
 from dealcraft.llm.repeated_text import find_repeated
 from dealcraft.llm.url_filter import filter_urls
+from dealcraft.llm.words import Words
 from tests.llm.helpers import documents, sentence
 
 ODD = [None, "", " \n\t ", "word", "same " * 40]
@@ -240,6 +241,14 @@ def test_word_scores_match_plain_counts_and_any_word_can_be_spelled(spark):
     assert Lattice(pieces).log_probabilities([b"word"])[0] == pytest.approx(math.log(ways))
 
 
+def test_words_of_a_pack_are_listed_alike_in_any_order_of_texts():
+    texts = [b"new words first", b"Other words", b""]
+    there, back = Words(texts), Words(texts[::-1])
+    assert there.distinct == back.distinct
+    assert [c.tolist() for c in there.codes] == [c.tolist() for c in back.codes[::-1]]
+    assert [there.distinct[c] for c in there.codes[1]] == [b"other", b"words", b""]
+
+
 def farthest_from_target(weights: dict, periods: int) -> Fraction:
     """The greatest distance of any source from its exact share, in blocks, after any slot."""
     pairs = whole_shares(weights)
