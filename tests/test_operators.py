@@ -169,6 +169,12 @@ def test_stratified_split_exact_sizes_and_layout_independent(spark):
     assert split.exceptAll(other).count() == 0
 
 
+def test_split_moves_only_rows_near_a_cut(spark):
+    rows = _labelled(spark).repartition(3).withColumn("_was", F.spark_partition_id())
+    split = stratified_split(rows, "is_won", "_row_key", 0.2, 42)
+    assert split.where(F.spark_partition_id() != F.col("_was")).count() < 100
+
+
 def test_folds_hold_floor_or_ceil_of_each_class(spark):
     rows = _labelled(spark, n=1003, copies=7)
     folded = stratified_folds(rows, "is_won", "_row_key", 5, 42)
