@@ -56,9 +56,9 @@ DEAL_DETAIL_COLUMNS = (
 )
 
 
-def load_master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def load_master(spark: SparkSession, data_dir: str, *columns: str, stored: bool = False) -> DataFrame:
     """The master table, or only the named columns of it, from the exports in ``data_dir``."""
-    return build_master(load_crm_tables(spark, data_dir), columns=columns or MASTER_COLUMNS)
+    return build_master(load_crm_tables(spark, data_dir), columns=columns or MASTER_COLUMNS, stored=stored)
 
 
 def won_months(master: DataFrame) -> DataFrame:
@@ -167,7 +167,9 @@ def mart_products(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def mart_deals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the deal-detail table."""
     folder = output_dir or run_folder(spark, "mart_deals")
-    return _published(build_deal_detail(load_master(spark, data_dir)), "mart_deals", folder)
+    mart = build_deal_detail(load_master(spark, data_dir, stored=True))
+    write_csv_table(mart, f"{folder.rstrip('/')}/mart_deals")
+    return mart
 
 
 # Reference SQL (DuckDB) for the BI tables; the deal detail carries a random city and

@@ -45,7 +45,7 @@ from dealcraft.operators.cleaning import (
     with_deal_dates,
     won_flag,
 )
-from dealcraft.operators.lineage import broadcast_if_small, broadcast_lines
+from dealcraft.operators.lineage import broadcast_if_small, broadcast_lines, cut_lineage, stored_copy
 from dealcraft.operators.ranks import exact_medians
 from dealcraft.operators.recode import name_lookup, recode_column
 from dealcraft.plans.master_sql import over_master
@@ -240,6 +240,7 @@ def build_master(
     settings: MasterSettings = DEFAULT_SETTINGS,
     columns: tuple[str, ...] = MASTER_COLUMNS,
     with_accounts: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """The master table (its columns in order) plus ``_row_key``.
 
@@ -250,8 +251,14 @@ def build_master(
     stay a lazy plan rather than a stored copy, so a report that needs two columns scans
     two columns; each branch is pruned to what it uses. Jobs that need every column save
     the finished master once (see :mod:`dealcraft.plans.jobs`).
+
+    Jobs that pass over the master several times have its deals ``stored`` first, so that the
+    exports are parsed and joined once for all branches and passes.
     """
     deals = joined_deals(tables, settings, with_accounts)
+    if stored:
+        read = {*columns, ROW_KEY} | ({"sales_agent", "is_won"} if "agent_win_rate" in columns else set())
+        deals = stored_copy(deals.select(*[c for c in deals.columns if c in read]))
 
     # One row per agent: computed first, then broadcast if its size allows, so the deals
     # are never shuffled by agent (one agent may own a large share of them).
@@ -264,21 +271,16 @@ def build_master(
     # a constant, with no join against the deals.
     gaps = [c for c in IMPUTED_COLUMNS if c in columns]
     if gaps:
-        medians = exact_medians(deals, gaps).select(
-            F.struct(*[F.col(c)["median"].alias(c) for c in gaps])
-        ).scalar()
-        filled = filled.withColumn("_medians", medians).withColumns(
+        medians = exact_medians(deals, gaps).select(F.struct(*[F.col(c)["median"].alias(c) for c in gaps]))
+        if stored:
+            medians = cut_lineage(medians)
+        filled = filled.withColumn("_medians", medians.scalar()).withColumns(
             {c: F.coalesce(F.col(c), F.col("_medians").getField(c)) for c in gaps}
         ).drop("_medians")
 
     rate = F.lit(settings.usd_to_inr)
-    converted = filled.withColumns(
-        {
-            "close_value": F.rint(F.col("close_value") * rate),
-            "sales_price": F.rint(F.col("sales_price") * rate),
-            "revenue": F.rint(F.col("revenue") * rate),
-        }
-    )
+    amounts = [c for c in ("close_value", "sales_price", "revenue") if c in filled.columns]
+    converted = filled.withColumns({c: F.rint(F.col(c) * rate) for c in amounts})
     return converted.select(*[c for c in MASTER_COLUMNS if c in columns and c in converted.columns], ROW_KEY)
 
 
