@@ -273,7 +273,7 @@ def classify_from_master(
 
 def classifier_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the classifier reads of the master, stored once for all jobs that pass over it."""
-    return stored_copy(load_master(spark, data_dir, *CLASSIFIER_INPUT))
+    return load_master(spark, data_dir, *CLASSIFIER_INPUT, stored=True)
 
 
 def _master_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dealcraft.operators.series_boosting import backtest_series
 from dealcraft.operators.splits import class_ranks, stratified_sample, stratified_split
 from dealcraft.plans import jobs, marts
+from dealcraft.plans.classify import CLASSIFIER_INPUT
 from dealcraft.sources.outputs import read_csv_table, write_csv_table
+from tests.helpers import write_crm_tables
 
 
 def test_csv_keeps_white_space_around_names(spark, scratch):
@@ -63,3 +65,19 @@ def test_short_series_are_skipped_beside_healthy_ones(spark):
     counts = {r.office: r["count"] for r in out.groupBy("office").count().collect()}
     assert counts == {"A": 3, "C": 1}
     assert out.where("office = 'C'").first().predicted == 7.0
+
+
+def test_stored_deals_give_the_same_master_without_the_exports(spark, scratch):
+    deals = [
+        ("d1", "Ann", "Pro", "Acme", "Won", "01/02/2016", "03/02/2016", 5.0),
+        ("d1", "Ann", "Pro", "Acme", "Won", "01/02/2016", "03/02/2016", 5.0),
+        ("d2", None, "Max", None, "Lost", None, "09/02/2016", 0.0),
+        ("d3", "Bo", None, "Acme", "Won", "01/02/2016", "08/02/2016", 7.0),
+    ]
+    tables = {"sales_pipeline": deals, "sales_teams": [("Ann", "Cy", "East")], "products": [("Pro", "P", 9.0)]}
+    data = write_crm_tables(spark, f"{scratch}/exports", tables)
+    planned = marts.load_master(spark, data, *CLASSIFIER_INPUT)
+    stored = marts.load_master(spark, data, *CLASSIFIER_INPUT, stored=True)
+    assert stored.columns == planned.columns and stored.count() == planned.count() == 4
+    assert planned.exceptAll(stored).count() == 0
+    assert not [f for f in stored.inputFiles() if f"{scratch}/exports" in f]
