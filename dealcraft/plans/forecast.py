@@ -227,7 +227,8 @@ def fit_linear(
 
 def linear_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares forecast of the test months, unrounded."""
-    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT))
+    # One row per month, kept in memory: the fit passes over it twice, the result once more.
+    split = split_features_from_master(load_master(spark, data_dir, *SERIES_INPUT)).persist()
     fit = fit_linear(split.where(F.col("split") == "train"))
     return split.where(F.col("split") == "test").select(
         MONTH, F.col(FORECAST_TARGET).alias("actual"), fit.prediction().alias("predicted")

@@ -210,3 +210,8 @@ def test_scoring_trains_only_without_a_saved_model(spark, data_root, scratch, mo
     monkeypatch.setattr(classify, "train_for_scoring", None)
     again = classify.batch_score_deals(spark, data, scratch, SMALL_CLASSIFIER).collect()
     assert sorted(first, key=str) == sorted(again, key=str) and len(first) > 0
+
+
+def test_linear_forecast_keeps_its_months(spark, data_root):
+    plan = forecast.linear_revenue_forecast(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan()
+    assert "InMemoryRelation" in plan.toString()  # the master isn't built again for the result
