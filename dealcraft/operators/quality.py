@@ -73,7 +73,20 @@ def failed_checks(names) -> Column:
     return F.array_sort(F.array_compact(F.array(*flagged)))
 
 
+def line_digest(columns) -> dict[str, Column]:
+    """Two 64-bit hashes that stand for the values of a line in comparisons.
+
+    They take far less room than the line. Hashes skip nulls, so where these are counts too.
+    """
+    nulls = sum((F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
+    return {
+        "_digest_1": F.xxhash64(F.lit(1), nulls, *columns),
+        "_digest_2": F.xxhash64(F.lit(2), *columns, nulls),
+    }
+
+
 def repeated_lines(lines: DataFrame, columns) -> Column:
     """Number of exact copies after the first, over ``columns`` (nulls and NaN equal)."""
-    per_version = lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digests = lines.select(*[d.alias(name) for name, d in line_digest(columns).items()])
+    per_version = digests.groupBy(*digests.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return per_version.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("n"))
