@@ -12,6 +12,7 @@ from dealcraft.operators.quality import (
     REFERENCE_CHECKS,
     failed_checks,
     line_check_columns,
+    line_digest,
     repeated_lines,
     with_reference_checks,
 )
@@ -97,11 +98,16 @@ def duplicate_deal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal ids on two or more lines, with line and distinct-version counts and stages.
 
     Identical lines are first collapsed with a count (map-side), so a deal repeated many
-    times costs one row per task and version before the per-id shuffle.
+    times costs one row per task and version before the per-id shuffle. Lines are compared by
+    digests, so that tasks hold and send less than whole lines.
     """
     lines = load_crm_tables(spark, data_dir).raw("sales_pipeline")
-    versions = lines.where(F.col("opportunity_id").isNotNull()).groupBy(*PIPELINE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_copies")
+    digests = line_digest(PIPELINE_COLUMNS)
+    versions = (
+        lines.where(F.col("opportunity_id").isNotNull())
+        .select("opportunity_id", "deal_stage", *[d.alias(name) for name, d in digests.items()])
+        .groupBy("opportunity_id", "deal_stage", *digests)
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_id = versions.groupBy("opportunity_id").agg(
         F.sum("_copies").alias("lines"),
