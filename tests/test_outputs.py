@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -81,3 +83,12 @@ def test_stored_deals_give_the_same_master_without_the_exports(spark, scratch):
     assert stored.columns == planned.columns and stored.count() == planned.count() == 4
     assert planned.exceptAll(stored).count() == 0
     assert not [f for f in stored.inputFiles() if f"{scratch}/exports" in f]
+
+
+def test_exported_deal_detail_is_compressed_text(spark, data_root, scratch):
+    master = marts.load_master(spark, f"{data_root}/sf0.001")
+    counts = dict(jobs.export_marts(spark, master, scratch))
+    parts = {name: [f for f in os.listdir(f"{scratch}/{name}") if f.startswith("part-")] for name in counts}
+    assert parts["mart_deals"] and all(f.endswith(".csv.gz") for f in parts["mart_deals"])
+    assert all(f.endswith(".csv") for name in counts if name != "mart_deals" for f in parts[name])
+    assert counts["mart_deals"] == master.count()
