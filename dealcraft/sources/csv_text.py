@@ -46,9 +46,9 @@ _CSV_OPTIONS = {
 LINES_PER_FILE = 500_000
 
 
-def write_semicolon_csv(df: DataFrame, path: str) -> None:
+def write_semicolon_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as semicolon-separated text with a header, replacing earlier output."""
-    writer = df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    writer = df.write.mode("overwrite").options(**_CSV_OPTIONS, compression=compression)
     writer.option("maxRecordsPerFile", LINES_PER_FILE).csv(path)
 
 

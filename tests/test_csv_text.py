@@ -64,3 +64,12 @@ def test_long_tables_become_several_files(spark, scratch):
     write_semicolon_csv(spark.range(0, LINES_PER_FILE + 1, 1, 1), path)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
     assert spark.read.option("header", True).csv(path).distinct().count() == LINES_PER_FILE + 1
+
+
+def test_compressed_text_reads_the_same(spark, scratch):
+    lines = spark.createDataFrame([("D;1", 'say "hi"\nthere', 1.5), ("D2", None, None)], "a string, b string, c double")
+    write_semicolon_csv(lines, f"{scratch}/plain")
+    write_semicolon_csv(lines, f"{scratch}/packed", "gzip")
+    assert all(f.endswith(".gz") for f in os.listdir(f"{scratch}/packed") if f.startswith("part-"))
+    read = [read_semicolon_csv(spark, f"{scratch}/{x}", lines.schema).collect() for x in ("plain", "packed")]
+    assert sorted(read[0], key=str) == sorted(read[1], key=str) and len(read[0]) == 2
